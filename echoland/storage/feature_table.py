@@ -1,0 +1,76 @@
+"""A stored feature table that is kept current as deliveries of points land."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell_index
+from echoland.operators.features import split_xyz, with_features
+from echoland.operators.skew import keep_matching
+from echoland.schemas import ECHO_ATTRIBUTES, FEATURES, POSITION
+from echoland.storage.scratch import materialize
+from echoland.storage.versions import VERSION_COLUMN, KeyedTable
+
+_INPUTS = ("point_id", "split", "classification", *ECHO_ATTRIBUTES, *POSITION)
+_COLUMNS = ("point_id", "split", "classification", *FEATURES)
+
+# No cell of either grid crosses the edge of a block of this size.
+_BLOCK_SIZE = math.lcm(int(GROUND_CELL), int(LOCAL_CELL))
+
+
+class FeatureTable:
+    """The features of all points delivered so far, keyed by point_id.
+
+    A new point changes the features of the points that share a cell with it. A delivery is
+    therefore computed together with the stored points of the 10 m blocks that it touches, and only
+    the new and the changed rows are written. A point that is stored already is not taken again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, ["point_id"])
+
+    def apply(self, delivery: DataFrame, version: int | None = None) -> int:
+        """Merge typed tile rows in as the next version, or the given one, and return it."""
+        versions = self._table.versions()
+        version = self._table.next_version() if version is None else version
+        if version in versions:
+            return version
+
+        # Blocks are told apart by a hash. A collision only recomputes a block too many.
+        block = F.xxhash64("split", cell_index("x", _BLOCK_SIZE), cell_index("y", _BLOCK_SIZE))
+        points = split_xyz(delivery).select(
+            *_INPUTS, block.alias("block"), F.lit(version).cast("bigint").alias("first_version")
+        )
+        changes = self._merged_with_stored(points) if versions else with_features(points)
+        return self._table.upsert(changes.select(*_COLUMNS, "block", "first_version"), version)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*_COLUMNS)
+
+    def changes(self, version: int) -> DataFrame:
+        """The features of the points that a version inserted or updated."""
+        return self._table.changes(version).select(*_COLUMNS)
+
+    def outcomes(self, since: int) -> DataFrame:
+        """All features, with what happened to each point from version ``since`` on."""
+        outcome = (
+            F.when(F.col("first_version") >= since, "inserted")
+            .when(F.col(VERSION_COLUMN) >= since, "updated")
+            .otherwise("unchanged")
+        )
+        return self._table.read_with_version().select(*_COLUMNS, outcome.alias("outcome"))
+
+    def compact(self) -> None:
+        self._table.compact()
+
+    def _merged_with_stored(self, delivered: DataFrame) -> DataFrame:
+        touched = materialize(delivered.select("block").distinct(), "touched-blocks")
+        nearby = self._table.read_with_version(lambda rows: keep_matching(rows, touched, "point_id"))
+
+        # Cells only gain points, so a local cell whose density stands has not changed at all.
+        cell_state = F.struct("height_above_ground", "local_density")
+        stored = nearby.select(*delivered.columns, cell_state.alias("before"))
+        new = delivered.join(stored, "point_id", "left_anti")
+        affected = materialize(stored.unionByName(new, allowMissingColumns=True), "affected-points")
+        return with_features(affected).where(~F.col("before").eqNullSafe(cell_state))
