@@ -94,9 +94,9 @@ def ingest_tiles(points: DataFrame, text_points: DataFrame, output: str) -> Data
     when more files have come.
     """
     spark = points.sparkSession
-    screened = ingest.screen_typed(points).unionByName(ingest.screen_text(text_points))
+    typed, text = ingest.screen_typed(points), ingest.screen_text(text_points)
     fit = AppendTable(spark, join_path(output, "points"))
     quarantine = AppendTable(spark, join_path(output, "quarantine"))
-    fit.append_new(ingest.accepted(screened), ingest.ROW_IDENTITY)
-    quarantine.append_new(ingest.rejected(screened), ingest.ROW_IDENTITY)
+    for table, part in ((fit, ingest.accepted), (quarantine, ingest.rejected)):
+        table.append_new(part(typed).unionByName(part(text)), ingest.ROW_IDENTITY)
     return ingest.account(fit.read(), quarantine.read())

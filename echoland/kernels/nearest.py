@@ -1,31 +1,31 @@
 """Exact nearest-neighbour search among the sites of one block, on whole centimetres."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_FAN_OUT = 4
-_QUERIES_AT_ONCE = 8192
-
-Boxes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_SITES_PER_LEAF = 8
+_POINTS_AT_ONCE = 8192
 
 
 def match_nearest(block: pa.Table, reach: int) -> pa.Table:
     """Give each point of a block the squared distance and the z of its nearest site.
 
-    Sites are the rows without a point_id; east and north count from the corner of the block's
-    halo. Among equally near sites the lowest wins. Both values are null beyond ``reach``.
+    Rows have east, north and z. Sites are those without a point_id. Among equally near sites the
+    lowest wins. Both values are null beyond ``reach``.
     """
     is_site = pc.is_null(block["point_id"])
     sites, points = block.filter(is_site), block.filter(pc.invert(is_site))
-    squared = np.full(len(points), reach**2 + 1, dtype=np.int32)
+    squared = np.full(len(points), reach**2 + 1)
     lowest = np.full(len(points), np.inf)
     if len(sites) and len(points):
-        tree = _BoxTree(*(sites[name].to_numpy() for name in ("east", "north", "z")))
+        tree = _KdTree(*(sites[name].to_numpy() for name in ("east", "north", "z")))
         east, north = points["east"].to_numpy(), points["north"].to_numpy()
-        for start in range(0, len(points), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
-            tree.improve(east[part], north[part], squared[part], lowest[part])
+        for start in range(0, len(points), _POINTS_AT_ONCE):
+            part = slice(start, start + _POINTS_AT_ONCE)
+            squared[part], lowest[part] = tree.nearest(east[part], north[part], squared[part])
     too_far = squared > reach**2
     return pa.table(
         {
@@ -37,45 +37,63 @@ def match_nearest(block: pa.Table, reach: int) -> pa.Table:
     )
 
 
-class _BoxTree:
-    """Sites along a Z-order curve, with a bounding box around every 4, 16, 64, ... of them.
+class _KdTree:
+    """Sites halved at the median, by east and north in turn, down to leaves of equal size.
 
     All points descend the tree together. A box is dropped for a point once it lies farther away
     than a site already seen, so the work per point hardly grows with the density of the sites.
     """
 
     def __init__(self, east: np.ndarray, north: np.ndarray, z: np.ndarray):
-        order = np.argsort(_spread_bits(east) | (_spread_bits(north) << 1))
-        self.east, self.north, self.z = east[order], north[order], z[order]
-        self.levels: list[Boxes] = [(self.east, self.east, self.north, self.north)]
-        while (count := len(self.levels[-1][0])) > _FAN_OUT:
-            starts = np.arange(0, count, _FAN_OUT)
-            bounds = zip((np.minimum, np.maximum) * 2, self.levels[-1])
-            self.levels.append(tuple(bound.reduceat(sides, starts) for bound, sides in bounds))
+        depth = max(0, math.ceil(math.log2(len(z) / _SITES_PER_LEAF)))
+        places = math.ceil(len(z) / 2**depth) * 2**depth
+        # Some sites are entered twice, to fill all leaves.
+        order = np.arange(places) * len(z) // places
+        self.cuts = []
+        for level in range(depth):
+            order, axis = order.reshape(2**level, -1), (east, north)[level % 2]
+            half = order.shape[1] // 2
+            order = np.take_along_axis(order, np.argpartition(axis[order], half), axis=1)
+            self.cuts.append(axis[order[:, half]])
+        leaves = order.reshape(2**depth, -1)
+        self.east, self.north, self.z = east[leaves], north[leaves], z[leaves]
+        self.boxes = [
+            [
+                bound(axis.reshape(2 ** (level + 1), -1), axis=1)
+                for axis in (self.east, self.north)
+                for bound in (np.min, np.max)
+            ]
+            for level in range(depth)
+        ]
+
+    def nearest(
+        self, east: np.ndarray, north: np.ndarray, limit: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's squared distance to a site, at most ``limit``, and the lowest z that near."""
+        point, home = np.arange(len(east)), np.zeros(len(east), dtype=np.intp)
 
-    def improve(
-        self, east: np.ndarray, north: np.ndarray, squared: np.ndarray, lowest: np.ndarray
-    ) -> None:
-        """Lower ``squared`` in place to each point's nearest site, and set ``lowest`` to its z."""
-        point, box = np.arange(len(east)), np.zeros(len(east), dtype=np.int64)
-        for level in reversed(range(len(self.levels))):
-            west_side, east_side, south_side, north_side = self.levels[level]
-            box = (box[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
-            exists = box < len(west_side)
-            point, box = np.repeat(point, _FAN_OUT)[exists], box[exists]
+        def distances(point: np.ndarray, leaf: np.ndarray, sites: slice = slice(None)) -> np.ndarray:
+            across = self.east[leaf, sites] - east[point, None]
+            return across**2 + (self.north[leaf, sites] - north[point, None]) ** 2
+
+        for level, cuts in enumerate(self.cuts):
+            home = 2 * home + ((east, north)[level % 2] >= cuts[home])
+        best = np.minimum(limit, distances(point, home).min(axis=1))
+
+        box = np.zeros_like(home)
+        for west_side, east_side, south_side, north_side in self.boxes:
+            point, box = np.tile(point, 2), np.concatenate([2 * box, 2 * box + 1])
             x, y = east[point], north[point]
-            site = box * _FAN_OUT**level
-            np.minimum.at(squared, point, (self.east[site] - x) ** 2 + (self.north[site] - y) ** 2)
             gap_x = np.clip(x, west_side[box], east_side[box]) - x
             gap_y = np.clip(y, south_side[box], north_side[box]) - y
-            promising = gap_x**2 + gap_y**2 <= squared[point]
+            promising = np.flatnonzero(gap_x**2 + gap_y**2 <= best[point])
             point, box = point[promising], box[promising]
-        np.minimum.at(lowest, point, self.z[box])
-
+            if len(point) > 4 * len(east):
+                first_leaf = box * (len(self.z) // len(west_side))
+                np.minimum.at(best, point, distances(point, first_leaf, slice(1))[:, 0])
 
-def _spread_bits(value: np.ndarray) -> np.ndarray:
-    """Put a zero between the bits of 16-bit numbers."""
-    value = value.astype(np.int64)
-    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
-        value = (value | (value << shift)) & mask
-    return value
+        candidates, lowest = distances(point, box), np.full(len(east), np.inf)
+        np.minimum.at(best, point, candidates.min(axis=1))
+        pair, place = np.nonzero(candidates == best[point, None])
+        np.minimum.at(lowest, point[pair], self.z[box[pair], place])
+        return best, lowest

@@ -49,22 +49,25 @@ def link_uphill(block: pa.Table) -> np.ndarray:
     return np.take_along_axis(square, tops.argmax(axis=1, keepdims=True), axis=1)
 
 
-def label_pieces(block: pa.Table, rule: LinkRule) -> pa.Table:
-    """Add the piece that each cell is linked into, named after its smallest cell.
+def label_pieces(block: pa.Table, rule: LinkRule, highest: tuple[str, ...] = ()) -> pa.Table:
+    """Add the piece that each cell is linked into, named after its first cell.
+
+    Cells are ordered by the ``highest`` columns, largest first, and then by cx and cy.
 
     Only the block's own cells start links, since halo cells lack some of their neighbours. Halo
     cells that were linked to are returned too: they tie this block's pieces to those next door.
     """
-    block = block.sort_by([("cx", "ascending"), ("cy", "ascending")])
+    ranking = [(name, "descending") for name in highest]
+    block = block.sort_by([*ranking, ("cx", "ascending"), ("cy", "ascending")])
     keep = block["own"].to_numpy().copy()
     targets = rule(block)
     sources, slots = np.nonzero((targets != ABSENT) & keep[:, None])
     linked = targets[sources, slots]
-    smallest = lowest_connected(len(block), sources, linked)
+    first = lowest_connected(len(block), sources, linked)
     keep[linked] = True
     return (
-        block.append_column("piece_x", block["cx"].take(smallest))
-        .append_column("piece_y", block["cy"].take(smallest))
+        block.append_column("piece_x", block["cx"].take(first))
+        .append_column("piece_y", block["cy"].take(first))
         .filter(keep)
     )
 

@@ -1,11 +1,11 @@
 """What the tiles hold: points per class, file and split, extents and spectral cover."""
 
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from echoland.functions.conditions import all_present
 from echoland.functions.echoes import VEGETATION_NDVI, WATER_NDWI, spectral_columns
 from echoland.operators.features import split_xyz
 from echoland.operators.skew import share_of_total
@@ -84,7 +84,7 @@ def compare_class_mix(points: DataFrame, baseline: str = "train") -> DataFrame:
 
 def catalog_tiles(points: DataFrame) -> DataFrame:
     """Each file's points, the extent and density of those with a position, and when they landed."""
-    has_position = reduce(Column.__and__, map(F.isnotnull, POSITION))
+    has_position = all_present(POSITION)
     extent = {
         f"{name}_{axis}": bound(F.when(has_position, F.col(axis)))
         for axis in POSITION
@@ -108,7 +108,7 @@ def catalog_tiles(points: DataFrame) -> DataFrame:
 def estimate_cover(points: DataFrame) -> DataFrame:
     """Each file's mean indices and the shares of its points that look like vegetation or water."""
     indices = spectral_columns()
-    measured = reduce(Column.__and__, map(F.isnotnull, ("red", "green", "infrared")))
+    measured = all_present(("red", "green", "infrared"))
     ndvi, ndwi = (F.when(measured, indices[name]) for name in ("ndvi", "ndwi"))
     return points.groupBy(*_FILE).agg(
         F.count_if(measured).alias("measured_points"),

@@ -1,0 +1,100 @@
+"""Flaws of a point cloud that no null check finds: copies, strays, misalignment and leakage."""
+
+from itertools import product
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from echoland.functions.aggregates import sum_or_zero
+from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, cell_index
+from echoland.operators.features import located
+from echoland.operators.skew import lane_of, with_group_values
+from echoland.schemas import POSITION, SOIL, TYPED_FIELDS
+from echoland.storage.scratch import materialize
+
+_FILE = ("split", "file_name")
+_VOXEL = ["cx", "cy", "cz"]
+
+
+def count_repeats(points: DataFrame) -> DataFrame:
+    """Each file's points, and how many of them repeat another in every field of the tile."""
+    return (
+        points.groupBy(*_FILE, *TYPED_FIELDS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*_FILE)
+        .agg(F.sum("copies").alias("points"), F.sum(F.col("copies") - 1).alias("repeated_points"))
+    )
+
+
+def find_strays(points: DataFrame, size: float = GROUND_CELL) -> DataFrame:
+    """The points that are alone in their cube and the 26 around it, such as birds or false echoes.
+
+    Only cubes with a single point look for neighbours, and they find one row per occupied cube.
+    """
+    voxels = materialize(
+        located(points)
+        .groupBy(*cell(size), cell_index("z", size).alias("cz"))
+        .agg(
+            F.count("*").alias("points"),
+            *(F.min(name).alias(name) for name in ("point_id", *POSITION)),
+        ),
+        "voxels",
+    )
+    alone = voxels.where(F.col("points") == 1)
+    shifts = [list(shift) for shift in product((-1, 0, 1), repeat=3) if any(shift)]
+    shifted = {name: F.col(name) + F.col("shift")[place] for place, name in enumerate(_VOXEL)}
+    accompanied = (
+        alone.withColumn("shift", F.explode(F.lit(shifts)))
+        .withColumns(shifted)
+        .join(voxels.select(*_VOXEL), _VOXEL, "left_semi")
+    )
+    return alone.join(accompanied, "point_id", "left_anti").select("point_id", *POSITION)
+
+
+def compare_flight_lines(points: DataFrame, size: float = LOCAL_CELL) -> DataFrame:
+    """How far each flight line's soil lies above that of the other lines, where they overlap.
+
+    In each cell, a line's mean soil level is set against the mean of the other lines' levels.
+    Lines have 16-bit numbers, which bounds a cell's window.
+    """
+    in_cell = Window.partitionBy("cx", "cy")
+    level, other_lines = F.col("level"), F.count("*").over(in_cell) - 1
+    offset = level - F.try_divide(F.sum(level).over(in_cell) - level, other_lines)
+    return (
+        located(points.where((F.col("classification") == SOIL) & F.isnotnull("pointsourceid")))
+        .groupBy(*cell(size), F.col("pointsourceid").cast("int").alias("flight_line"))
+        .agg(F.avg("z").alias("level"))
+        .withColumn("offset", offset)
+        .groupBy("flight_line")
+        .agg(
+            F.count("*").alias("soil_cells"),
+            F.count("offset").alias("shared_cells"),
+            F.avg("offset").alias("mean_offset"),
+            F.sqrt(F.avg(F.col("offset") * F.col("offset"))).alias("rms_offset"),
+        )
+    )
+
+
+def measure_overlap(points: DataFrame, size: float = GROUND_CELL) -> DataFrame:
+    """For each file outside train, its points in cells that also hold train points.
+
+    Coordinates are features, so the classifier has in effect seen that ground already.
+    """
+    is_train, key = F.col("split") == "train", {"east": F.col("cx"), "north": F.col("cy")}
+    counts = located(points).groupBy(*cell(size), *_FILE).agg(F.count("*").alias("points"))
+    shared = sum_or_zero(F.when(F.col("has_train"), F.col("points")))
+    has_train = F.max("is_train").over(Window.partitionBy(*key))
+    return (
+        with_group_values(
+            materialize(counts, "file-cells"),
+            keys=key,
+            lane=lane_of("file_name"),
+            partials=[F.max(is_train).alias("is_train")],
+            merge=lambda pieces: pieces.withColumn("has_train", has_train),
+            values=["has_train"],
+        )
+        .where(~is_train)
+        .groupBy(*_FILE)
+        .agg(F.sum("points").alias("points"), shared.alias("shared_points"))
+        .withColumn("shared_share", F.col("shared_points") / F.col("points"))
+    )

@@ -4,9 +4,10 @@ Each block labels its own pieces in one pass. What is left is a graph of the pie
 block borders, which is far smaller than the raster and is contracted until it fits one task.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.kernels.graphs import find_roots
@@ -16,29 +17,53 @@ from echoland.storage.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
+_CELL = ["cx", "cy"]
 
-def with_components(
-    cells: DataFrame, rule: LinkRule, side: int = BLOCK_SIDE, links_per_task: int = LINKS_PER_TASK
+
+def sum_up_components(
+    cells: DataFrame,
+    rule: LinkRule,
+    measures: Mapping[str, Callable[[str], Column]],
+    highest: Sequence[str] = (),
+    side: int = BLOCK_SIDE,
+    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
-    """Add a component name, shared by all cells that a chain of the rule's links connects."""
-    fields = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
-    schema = f"{fields}, own boolean, piece_x bigint, piece_y bigint"
-    labelled = materialize(
-        map_blocks(cells, partial(label_pieces, rule=rule), schema, halo=1, side=side), "pieces"
-    ).withColumn("node", F.concat_ws(",", "piece_x", "piece_y"))
-    own, borrowed = labelled.where("own"), labelled.where(~F.col("own"))
+    """One row for each set of cells that chains of the rule's links connect.
 
-    on_border = F.pmod("cx", F.lit(side)).isin(0, side - 1) | F.pmod("cy", F.lit(side)).isin(
-        0, side - 1
-    )
-    links = (
-        borrowed.select("cx", "cy", F.col("node").alias("other"))
-        .join(own.where(on_border), ["cx", "cy"])
-        .select("node", "other")
+    A row has cx and cy of the set's first cell, the number of cells, and the ``measures``: columns
+    with the sum, min or max that merges them. The first cell has the largest values in the
+    ``highest`` columns, which must be measured by max, then the smallest cx, then cy.
+    """
+    measures = {"cells": F.sum, **measures}
+    merged = [merge(name).alias(name) for name, merge in measures.items()]
+    fields = ", ".join(map(" ".join, cells.dtypes))
+    labelled = map_blocks(
+        cells,
+        partial(label_pieces, rule=rule, highest=tuple(highest)),
+        f"{fields}, own boolean, piece_x bigint, piece_y bigint",
+        halo=1,
+        side=side,
     )
-    roots = connected_roots(links, borrowed.count(), links_per_task)
-    return own.join(roots, "node", "left").select(
-        *cells.columns, F.coalesce("root", "node").alias("component")
+
+    # A piece's inner cells are added up at once. Only those on a border can tie it to another.
+    east_edge, north_edge = (F.pmod(index, F.lit(side)).isin(0, side - 1) for index in _CELL)
+    border_cell = (F.when(east_edge | north_edge, F.col(index)).alias(index) for index in _CELL)
+    pieces = materialize(
+        labelled.withColumn("cells", F.lit(1))
+        .groupBy("piece_x", "piece_y", "own", *border_cell)
+        .agg(*merged),
+        "pieces",
+    ).withColumn("node", F.concat_ws(",", "piece_x", "piece_y"))
+    own, borrowed = pieces.where("own"), pieces.where(~F.col("own"))
+    links = borrowed.select(*_CELL, F.col("node").alias("other")).join(own, _CELL)
+    roots = connected_roots(links.select("node", "other"), borrowed.count(), links_per_task)
+
+    first = F.min(F.struct(*(-F.col(name) for name in highest), "piece_x", "piece_y"))
+    return (
+        own.join(roots, "node", "left")
+        .groupBy(F.coalesce("root", "node").alias("component"))
+        .agg(first["piece_x"].alias("cx"), first["piece_y"].alias("cy"), *merged)
+        .drop("component")
     )
 
 

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoland.functions.aggregates import pooled_products
+from echoland.functions.aggregates import pooled_products, sum_or_zero
 from echoland.functions.echoes import spectral_columns
 from echoland.kernels.moments import sum_up_pairs
 from echoland.operators.features import located, with_height_above_ground
 from echoland.operators.profiles import describe, per_column
 from echoland.operators.skew import with_running_total
 from echoland.schemas import FEATURES, HELD_OUT_SPLITS
+from echoland.sources.literals import combinations
+
+PERCENTS = (5, 25, 50, 75, 95)
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000
@@ -31,9 +34,7 @@ def profile_classes(features: DataFrame) -> DataFrame:
 def measure_shift(features: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS) -> DataFrame:
     """How many train deviations each feature's mean in each split lies from its mean in train."""
     known = features.where(F.col("split").isin("train", *splits))
-    every_feature = features.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.array(*map(F.lit, FEATURES))).alias("column_name")
-    )
+    every_feature = combinations(features.sparkSession, column_name=FEATURES)
 
     def of_split(split: str, measure: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(measure)))
@@ -62,8 +63,8 @@ def measure_shift(features: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS)
     )
 
 
-def correlate(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Pearson's coefficient of every pair of columns, over the rows that have them all.
+def correlate(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Pearson's coefficient of every pair of columns, which must have no nulls.
 
     Each task reduces its rows with matrix products to one row per pair, and those are pooled. The
     coefficient is null if either column is constant.
@@ -77,15 +78,16 @@ def correlate(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFra
         within, mean = F.col(f"products_{side}{side}"), F.col(f"mean_{side}")
         return (F.max(within) > 0) | (F.min(mean) < F.max(mean))
 
+    every_pair = combinations(rows.sparkSession, feature_a=columns, feature_b=columns)
     spread = F.sqrt(products("a", "a")) * F.sqrt(products("b", "b"))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(products("a", "b"), spread)))
     return (
-        features.dropna(subset=list(columns))
-        .select(*(F.col(name).cast("double") for name in sorted(columns)))
+        rows.select(*(F.col(name).cast("double") for name in sorted(columns)))
         .mapInArrow(sum_up_pairs, _PAIR_SCHEMA)
+        .unionByName(every_pair.where("feature_a < feature_b"), allowMissingColumns=True)
         .groupBy("feature_a", "feature_b")
         .agg(
-            F.sum("points").alias("points"),
+            sum_or_zero("points").alias("points"),
             F.when(varies("a") & varies("b"), clamped).alias("correlation"),
         )
     )
@@ -103,7 +105,7 @@ def layer_heights(points: DataFrame) -> DataFrame:
     )
 
 
-def estimate_quantiles(points: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def estimate_quantiles(points: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Quantiles of height, intensity and ndvi per class, from mergeable summaries."""
     measured = with_height_above_ground(located(points)).select(
         "classification",

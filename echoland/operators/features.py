@@ -2,19 +2,20 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import height_moments, pooled_z_range, pooled_z_std
+from echoland.functions.conditions import all_of, all_present
 from echoland.functions.echoes import return_columns, spectral_columns
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell_index, coordinates, roughness
 from echoland.functions.numbers import is_finite
 from echoland.operators.skew import lane_of_id, with_group_values
 from echoland.schemas import ECHO_ATTRIBUTES, FEATURES, HIGHEST_LABEL, POSITION
 
-LOCAL_STATS = ("local_density", "local_z_std", "local_z_range", "roughness")
+_SPREAD = ("local_density", "local_z_std", "local_z_range")
+LOCAL_STATS = (*_SPREAD, "roughness")
 
 
 def split_xyz(points: DataFrame) -> DataFrame:
@@ -25,21 +26,21 @@ def split_xyz(points: DataFrame) -> DataFrame:
 def located(points: DataFrame) -> DataFrame:
     """The points that have three finite coordinates, as x, y and z."""
     axes = {axis: F.get("xyz", place) for place, axis in enumerate(POSITION)}
-    has_position = reduce(Column.__and__, map(is_finite, axes.values()))
+    has_position = all_of(map(is_finite, axes.values()))
     return _widened(points).where(has_position).withColumns(axes).drop("xyz")
 
 
 def with_height_above_ground(
     points: DataFrame, size: float = GROUND_CELL, apart: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the point's cell cx, cy, the cell's lowest z as ground_z, and the height above it.
+    """Add the lowest z of the point's cell as ground_z, and the height above it.
 
     Points that differ in an ``apart`` column never share a cell.
     """
-    cell = [*apart, "cx", "cy"]
+    cell = _cell_key(size) | _columns(apart)
     ground = F.min("z_min").over(Window.partitionBy(*cell))
     return with_group_values(
-        points.withColumns({"cx": cell_index("x", size), "cy": cell_index("y", size)}),
+        points,
         keys=cell,
         lane=lane_of_id("point_id"),
         partials=[F.min("z").alias("z_min")],
@@ -51,16 +52,16 @@ def with_height_above_ground(
 def with_local_stats(
     points: DataFrame, size: float = LOCAL_CELL, apart: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the point's cell cx, cy, and that cell's density, height spread and roughness."""
-    cell = [*apart, "cx", "cy"]
+    """Add the density, height spread and roughness of the point's cell."""
+    cell = _cell_key(size) | _columns(apart)
     return with_group_values(
-        points.withColumns({"cx": cell_index("x", size), "cy": cell_index("y", size)}),
+        points,
         keys=cell,
         lane=lane_of_id("point_id"),
         partials=height_moments(),
-        merge=lambda pieces: _merge_local_stats(pieces, Window.partitionBy(*cell)),
-        values=LOCAL_STATS,
-    )
+        merge=lambda pieces: pieces.withColumns(_merged_spread(Window.partitionBy(*cell))),
+        values=_SPREAD,
+    ).withColumn("roughness", _roughness())
 
 
 def with_cell_features(
@@ -74,33 +75,30 @@ def with_cell_features(
     Points are summed up per overlap of a ground cell and a local cell. Both grids' values are
     then merged over those summaries, so the points themselves move at most once.
     """
-    overlap = {
-        "_ground_x": cell_index("x", ground_size),
-        "_ground_y": cell_index("y", ground_size),
-        "_local_x": cell_index("x", local_size),
-        "_local_y": cell_index("y", local_size),
-    }
+    ground_cell, local_cell = _cell_key(ground_size, "ground_"), _cell_key(local_size, "local_")
     block = _common_block(ground_size, local_size)
-    outer = [*apart, *block]
 
     def merge(pieces: DataFrame) -> DataFrame:
+        outer = []
         if block:
-            pieces = pieces.withColumns(block).repartition(*outer)
-        ground = F.min("z_min").over(Window.partitionBy(*outer, "_ground_x", "_ground_y"))
-        local_cell = Window.partitionBy(*outer, "_local_x", "_local_y")
-        return _merge_local_stats(pieces.withColumn("_ground_z", ground), local_cell)
+            pieces = pieces.withColumn("block", F.xxhash64(*block, *apart)).repartition("block")
+            outer = ["block"]
+        ground = F.min("z_min").over(Window.partitionBy(*outer, *ground_cell, *apart))
+        spread = _merged_spread(Window.partitionBy(*outer, *local_cell, *apart))
+        return pieces.withColumns({"_ground_z": ground, **spread})
 
+    height = F.col("z") - F.col("_ground_z")
     return (
         with_group_values(
-            points.withColumns(overlap),
-            keys=[*apart, *overlap],
+            points,
+            keys=ground_cell | local_cell | _columns(apart),
             lane=lane_of_id("point_id"),
             partials=height_moments(),
             merge=merge,
-            values=["_ground_z", *LOCAL_STATS],
+            values=["_ground_z", *_SPREAD],
         )
-        .withColumn("height_above_ground", F.col("z") - F.col("_ground_z"))
-        .drop("_ground_z", *overlap)
+        .withColumns({"height_above_ground": height, "roughness": _roughness()})
+        .drop("_ground_z")
     )
 
 
@@ -118,22 +116,22 @@ def with_features(
 def derive_features(
     points: DataFrame,
     apart: Sequence[str] = ("split",),
+    keep: Sequence[str] = (),
     ground_size: float = GROUND_CELL,
     local_size: float = LOCAL_CELL,
 ) -> DataFrame:
-    """point_id, the ``apart`` columns, classification and the 21 features of typed tile rows.
+    """point_id, the ``apart`` and ``keep`` columns, classification and the 21 features.
 
-    Splits are kept apart by default, so that no held-out point shapes a training feature.
+    ``points`` are typed tile rows. Splits are kept apart by default, so that no held-out point
+    shapes a training feature.
     """
     features = with_features(split_xyz(points), apart, ground_size, local_size)
-    return features.select("point_id", *apart, "classification", *FEATURES)
+    return features.select("point_id", *apart, *keep, "classification", *FEATURES)
 
 
 def is_complete() -> Column:
     """Whether a point has all 21 features. The derived ones are there when their inputs are."""
-    return reduce(
-        Column.__and__, (F.col(name).isNotNull() for name in (*POSITION, *ECHO_ATTRIBUTES))
-    )
+    return all_present((*POSITION, *ECHO_ATTRIBUTES))
 
 
 def is_usable() -> Column:
@@ -148,25 +146,28 @@ def _widened(points: DataFrame) -> DataFrame:
     return points.withColumns({name: F.col(name).cast("int") for name in present})
 
 
-def _merge_local_stats(pieces: DataFrame, cell: WindowSpec) -> DataFrame:
-    return pieces.withColumns(
-        {
-            "local_density": F.sum("points").over(cell),
-            "local_z_std": pooled_z_std(cell),
-            "local_z_range": pooled_z_range(cell),
-        }
-    ).withColumn("roughness", roughness(F.col("local_z_std"), F.col("local_z_range")))
+def _cell_key(size: float, prefix: str = "c") -> dict[str, Column]:
+    return {f"{prefix}{axis}": cell_index(axis, size) for axis in ("x", "y")}
+
+
+def _columns(names: Sequence[str]) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}
+
+
+def _merged_spread(cell: WindowSpec) -> dict[str, Column]:
+    return dict(zip(_SPREAD, (F.sum("points").over(cell), pooled_z_std(cell), pooled_z_range(cell))))
+
+
+def _roughness() -> Column:
+    return roughness(F.col("local_z_std"), F.col("local_z_range"))
 
 
-def _common_block(ground_size: float, local_size: float) -> dict[str, Column]:
+def _common_block(ground_size: float, local_size: float) -> list[Column]:
     """A square that no cell of either grid crosses, so that one shuffle serves both.
 
     Only whole sizes divide exactly in floating point. Other sizes get a shuffle per grid.
     """
     if not (float(ground_size).is_integer() and float(local_size).is_integer()):
-        return {}
+        return []
     cells_per_side = F.lit(math.lcm(int(ground_size), int(local_size)) // int(ground_size))
-    return {
-        "_block_x": F.call_function("div", F.col("_ground_x"), cells_per_side),
-        "_block_y": F.call_function("div", F.col("_ground_y"), cells_per_side),
-    }
+    return [F.call_function("div", index, cells_per_side) for index in ("ground_x", "ground_y")]

@@ -1,42 +1,61 @@
 """Bring both tile layouts into one typed shape, with the reason why a row is unfit, if it is."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from echoland.functions.conditions import all_of
+from echoland.functions.grid import coordinates
 from echoland.functions.names import tile_path
-from echoland.functions.numbers import is_finite, parse_double
+from echoland.functions.numbers import is_finite
+from echoland.operators.filters import filter_computed
+from echoland.operators.text_tiles import convert_fields
 from echoland.schemas import ECHO_ATTRIBUTES, HIGHEST_LABEL, POSITION
 
-ROW_IDENTITY = ("layout", "file_path", "source_id")
+ROW_IDENTITY = ("source_id", "layout", "file_path")
 REASONS = ("bad_position", "bad_attribute", "bad_label")
 
 _VALUES = (*ECHO_ATTRIBUTES, "classification")
 
 
 def screen_typed(points: DataFrame) -> DataFrame:
-    position = {axis: F.get("xyz", place) for place, axis in enumerate(POSITION)}
-    values = {name: F.col(name).cast("double") for name in _VALUES}
-    received = F.struct("xyz", *_VALUES)
-    return _screen(points, "typed", tile_path(), "point_id", position | values, received)
+    """Typed rows in the common shape, with a reason that is null if they are fit."""
+    return _with_reason(
+        points.select(
+            F.col("point_id").alias("source_id"),
+            F.lit("typed").alias("layout"),
+            tile_path().alias("file_path"),
+            *(value.alias(axis) for axis, value in coordinates().items()),
+            *(F.col(name).cast("double") for name in _VALUES),
+            F.struct("xyz", *_VALUES).alias("received"),
+        )
+    )
 
 
 def screen_text(text_points: DataFrame) -> DataFrame:
-    values = {name: parse_double(F.col(name)) for name in (*POSITION, *_VALUES)}
-    return _screen(text_points, "text", F.col("file_path"), "row_id", values, F.struct(*values))
+    """All-text rows in the common shape, with a reason that is null if they are fit."""
+    fields = (*POSITION, *_VALUES)
+    rows = text_points.select(
+        F.col("row_id").alias("source_id"),
+        F.lit("text").alias("layout"),
+        "file_path",
+        *fields,
+        F.struct(*fields).alias("received"),
+    )
+    return _with_reason(convert_fields(rows, fields))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows that are fit for training."""
-    return screened.where(F.isnull("reason")).select(
+    return filter_computed(screened, F.isnull("reason")).select(
         *ROW_IDENTITY, *POSITION, *ECHO_ATTRIBUTES, F.col("classification").cast("int")
     )
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The other rows, with their reason and, as JSON, the values that were received."""
-    return screened.where(F.isnotnull("reason")).select(*ROW_IDENTITY, "reason", "received")
+    return filter_computed(screened, F.isnotnull("reason")).select(
+        *ROW_IDENTITY, "reason", F.to_json("received").alias("received")
+    )
 
 
 def account(accepted_rows: DataFrame, rejected_rows: DataFrame) -> DataFrame:
@@ -53,25 +72,12 @@ def account(accepted_rows: DataFrame, rejected_rows: DataFrame) -> DataFrame:
     )
 
 
-def _screen(
-    rows: DataFrame,
-    layout: str,
-    file_path: Column,
-    identity: str,
-    values: dict[str, Column],
-    received: Column,
-) -> DataFrame:
+def _with_reason(rows: DataFrame) -> DataFrame:
     label = F.col("classification")
     checks = (
-        reduce(Column.__and__, (is_finite(F.col(name)) for name in POSITION)),
-        reduce(Column.__and__, (is_finite(F.col(name)) for name in ECHO_ATTRIBUTES)),
+        all_of(is_finite(F.col(name)) for name in POSITION),
+        all_of(is_finite(F.col(name)) for name in ECHO_ATTRIBUTES),
         label.between(0, HIGHEST_LABEL) & (label == F.rint(label)),
     )
     failures = (F.when(~passed.eqNullSafe(True), name) for name, passed in zip(REASONS, checks))
-    return rows.select(
-        F.lit(layout).alias("layout"),
-        file_path.alias("file_path"),
-        F.col(identity).alias("source_id"),
-        *(value.alias(name) for name, value in values.items()),
-        F.to_json(received).alias("received"),
-    ).withColumn("reason", F.coalesce(*failures))
+    return rows.withColumn("reason", F.coalesce(*failures))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, cell_index
 from echoland.kernels.rasters import link_equal_classes, link_touching, link_uphill
 from echoland.operators.blocks import BLOCK_SIDE
-from echoland.operators.components import with_components
+from echoland.operators.components import sum_up_components
 from echoland.operators.features import located
 from echoland.schemas import BUILDING, HIGH_VEGETATION
 
@@ -20,33 +20,18 @@ _BOUNDS = {
 
 def find_regions(cover: DataFrame, side: int = BLOCK_SIDE) -> DataFrame:
     """Merge the cells of a land-cover map that share edges and their class."""
-    cells = cover.select("cx", "cy", "classification", "points")
-    return (
-        with_components(cells, link_equal_classes, side)
-        .groupBy("component", "classification")
-        .agg(
-            F.min(F.struct("cx", "cy")).alias("corner"),
-            F.count("*").alias("cells"),
-            F.sum("points").alias("points"),
-        )
-        .select("corner.*", "classification", "cells", "points")
-    )
+    measures = {"classification": F.max, "points": F.sum}
+    cells = cover.select("cx", "cy", *measures)
+    regions = sum_up_components(cells, link_equal_classes, measures, side=side)
+    return regions.select("cx", "cy", "classification", "cells", "points")
 
 
 def find_buildings(points: DataFrame, side: int = BLOCK_SIDE) -> DataFrame:
     """Merge touching cells of mostly building points, with those points' extent and height."""
-    return (
-        with_components(_building_cells(points), link_touching, side)
-        .groupBy("component")
-        .agg(
-            F.min(F.struct("cx", "cy")).alias("corner"),
-            F.count("*").alias("cells"),
-            F.sum("points").alias("points"),
-            *(bound(name).alias(name) for name, (bound, _) in _BOUNDS.items()),
-            (F.sum("heights") / F.sum("points")).alias("mean_height"),
-        )
-        .select("corner.*", "cells", "points", *_BOUNDS, "mean_height")
-    )
+    extent = {name: bound for name, (bound, _) in _BOUNDS.items()}
+    measures = {"points": F.sum, **extent, "heights": F.sum}
+    buildings = sum_up_components(_building_cells(points), link_touching, measures, side=side)
+    return buildings.withColumn("mean_height", F.col("heights") / F.col("points")).drop("heights")
 
 
 def find_trees(points: DataFrame, side: int = BLOCK_SIDE) -> DataFrame:
@@ -59,17 +44,9 @@ def find_trees(points: DataFrame, side: int = BLOCK_SIDE) -> DataFrame:
         .groupBy(*cell(LOCAL_CELL))
         .agg(F.max("z").alias("top_z"), F.count("*").alias("points"))
     )
-    return (
-        with_components(cells, link_uphill, side)
-        .groupBy("component")
-        .agg(
-            F.min(F.struct(-F.col("top_z"), "cx", "cy")).alias("peak"),
-            F.max("top_z").alias("top_z"),
-            F.count("*").alias("cells"),
-            F.sum("points").alias("points"),
-        )
-        .select("peak.cx", "peak.cy", "top_z", "cells", "points")
-    )
+    measures = {"top_z": F.max, "points": F.sum}
+    crowns = sum_up_components(cells, link_uphill, measures, highest=["top_z"], side=side)
+    return crowns.select("cx", "cy", "top_z", "cells", "points")
 
 
 def _building_cells(points: DataFrame) -> DataFrame:

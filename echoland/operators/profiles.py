@@ -1,12 +1,12 @@
 """Column profiles. Each reads its input once, however many columns it covers."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sample_std
+from echoland.functions.conditions import any_null
 
 
 def per_column(
@@ -37,18 +37,15 @@ def per_column(
     )
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    return reduce(Column.__or__, map(F.isnull, columns))
-
-
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """null_count per column, beside the group's rows_with_null and total_rows. NaN is not null."""
+    total_rows = F.count("*")
     return per_column(
         rows,
         columns,
-        {"null_count": lambda column: F.count_if(F.isnull(column))},
+        {"null_count": lambda column: total_rows - F.count(column)},
         by,
-        {"rows_with_null": F.count_if(any_null(columns)), "total_rows": F.count("*")},
+        {"rows_with_null": F.count_if(any_null(columns)), "total_rows": total_rows},
     )
 
 

@@ -10,17 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import commonest, height_moments, pooled_z_range, pooled_z_std
-from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, roughness
+from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, floor_div, roughness
 from echoland.functions.sketches import distinct_estimate, distinct_sketch
 from echoland.kernels.rasters import SQUARE, spread_ground, vote
 from echoland.operators.blocks import BLOCK_SIDE, map_blocks
-from echoland.operators.features import located
+from echoland.operators.features import located, with_height_above_ground
 from echoland.schemas import SOIL, VEGETATION
+from echoland.sources.literals import combinations
 from echoland.storage.scratch import materialize
 
+CANOPY_CELL = 10.0
+CANOPY_HEIGHT = 2.0
+
 CELLS_PER_TASK = 500_000
 STEPS_PER_SHUFFLE = 64
 
+_PATCH_SIDE = 32
 _FILL_SCHEMA = "cx bigint, cy bigint, ground_z double, fill_round int"
 
 
@@ -61,10 +66,30 @@ def map_elevation(points: DataFrame, size: float = GROUND_CELL) -> DataFrame:
     )
 
 
+def map_canopy(points: DataFrame, size: float = CANOPY_CELL) -> DataFrame:
+    """Each cell's pulses, the share of them that vegetation stops above 2 m, and at what height.
+
+    A pulse is counted by its first echo, so that foliage with many echoes weighs no more.
+    """
+    height = F.col("height_above_ground")
+    in_canopy = F.when(F.col("classification").isin(*VEGETATION) & (height > CANOPY_HEIGHT), height)
+    return (
+        with_height_above_ground(located(points))
+        .where(F.col("returnnumber") == 1)
+        .groupBy(*cell(size))
+        .agg(
+            F.count("*").alias("pulses"),
+            (F.count(in_canopy) / F.count("*")).alias("canopy_cover"),
+            F.avg(in_canopy).alias("mean_canopy_height"),
+        )
+    )
+
+
 def map_neighbourhoods(points: DataFrame, size: float = LOCAL_CELL) -> DataFrame:
     """Density, height spread and roughness over each occupied cell and its eight neighbours.
 
-    The cells' moments are sent to their neighbours, not the points.
+    The cells' moments are sent to their neighbours, not the points. Cells are first gathered by
+    patch, so that most of those messages are added up without leaving their task.
     """
     shifts = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in SQUARE))
     is_centre = (F.col("dx") == 0) & (F.col("dy") == 0)
@@ -72,6 +97,7 @@ def map_neighbourhoods(points: DataFrame, size: float = LOCAL_CELL) -> DataFrame
         located(points)
         .groupBy(*cell(size))
         .agg(*height_moments())
+        .repartition(*(floor_div(F.col(index), _PATCH_SIDE) for index in ("cx", "cy")))
         .select("*", F.inline(shifts))
         .groupBy((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
         .agg(
@@ -87,12 +113,11 @@ def map_neighbourhoods(points: DataFrame, size: float = LOCAL_CELL) -> DataFrame
 
 def compare_cell_sizes(points: DataFrame, sizes: Sequence[int] = (1, 2, 5, 10, 20)) -> DataFrame:
     """One row per cell size, all from one scan: occupancy, soil height and mean roughness."""
-    grid_size = F.explode(F.array(*map(F.lit, sizes))).alias("grid_size")
     indexes = ((F.col(axis) / F.col("grid_size")).try_cast("bigint") for axis in ("x", "y"))
     soil_z = z_of_classes(SOIL)
     cells = (
         located(points)
-        .select("x", "y", "z", "classification", grid_size)
+        .select("x", "y", "z", "classification", F.explode(F.lit(list(sizes))).alias("grid_size"))
         .groupBy("grid_size", *indexes)
         .agg(
             F.count("*").alias("points"),
@@ -102,7 +127,7 @@ def compare_cell_sizes(points: DataFrame, sizes: Sequence[int] = (1, 2, 5, 10, 2
         )
         .select("grid_size", "points", "soil_points", "soil_height", "roughness")
     )
-    every_size = points.sparkSession.range(0, 1, 1, 1).select(grid_size)
+    every_size = combinations(points.sparkSession, grid_size=sizes)
     soil_heights = F.sum(F.col("soil_height") * F.col("soil_points"))
     return (
         cells.unionByName(every_size, allowMissingColumns=True)
@@ -179,20 +204,15 @@ def estimate_covered_cells(points: DataFrame, size: float = LOCAL_CELL) -> DataF
 
 
 def find_dense_cells(points: DataFrame, size: float = GROUND_CELL, one_in: int = 2000) -> DataFrame:
-    """The cells that hold at least one in ``one_in`` of all points, with their exact counts.
+    """The cells that hold at least one in ``one_in`` of all points.
 
-    A frequent-items summary names at most ``one_in`` candidates and misses no dense cell. Only
-    those are then counted, so the ordinary cells never enter a shuffle.
+    The counts are exact. A cell's points lie together in the files, so one scan reduces them to
+    about a row per cell, where a frequent-items sketch would need a second scan for the counts.
     """
-    cells = located(points).select(*cell(size)).withColumn("key", F.xxhash64("cx", "cy"))
-    candidates = cells.stat.freqItems(["key"], 1 / (one_in + 1)).first()[0]
-    is_candidate = F.expr(f"key IN ({', '.join(f'{key}L' for key in candidates) or 'NULL'})")
-    counts = cells.groupBy(F.when(is_candidate, F.struct("cx", "cy")).alias("cell")).count()
-    tallies = F.collect_list(F.when(F.isnotnull("cell"), F.struct("cell.cx", "cell.cy", "count")))
-    return (
-        counts.agg(tallies.alias("tallies"), F.sum("count").alias("total_points"))
-        .select(F.inline("tallies").alias("cx", "cy", "points_estimate"), "total_points")
-        .where(F.col("points_estimate") * one_in >= F.col("total_points"))
+    counts = located(points).groupBy(*cell(size)).agg(F.count("*").alias("points_estimate"))
+    total = counts.agg(F.sum("points_estimate")).scalar()
+    return counts.withColumn("total_points", total).where(
+        F.col("points_estimate") * one_in >= F.col("total_points")
     )
 
 

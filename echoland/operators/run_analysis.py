@@ -1,10 +1,9 @@
 """What the results table says about cluster settings: efficiency, speed-up and scaling."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from echoland.functions.conditions import all_of
 from echoland.functions.names import folder_of
 from echoland.operators.skew import (
     lane_of,
@@ -15,8 +14,10 @@ from echoland.operators.skew import (
     with_running_total,
 )
 from echoland.run_format import STEP_LABELS
+from echoland.storage.scratch import materialize
 
 BASELINE_EXECUTORS = 8
+CLUSTER_NODES = 8
 
 _RUN = ("log_path", "row_no")
 _SETTING = ("percentage", "num_executors", "num_cores")
@@ -48,6 +49,16 @@ def derive_performance(results: DataFrame) -> DataFrame:
     )
 
 
+def node_times(results: DataFrame, nodes: int = CLUSTER_NODES) -> DataFrame:
+    """Every run's elapsed and fitting seconds per machine, beside how it divided the machines."""
+    return results.select(
+        *_RUN,
+        *_SETTING,
+        (F.col("elapsed_time") / nodes / 1000).alias("elapsed_per_node_s"),
+        (F.col("time_fit") / nodes).alias("fit_per_node_s"),
+    )
+
+
 def step_times(results: DataFrame) -> DataFrame:
     """One row per run and step, null times included."""
     described = (*_RUN, "num_executors", "num_cores", "percentage", "val_accuracy", "test_accuracy")
@@ -60,12 +71,12 @@ def speedups(results: DataFrame, baseline_executors: int = BASELINE_EXECUTORS) -
     """Each run's speed-up over the fastest baseline run in its folder with the same share."""
     elapsed = F.when(F.col("elapsed_time") > 0, F.col("elapsed_time"))
     is_baseline = (F.col("num_executors") == baseline_executors) & F.isnotnull("percentage")
-    sweep = ("sweep", "percentage")
+    sweep = {"folder": folder_of(F.col("log_path")), "share": F.col("percentage")}
     fastest = F.min("fastest").over(Window.partitionBy(*sweep))
-    runs = results.select(*_RUN, "percentage", "num_executors", "elapsed_time")
+    runs = materialize(results.select(*_RUN, "percentage", "num_executors", "elapsed_time"), "runs")
     return (
         with_group_values(
-            runs.withColumn("sweep", folder_of(F.col("log_path"))),
+            runs,
             keys=sweep,
             lane=lane_of(F.struct("log_path", run_of("row_no"))),
             partials=[F.min(F.when(is_baseline, elapsed)).alias("fastest")],
@@ -73,7 +84,6 @@ def speedups(results: DataFrame, baseline_executors: int = BASELINE_EXECUTORS) -
             values=["baseline_time"],
         )
         .withColumn("speedup", F.col("baseline_time") / elapsed)
-        .drop("sweep")
         .orderBy("percentage", "num_executors", *_RUN)
     )
 
@@ -126,7 +136,8 @@ def fit_time_model(results: DataFrame) -> DataFrame:
         F.log(F.col("num_executors").cast("bigint") * F.col("num_cores")).alias("cores"),
         F.log(F.col("elapsed_time") / 1000).alias("time"),
     )
-    share_var, cores_var, cross = F.var_pop("share"), F.var_pop("cores"), F.covar_pop("share", "cores")
+    share_var, cores_var = F.var_pop("share"), F.var_pop("cores")
+    cross = F.covar_pop("share", "cores")
     share_time, cores_time = F.covar_pop("share", "time"), F.covar_pop("cores", "time")
     determinant = share_var * cores_var - cross * cross
     independent = determinant > share_var * cores_var * _COLLINEAR
@@ -149,5 +160,4 @@ def _varies(name: str) -> Column:
 
 
 def _timed_runs(results: DataFrame) -> DataFrame:
-    positive = (F.col(name) > 0 for name in (*_SETTING, "elapsed_time"))
-    return results.where(reduce(Column.__and__, positive))
+    return results.where(all_of(F.col(name) > 0 for name in (*_SETTING, "elapsed_time")))

@@ -5,13 +5,14 @@ The helpers here cut every group into pieces first. Windows then run over one ro
 within one piece, and joins are keyed by piece.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from echoland.functions.conditions import same_key
+
 LANES = 4096
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -38,35 +39,26 @@ def lane_of(value: Column | str, lanes: int = LANES) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(lanes))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join on equal keys, where null matches null. The keys appear once in the result."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = reduce(
-        Column.__and__, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    )
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def with_group_values(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Mapping[str, Column],
     lane: Column,
     partials: Sequence[Column],
     merge: Callable[[DataFrame], DataFrame],
     values: Sequence[str],
 ) -> DataFrame:
-    """Give every row values that are computed over its whole group.
+    """Give every row values that are computed over its whole group. Null keys match each other.
 
-    ``partials`` aggregate each (keys, lane) piece on the map side. ``merge`` adds the ``values``
-    columns to the pieces, by windows that see a bounded number of pieces per group. The rows are
-    shuffled at most once, by piece.
+    ``partials`` aggregate each (keys, lane) piece on the map side. ``merge`` gets the pieces, with
+    a column for each named key, and adds the ``values`` columns by windows that see at most one
+    piece per lane. The rows are shuffled at most once, by piece.
     """
-    piece = [*keys, "_lane"]
-    laned = rows.withColumn("_lane", lane)
-    merged = merge(laned.groupBy(*piece).agg(*partials)).select(*piece, *values)
-    return join_null_safe(laned, merged, piece).drop("_lane")
+    piece = {**keys, "_lane": lane}
+    pieces = rows.groupBy(*(key.alias(name) for name, key in piece.items())).agg(*partials)
+    renamed = {name: f"_piece_{name}" for name in piece}
+    merged = merge(pieces).select(*piece, *values).withColumnsRenamed(renamed)
+    is_own_piece = same_key(list(piece.values()), list(map(F.col, renamed.values())))
+    return rows.join(merged, is_own_piece, "left").drop(*renamed.values())
 
 
 def with_running_total(

@@ -1,11 +1,12 @@
 """Height above the nearest soil point: an exact nearest-neighbour join.
 
-The ground is cut into 20 m blocks, and each block also gets the soil within reach of its edges.
-Soil is reduced to its lowest point per square centimetre, which bounds a block's soil by its area.
-The other points of a crowded block are dealt over several lanes, each with a copy of that soil.
+The ground is cut into 80 m blocks, and each block also gets the soil within reach of its edges.
+A crowded block is cut again, into 20 m parts. Soil is reduced to its lowest point per square
+centimetre, which bounds a part's soil by its area. The other points of a part are dealt over as
+many lanes as they need, each with a copy of that soil.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.grid import centimetres, floor_div
@@ -15,10 +16,12 @@ from echoland.operators.features import located
 from echoland.schemas import SOIL
 
 REACH_CM = 500
-POINTS_PER_LANE = 100_000
+POINTS_PER_LANE = 250_000
 
-_BLOCK_CM = 2000
-_BLOCK = ["block_x", "block_y"]
+_PART_CM = 2000
+_PARTS_PER_SIDE = 4
+_BLOCK_CM = _PART_CM * _PARTS_PER_SIDE
+_BLOCK_AXES = {"block_x": "east", "block_y": "north"}
 _MOST_CROWDED_BLOCKS = 100_000
 
 
@@ -30,9 +33,8 @@ def height_above_soil(
     Distances are horizontal, on whole centimetres, and ties go to the lowest soil point. All three
     values are null if no soil lies within ``reach_cm``.
     """
-    if not 0 <= reach_cm <= _BLOCK_CM:
-        raise ValueError(f"reach must be from 0 to {_BLOCK_CM} cm, not {reach_cm}")
-    east, north = F.col("east"), F.col("north")
+    if not 0 <= reach_cm <= _PART_CM:
+        raise ValueError(f"reach must be from 0 to {_PART_CM} cm, not {reach_cm}")
     placed = located(points).select(
         "point_id",
         centimetres("x").alias("east"),
@@ -40,33 +42,24 @@ def height_above_soil(
         "z",
         F.col("classification").eqNullSafe(SOIL).alias("is_soil"),
     )
-    at_home = placed.withColumns(
-        {"block_x": floor_div(east, _BLOCK_CM), "block_y": floor_div(north, _BLOCK_CM)}
-    )
     soil = (
         placed.where("is_soil")
         .groupBy("east", "north")
         .agg(F.min("z").alias("z"))
-        .withColumn("block_x", blocks_in_reach(east, _BLOCK_CM, reach_cm))
-        .withColumn("block_y", blocks_in_reach(north, _BLOCK_CM, reach_cm))
-    )
-    others = at_home.where(~F.col("is_soil")).drop("is_soil")
-
-    lanes = F.coalesce("lanes", F.lit(1))
-    own_lane = F.array(F.pmod(F.xxhash64("point_id"), lanes))
-    in_lanes = F.when(F.isnull("point_id"), F.sequence(F.lit(0), lanes - 1)).otherwise(own_lane)
-    from_corner = (
-        F.coalesce(axis - F.col(block) * _BLOCK_CM + reach_cm, F.lit(0)).cast("int").alias(name)
-        for name, axis, block in zip(("east", "north"), (east, north), _BLOCK)
+        .withColumn("block_x", blocks_in_reach(F.col("east"), _BLOCK_CM, reach_cm))
+        .withColumn("block_y", blocks_in_reach(F.col("north"), _BLOCK_CM, reach_cm))
     )
+    home = {block: floor_div(F.col(axis), _BLOCK_CM) for block, axis in _BLOCK_AXES.items()}
+    others = placed.where(~F.col("is_soil")).drop("is_soil").withColumns(home)
     return (
         others.unionByName(soil, allowMissingColumns=True)
-        .join(F.broadcast(_crowded_blocks(at_home, points_per_lane)), _BLOCK, "left")
-        .select(*_BLOCK, F.explode(in_lanes).alias("lane"), "point_id", *from_corner, "z")
-        .groupBy(*_BLOCK, "lane")
+        .join(F.broadcast(_crowded_blocks(placed, points_per_lane)), list(_BLOCK_AXES), "left")
+        .transform(_with_search_group, reach_cm)
+        .select("group", "point_id", "east", "north", "z")
+        .groupBy("group")
         .applyInArrow(
-            lambda block: match_nearest(block, reach_cm),
-            "point_id bigint, z double, squared_cm int, site_z double",
+            lambda group: match_nearest(group, reach_cm),
+            "point_id bigint, z double, squared_cm bigint, site_z double",
         )
         .select(
             "point_id",
@@ -78,17 +71,56 @@ def height_above_soil(
 
 
 def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
-    """The number of lanes of the blocks that need more than one.
+    """The blocks with more points than a lane takes, and the lanes that their fullest part needs.
 
-    A lane gets at least as many points as it gets soil, so the copies never outweigh the points.
-    The limit bounds the broadcast. A block beyond it keeps all its points, in one lane.
+    A lane gets at least as many points as its part has soil, so that the copies of the soil never
+    outweigh the points by much. The limit bounds the broadcast. A block beyond it, which holds
+    less than one in 100,000 of all points, is searched whole.
     """
     soil_spot = F.when(F.col("is_soil"), F.xxhash64("east", "north"))
     lane_size = F.greatest(F.approx_count_distinct(soil_spot, 0.3), F.lit(points_per_lane))
+    parts = (floor_div(F.col(axis), _PART_CM).alias(axis) for axis in _BLOCK_AXES.values())
+    blocks = (
+        floor_div(F.col(axis), _PARTS_PER_SIDE).alias(block) for block, axis in _BLOCK_AXES.items()
+    )
     return (
-        points.groupBy(*_BLOCK)
-        .agg(F.ceil(F.count_if(~F.col("is_soil")) / lane_size).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"), *_BLOCK)
+        points.groupBy(*parts)
+        .agg(
+            F.count("*").alias("points"),
+            F.ceil(F.count_if(~F.col("is_soil")) / lane_size).alias("lanes"),
+        )
+        .groupBy(*blocks)
+        .agg(F.sum("points").alias("points"), F.greatest(F.max("lanes"), F.lit(1)).alias("lanes"))
+        .where(F.col("points") > points_per_lane)
+        .orderBy(F.desc("points"), *_BLOCK_AXES)
         .limit(_MOST_CROWDED_BLOCKS)
+        .drop("points")
+    )
+
+
+def _with_search_group(rows: DataFrame, reach_cm: int) -> DataFrame:
+    """Put each point into one group, and each soil spot into all groups that it may serve.
+
+    A group is named by a hash. If two collide, their points merely see more soil than they need.
+    """
+    is_soil, lanes = F.isnull("point_id"), F.col("lanes")
+    halo = F.when(is_soil, reach_cm).otherwise(0)
+
+    def if_crowded(choices: Column) -> Column:
+        return F.explode_outer(F.when(lanes.isNotNull(), choices))
+
+    def parts_in_reach(block: str) -> Column:
+        axis, first = F.col(_BLOCK_AXES[block]), F.col(block) * _PARTS_PER_SIDE
+        return F.sequence(
+            F.greatest(floor_div(axis - halo, _PART_CM), first),
+            F.least(floor_div(axis + halo, _PART_CM), first + _PARTS_PER_SIDE - 1),
+        )
+
+    own_lane = F.array(F.pmod(F.xxhash64("point_id"), lanes))
+    in_lanes = F.when(is_soil, F.sequence(F.lit(0), lanes - 1)).otherwise(own_lane)
+    return (
+        rows.withColumn("part_x", if_crowded(parts_in_reach("block_x")))
+        .withColumn("part_y", if_crowded(parts_in_reach("block_y")))
+        .withColumn("lane", if_crowded(in_lanes))
+        .withColumn("group", F.xxhash64(*_BLOCK_AXES, "part_x", "part_y", "lane"))
     )

@@ -1,33 +1,39 @@
 """Conversion, cleaning and null checks of tiles in the all-text layout."""
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoland.functions.numbers import finite_or_null, is_number_text, parse_double
+from echoland.functions.numbers import finite_or_null, is_plain, parse_double
+from echoland.operators.filters import filter_computed
 from echoland.operators.profiles import describe, per_column
 from echoland.schemas import SCANNER_METADATA, TEXT_FIELDS
 
 
-def convert_fields(rows: DataFrame) -> DataFrame:
-    """Turn the 22 text fields into doubles. A field that is no number becomes null."""
-    return rows.withColumns({name: parse_double(F.col(name)) for name in TEXT_FIELDS})
-
-
-def is_unconvertible(name: str) -> Column:
-    """Whether a text field would become null. Cheaper than converting it."""
-    return ~F.coalesce(is_number_text(F.col(name)), F.lit(False))
+def convert_fields(rows: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Turn text fields into doubles. A field that is no number becomes null."""
+    return (
+        rows.withColumn("_plain", is_plain(F.concat_ws("", *fields)))
+        .withColumns({name: parse_double(F.col(name), F.col("_plain")) for name in fields})
+        .drop("_plain")
+    )
 
 
-def unconvertible_fields() -> Column:
-    """How many of a row's 22 text fields would become null."""
-    return reduce(Column.__add__, (is_unconvertible(name).cast("int") for name in TEXT_FIELDS))
+def check_fields(rows: DataFrame) -> DataFrame:
+    """The converted rows, with their number of null_values and the row as it was received."""
+    nulls = reduce(add, (F.isnull(name).cast("int") for name in TEXT_FIELDS))
+    converted = convert_fields(rows.withColumn("received", F.struct(*rows.columns)))
+    return converted.withColumn("null_values", nulls)
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
     """The converted rows in which no field is null or NaN."""
-    return convert_fields(rows).dropna(subset=list(TEXT_FIELDS))
+    values = F.array(*TEXT_FIELDS)
+    # The search for NaN gives null if it finds none but meets a null.
+    return filter_computed(convert_fields(rows), ~F.array_contains(values, float("nan")))
 
 
 def prepare_for_training(rows: DataFrame) -> DataFrame:
@@ -44,17 +50,18 @@ def describe_fields(rows: DataFrame) -> DataFrame:
 
 def nulls_by_file(rows: DataFrame) -> DataFrame:
     """Nulls and NaNs after conversion, for every file and field."""
+    total_rows = F.count("*")
     return per_column(
         convert_fields(rows),
         TEXT_FIELDS,
         {
-            "null_count": lambda name: F.count_if(F.isnull(name)),
+            "null_count": lambda name: total_rows - F.count(name),
             "nan_count": lambda name: F.count_if(F.isnan(name)),
         },
         by=["file_path"],
         overall={
-            "total_rows": F.count("*"),
-            "file_has_nulls": F.greatest(*(F.count_if(F.isnull(name)) for name in TEXT_FIELDS)) > 0,
+            "total_rows": total_rows,
+            "file_has_nulls": F.least(*map(F.count, TEXT_FIELDS)) < total_rows,
         },
     ).select("file_path", "column_name", "total_rows", "null_count", "nan_count", "file_has_nulls")
 
@@ -64,13 +71,17 @@ def audit_files(files: DataFrame, rows: DataFrame) -> DataFrame:
 
     The status is 'clean', 'nulls', or 'unread' for a file that yielded no rows.
     """
-    nulls = {name: F.count_if(is_unconvertible(name)) for name in sorted(TEXT_FIELDS)}
-    found = rows.groupBy("file_path").agg(
-        F.count("*").alias("row_count"),
-        reduce(Column.__add__, nulls.values()).alias("null_values"),
-        F.concat_ws(",", *(F.when(count > 0, name) for name, count in nulls.items())).alias(
-            "null_columns"
-        ),
+    row_count = F.count("*")
+    nulls = {name: row_count - F.count(name) for name in sorted(TEXT_FIELDS)}
+    affected = (F.when(count > 0, name) for name, count in nulls.items())
+    found = (
+        convert_fields(rows)
+        .groupBy("file_path")
+        .agg(
+            row_count.alias("row_count"),
+            reduce(add, nulls.values()).alias("null_values"),
+            F.concat_ws(",", *affected).alias("null_columns"),
+        )
     )
     status = (
         F.when(F.col("row_count") == 0, "unread")

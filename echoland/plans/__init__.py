@@ -6,7 +6,7 @@ same name lies beside it, and the tests compare the two.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 TOPICS = ("inventory", "quality", "features", "maps", "models", "corpus", "runs", "streams")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(topics: Sequence[str] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name, topic by topic."""
     return {
         name: query
-        for topic in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for topic in (import_module(f"{__name__}.{topic}.queries") for topic in topics)
         for name, query in vars(topic).items()
         if inspect.isfunction(query) and query.__module__ == topic.__name__ and name[0] != "_"
     }

@@ -1,45 +1 @@
-"""Word counts and lengths of the documents."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from echoland.jobs.corpus import save_word_counts
-from echoland.operators import corpus
-from echoland.sources.tables import read_table
-from echoland.storage.scratch import new_folder
-
-
-def word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """How often each word but the stop words occurs. The counts are also saved as text."""
-    return save_word_counts(*_corpus(spark, tables), output or new_folder(spark, "word-count"))
-
-
-def top_words(spark: SparkSession, tables: str, places: int = 10) -> DataFrame:
-    """The most frequent words that are not stop words."""
-    return corpus.most_frequent(corpus.count_words(*_corpus(spark, tables)), places)
-
-
-def corpus_counters(spark: SparkSession, tables: str) -> DataFrame:
-    """The numbers of lines, words, kept words and distinct kept words."""
-    return corpus.count_corpus(*_corpus(spark, tables))
-
-
-def stopword_filter(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's words without the stop words, with how often they occur in it."""
-    return corpus.count_words(*_corpus(spark, tables), by=("doc_id",))
-
-
-def approx_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    """The estimated number of distinct kept words in each source."""
-    return corpus.estimate_vocabulary(*_corpus(spark, tables))
-
-
-def text_lengths(spark: SparkSession, tables: str) -> DataFrame:
-    """The length of every text in Unicode code points."""
-    documents = read_table(spark, tables, "documents")
-    return documents.select("doc_id", F.length("text").alias("text_length"))
-
-
-def _corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    documents = read_table(spark, tables, "documents", spread_by="doc_id")
-    return documents, read_table(spark, tables, "stop_words")
+"""Queries about the words of the documents, with their SQL statements."""

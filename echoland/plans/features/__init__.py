@@ -1,104 +1 @@
-"""The classifier's features, and statistics that show what they are worth."""
-
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from echoland.functions.echoes import return_columns, spectral_columns
-from echoland.functions.grid import GROUND_CELL, LOCAL_CELL
-from echoland.operators import feature_stats, features
-from echoland.operators.profiles import null_counts
-from echoland.schemas import FEATURES, RETURN_FEATURES, SPECTRAL_FEATURES
-from echoland.sources.tables import read_points
-from echoland.storage.feature_table import FeatureTable
-from echoland.storage.scratch import new_folder
-from echoland.training.vectors import NullPolicy, scale_features
-
-SECOND_DELIVERY = datetime(2024, 5, 1, tzinfo=UTC)
-
-
-def point_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The 21 geometry, return and spectral features of every point, with the splits kept apart."""
-    return features.derive_features(read_points(spark, tables, spread=True))
-
-
-def height_above_ground(spark: SparkSession, tables: str, size: float = GROUND_CELL) -> DataFrame:
-    """Every point's height above the lowest point of its cell in the whole cloud."""
-    points = features.split_xyz(read_points(spark, tables))
-    return features.with_height_above_ground(points, size).select(
-        "point_id", "cx", "cy", "ground_z", "height_above_ground"
-    )
-
-
-def local_stats(spark: SparkSession, tables: str, size: float = LOCAL_CELL) -> DataFrame:
-    """The density, height spread and roughness of every point's cell in the whole cloud."""
-    points = features.split_xyz(read_points(spark, tables))
-    return features.with_local_stats(points, size).select(
-        "point_id", "cx", "cy", *features.LOCAL_STATS
-    )
-
-
-def return_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Each echo's place in its laser pulse, which helps to tell vegetation from buildings."""
-    points = read_points(spark, tables).withColumns(return_columns())
-    return points.select("point_id", *RETURN_FEATURES)
-
-
-def spectral_indices(spark: SparkSession, tables: str) -> DataFrame:
-    """Every point's vegetation and water indices, from its colour and infrared bands."""
-    points = read_points(spark, tables).withColumns(spectral_columns())
-    return points.select("point_id", *SPECTRAL_FEATURES)
-
-
-def feature_null_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each split's nulls per feature and in the label: what training would have to skip."""
-    return null_counts(point_features(spark, tables), ("classification", *FEATURES), by=["split"])
-
-
-def scaled_features(spark: SparkSession, tables: str, on_null: NullPolicy = "skip") -> DataFrame:
-    """The features of all splits, divided by deviations learned from train alone."""
-    scaled = scale_features(point_features(spark, tables), on_null)
-    return scaled.select("point_id", "split", *FEATURES)
-
-
-def feature_table_refresh(
-    spark: SparkSession,
-    tables: str,
-    output: str | None = None,
-    cutoff: datetime = SECOND_DELIVERY,
-) -> DataFrame:
-    """Store the features of points landed before a cutoff, merge in the rest, and show changes."""
-    points = read_points(spark, tables, spread=True)
-    table = FeatureTable(spark, output or new_folder(spark, "feature-table"))
-    table.apply(points.where(F.col("landed_at") < cutoff))
-    refresh = table.apply(points.where(F.col("landed_at") >= cutoff))
-    return table.outcomes(refresh).select(
-        "point_id", "height_above_ground", "local_density", "outcome"
-    )
-
-
-def class_feature_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Every feature described within every class, to see which ones tell classes apart."""
-    return feature_stats.profile_classes(point_features(spark, tables))
-
-
-def feature_correlation(spark: SparkSession, tables: str) -> DataFrame:
-    """The correlation of all pairs of features over the train points, to find redundant ones."""
-    train = read_points(spark, tables, spread=True).where(F.col("split") == "train")
-    return feature_stats.correlate(features.derive_features(train))
-
-
-def feature_shift(spark: SparkSession, tables: str) -> DataFrame:
-    """How far each feature of the validation and test points lies from the train points."""
-    return feature_stats.measure_shift(point_features(spark, tables))
-
-
-def height_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    """The vertical profile of each class, in one-metre layers above ground."""
-    return feature_stats.layer_heights(read_points(spark, tables))
-
-
-def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated quantiles of height, intensity and vegetation index for each class."""
-    return feature_stats.estimate_quantiles(read_points(spark, tables, spread=True))
+"""Queries about the classifier's features, with their SQL statements."""

@@ -1,82 +1 @@
-"""Which tiles are listed and stored, and what they hold."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from echoland.jobs.tiles import inspect_tiles
-from echoland.operators import catalog, manifests
-from echoland.operators.features import split_xyz
-from echoland.operators.sampling import sample_rows
-from echoland.schemas import BANDS, POSITION
-from echoland.sources.tables import read_points, read_table, table_path
-from echoland.storage.filesystem import escape_glob
-
-
-def manifest_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The tile name and path on each line of the splits' raw file lists that has one."""
-    return manifests.named_files(read_table(spark, tables, "manifest_lines"))
-
-
-def manifest_sample(spark: SparkSession, tables: str, share: float | None = 0.1) -> DataFrame:
-    """A repeatable share of each split's listed files, drawn without reading a tile."""
-    return manifests.choose_files(read_table(spark, tables, "manifest_lines"), share)
-
-
-def listed_points_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """The working columns of the points in listed files, with xyz split into x, y and z."""
-    listed = manifests.points_of_files(read_points(spark, tables), manifest_files(spark, tables))
-    return split_xyz(listed).select(
-        *("point_id", "split", "file_name", *POSITION),
-        *("intensity", "classification", *BANDS, "returnnumber", "numberofreturns"),
-    )
-
-
-def train_file_listing(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored files, at any depth, whose name holds the word TRAIN."""
-    return manifests.train_files(read_table(spark, tables, "stored_files"))
-
-
-def manifest_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Every tile with how often it is listed, its size and its points, to find gaps early."""
-    return manifests.reconcile(
-        read_table(spark, tables, "manifest_lines"),
-        read_table(spark, tables, "stored_files"),
-        read_points(spark, tables),
-    )
-
-
-def sample_points(spark: SparkSession, tables: str, chance: float = 0.1) -> DataFrame:
-    """A repeatable sample of all points, for quick prototyping."""
-    return sample_rows(read_points(spark, tables), ["point_id"], chance).select(
-        "point_id", "split", "file_name", F.col("classification").cast("int")
-    )
-
-
-def split_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each split's files and points, to compare its share of files with its share of rows."""
-    return catalog.count_splits(read_points(spark, tables))
-
-
-def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    """How the points spread over the land-cover classes, with each class's description."""
-    return inspect_tiles(spark, escape_glob(table_path(tables, "lidar_points")))
-
-
-def file_class_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The points of each class in each tile file, and their share of the file."""
-    return catalog.count_classes_by_file(read_points(spark, tables))
-
-
-def class_mix_by_split(spark: SparkSession, tables: str) -> DataFrame:
-    """Each split's class mix against that of train, including the classes that it lacks."""
-    return catalog.compare_class_mix(read_points(spark, tables))
-
-
-def tile_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """Every tile file with its extent, point density and arrival times."""
-    return catalog.catalog_tiles(read_points(spark, tables))
-
-
-def spectral_cover(spark: SparkSession, tables: str) -> DataFrame:
-    """Each tile's vegetation and water cover, estimated from its colours without labels."""
-    return catalog.estimate_cover(read_points(spark, tables))
+"""Queries about the listed and stored tiles, with their SQL statements."""

@@ -1,66 +1 @@
-"""Maps of the whole cloud, and the regions, buildings and trees on them."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from echoland.operators import objects, rasters, soil
-from echoland.sources.tables import read_points
-
-
-def land_cover_raster(spark: SparkSession, tables: str) -> DataFrame:
-    """The labelled points as a 2 m land-cover map."""
-    return rasters.map_land_cover(read_points(spark, tables))
-
-
-def elevation_raster(spark: SparkSession, tables: str) -> DataFrame:
-    """5 m maps of ground, surface and canopy height."""
-    return rasters.map_elevation(read_points(spark, tables))
-
-
-def grid_size_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """Cell sizes compared by occupancy, roughness and how near soil comes to height zero."""
-    return rasters.compare_cell_sizes(read_points(spark, tables, spread=True))
-
-
-def neighbourhood_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Density and roughness over each 2 m cell and its neighbours, so that edges matter less."""
-    return rasters.map_neighbourhoods(read_points(spark, tables))
-
-
-def nearest_soil_height(spark: SparkSession, tables: str) -> DataFrame:
-    """Each point's height above the nearest soil point, a finer ground than its cell's lowest."""
-    return soil.height_above_soil(read_points(spark, tables))
-
-
-def ground_gap_fill(spark: SparkSession, tables: str) -> DataFrame:
-    """The ground under roofs, water and dense canopy, spread inward from cells with soil."""
-    return rasters.fill_ground(read_points(spark, tables))
-
-
-def land_cover_smoothing(spark: SparkSession, tables: str) -> DataFrame:
-    """The land-cover map before and after three votes among neighbours, which remove speckle."""
-    return rasters.smooth_land_cover(land_cover_raster(spark, tables))
-
-
-def land_cover_regions(spark: SparkSession, tables: str) -> DataFrame:
-    """Connected regions of one class, such as woods, fields and rivers, across tile edges."""
-    return objects.find_regions(land_cover_raster(spark, tables))
-
-
-def building_footprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Single buildings with their extent and mean height."""
-    return objects.find_buildings(read_points(spark, tables))
-
-
-def tree_crowns(spark: SparkSession, tables: str) -> DataFrame:
-    """Single trees in the high vegetation, with each crown's top and size."""
-    return objects.find_trees(read_points(spark, tables))
-
-
-def approx_covered_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The estimated ground that each class covers, in 2 m cells, per split and overall."""
-    return rasters.estimate_covered_cells(read_points(spark, tables))
-
-
-def approx_dense_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The overcrowded 5 m cells: those with at least one in 2,000 of all points."""
-    return rasters.find_dense_cells(read_points(spark, tables))
+"""Queries that turn the points into maps, with their SQL statements."""

@@ -1,132 +1 @@
-"""Training, scoring and studying the land-cover classifier."""
-
-from collections.abc import Sequence
-from dataclasses import astuple
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from echoland.operators import scores
-from echoland.operators.features import derive_features, is_usable
-from echoland.schemas import HELD_OUT_SPLITS
-from echoland.session import ClusterSettings
-from echoland.sources.stores import LandedTiles
-from echoland.sources.tables import read_points
-from echoland.storage.exports import export_parquet, read_parquet_export
-from echoland.storage.filesystem import join_path
-from echoland.storage.scratch import new_folder
-from echoland.training import experiments, sweeps
-from echoland.training.clusters import cluster_surfaces
-from echoland.training.forest import Classifier
-from echoland.training.helpers import summary_table
-from echoland.training.job import TrainingRun, run_training
-
-
-def rule_baseline_confusion(spark: SparkSession, tables: str) -> DataFrame:
-    """Confusion counts and accuracy of a fixed height-and-colour rule: what a model must beat."""
-    return scores.count_confusion(scores.predict_by_rule(read_points(spark, tables)))
-
-
-def land_cover_train_and_score(
-    spark: SparkSession, tables: str, output: str | None = None, share: float | None = None
-) -> DataFrame:
-    """Train on the listed tiles, score on validation and test, and write the run's records."""
-    run = TrainingRun(share, ClusterSettings.of(spark))
-    outcome = run_training(spark, LandedTiles(tables), output or new_folder(spark, "records"), run)
-    return summary_table(
-        spark,
-        map(astuple, outcome.scores.values()),
-        "split string, files bigint, points bigint, usable_points bigint, "
-        "majority_share double, accuracy double",
-    )
-
-
-def land_cover_deep_forest(
-    spark: SparkSession, tables: str, output: str | None = None, share: float | None = None
-) -> DataFrame:
-    """The test predictions of a recorded run with deeper trees and no validation set."""
-    run = TrainingRun.deep(share, ClusterSettings.of(spark))
-    outcome = run_training(spark, LandedTiles(tables), output or new_folder(spark, "records"), run)
-    return outcome.predictions["test"]
-
-
-def sampling_sweep(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Recorded runs on 1, 2, 5 and 10 percent of the tile files, to see what more data buys."""
-    output = output or new_folder(spark, "sweep")
-    return sweeps.sweep_shares(spark, LandedTiles(tables), output)
-
-
-def cluster_scaling_benchmark(
-    spark: SparkSession,
-    tables: str,
-    output: str | None = None,
-    shares: Sequence[float] = (0.05, 0.1),
-) -> DataFrame:
-    """Times and stage totals of recorded runs on a quarter, half and all of the session's cores."""
-    trials = sweeps.benchmark_sizes(
-        partial(sweeps.narrowed_session, spark),
-        LandedTiles(tables),
-        output or new_folder(spark, "benchmark"),
-        shares,
-        sweeps.sizes_within(spark),
-    )
-    return sweeps.trial_table(spark, trials)
-
-
-def single_tile_model_transfer(spark: SparkSession, tables: str) -> DataFrame:
-    """How well a model trained on the largest tile classifies each of the tiles."""
-    return experiments.transfer_from_largest_tile(_points(spark, tables))
-
-
-def forest_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Save a model, classify all held-out points with it, and store them with their confidence."""
-    points, output = _points(spark, tables), output or new_folder(spark, "predictions")
-    model_path, table = join_path(output, "model"), join_path(output, "predictions")
-    Classifier.train(points).save(model_path)
-    scored = Classifier.load(model_path).predict(_features_of(points, *HELD_OUT_SPLITS))
-    columns = ("point_id", "split", "classification", "prediction", "confidence")
-    export_parquet(scored.select(*columns), table)
-    return read_parquet_export(spark, table)
-
-
-def forest_class_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """The classifier scored class by class, since overall accuracy hides the rare classes."""
-    points = _points(spark, tables)
-    model = Classifier.train(points)
-    scored = model.predict(_features_of(points, *HELD_OUT_SPLITS).where(is_usable()))
-    return scores.score_classes(scored, HELD_OUT_SPLITS, model.classes)
-
-
-def predicted_land_cover_map(spark: SparkSession, tables: str) -> DataFrame:
-    """A 2 m map of the test tiles from the classifier's predictions, beside that of the labels."""
-    points = _points(spark, tables)
-    return scores.map_predictions(Classifier.train(points).predict(_features_of(points, "test")))
-
-
-def forest_tuning(spark: SparkSession, tables: str) -> DataFrame:
-    """The forest's size and depth, chosen by cross-validation over the train tiles."""
-    return experiments.cross_validate(_points(spark, tables))
-
-
-def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
-    """The 21 features ranked by how much the trained classifier relies on them."""
-    return experiments.rank_features(_points(spark, tables))
-
-
-def feature_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
-    """What each group of features adds, measured by training the classifier without it."""
-    return experiments.ablate_groups(_points(spark, tables))
-
-
-def point_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """The points grouped without labels into as many surface types as there are classes."""
-    return cluster_surfaces(derive_features(_points(spark, tables)))
-
-
-def _points(spark: SparkSession, tables: str) -> DataFrame:
-    return read_points(spark, tables, spread=True)
-
-
-def _features_of(points: DataFrame, *splits: str) -> DataFrame:
-    return derive_features(points.where(F.col("split").isin(*splits)))
+"""Queries that train and score classifiers, with the SQL statement of the baseline."""

@@ -1,63 +1 @@
-"""Missing and malformed values in tiles of both layouts, and the loading of what is sound."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from echoland.jobs import tiles
-from echoland.operators import text_tiles
-from echoland.operators.features import located
-from echoland.operators.profiles import describe
-from echoland.schemas import BANDS, POSITION
-from echoland.sources.tables import read_points, read_table, table_path
-from echoland.storage.filesystem import escape_glob
-from echoland.storage.scratch import new_folder
-
-
-def point_null_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The nulls in each field of the typed tiles, and the number of rows that hold any."""
-    return tiles.check_typed_nulls(spark, escape_glob(table_path(tables, "lidar_points")))
-
-
-def vector_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Position, intensity and the four bands, summarised over the points that have all eight."""
-    measured = ["intensity", *BANDS]
-    complete = located(read_points(spark, tables)).dropna(subset=measured)
-    return describe(complete, (*POSITION, *measured)).withColumnRenamed("value_count", "points")
-
-
-def cast_text_points(spark: SparkSession, tables: str) -> DataFrame:
-    """The all-text tiles with every field as a number, or null where it is none."""
-    return text_tiles.convert_fields(_text_points(spark, tables))
-
-
-def file_null_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Each all-text file's rows, and its nulls and NaNs per field after conversion."""
-    return text_tiles.nulls_by_file(_text_points(spark, tables))
-
-
-def train_files_null_audit(spark: SparkSession, tables: str, prefix: str = "text/") -> DataFrame:
-    """Whether each TRAIN file under a prefix is clean, has nulls, or could not be read."""
-    stored_files = read_table(spark, tables, "stored_files")
-    return tiles.audit_train_files(stored_files, _text_points(spark, tables), prefix)
-
-
-def text_tile_preparation(spark: SparkSession, tables: str) -> DataFrame:
-    """The all-text tiles as complete numeric rows with a label and without scanner metadata."""
-    return tiles.prepare_text_tiles(_text_points(spark, tables))
-
-
-def describe_text_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, mean, deviation and range of every field of the complete all-text rows."""
-    return text_tiles.describe_fields(_text_points(spark, tables))
-
-
-def tile_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load both layouts into one typed table, set bad rows aside, and account for every file."""
-    return tiles.ingest_tiles(
-        read_points(spark, tables, spread=True),
-        _text_points(spark, tables),
-        output or new_folder(spark, "ingest"),
-    )
-
-
-def _text_points(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "text_points", spread_by="row_id")
+"""Queries about missing and malformed values, with their SQL statements."""

@@ -1,87 +1 @@
-"""What the records of training runs and their tasks say about the cluster."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from echoland.jobs.runs import save_results, save_stage_totals
-from echoland.operators import run_analysis, run_records, tasks
-from echoland.sources.tables import read_table
-from echoland.storage.scratch import new_folder
-
-
-def run_log_settings(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run log's cluster settings, sampling share, accuracies and step times."""
-    return run_records.parse_settings(_logs(spark, tables))
-
-
-def run_attempts(spark: SparkSession, tables: str) -> DataFrame:
-    """The reruns that were appended to each log, and where each of them stopped."""
-    return run_records.split_attempts(_logs(spark, tables))
-
-
-def run_metric_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """All metric CSV files stacked by column name into one typed table."""
-    return run_records.parse_metrics(_metrics(spark, tables))
-
-
-def run_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Run logs paired with their metric files, including the runs that lack either."""
-    return run_records.pair_records(_logs(spark, tables), _metrics(spark, tables))
-
-
-def run_results_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The metrics and settings of all runs, saved as CSV and read back with their types."""
-    output = output or new_folder(spark, "results")
-    return save_results(_logs(spark, tables), _metrics(spark, tables), output)
-
-
-def run_performance_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Cores, processor use, parallel efficiency and time share of every run in the saved table."""
-    return run_analysis.derive_performance(run_results_table(spark, tables, output))
-
-
-def run_times_long(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's step times as one row per step, for time breakdowns."""
-    return run_analysis.step_times(_results(spark, tables))
-
-
-def run_speedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Each run's speed-up over the 8-executor run of the same sweep and sampling share."""
-    return run_analysis.speedups(_results(spark, tables))
-
-
-def best_elapsed(spark: SparkSession, tables: str) -> DataFrame:
-    """The fastest run for each sampling share."""
-    return run_analysis.fastest_runs(_results(spark, tables))
-
-
-def cluster_setting_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """Executor and core settings ranked by their usual run time, with their cost and accuracy."""
-    return run_analysis.rank_settings(_results(spark, tables))
-
-
-def run_time_model(spark: SparkSession, tables: str) -> DataFrame:
-    """How run time grows with the sampling share and falls with cores, to size the next cluster."""
-    return run_analysis.fit_time_model(_results(spark, tables))
-
-
-def stage_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The measured tasks of each application totalled into one row, and saved as CSV."""
-    output = output or new_folder(spark, "stage-totals")
-    return save_stage_totals(read_table(spark, tables, "task_records"), output)
-
-
-def stage_task_skew(spark: SparkSession, tables: str) -> DataFrame:
-    """Which stages are held up by a few slow tasks."""
-    return tasks.measure_stage_skew(read_table(spark, tables, "task_records"))
-
-
-def _logs(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "run_log_lines")
-
-
-def _metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "metric_files")
-
-
-def _results(spark: SparkSession, tables: str) -> DataFrame:
-    return run_records.build_results(_logs(spark, tables), _metrics(spark, tables))
+"""Queries about the records of training runs, with their SQL statements."""

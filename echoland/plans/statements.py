@@ -10,8 +10,14 @@ from string import Template
 
 def statement(name: str) -> str:
     """The whole text of a statement. It reads the landed tables as views of their names."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Fill in the statements that an SQL text names."""
+    template = Template(text)
+    parts = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(parts)
 
 
 def statement_names() -> list[str]:

@@ -1,71 +1 @@
-"""Streams over the landed tables. Each takes in all that has arrived and returns its table.
-
-Called again with the same ``output``, a stream goes on with the files that have come since.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from echoland.schemas import HELD_OUT_SPLITS
-from echoland.sources.tables import read_points, read_table, stream_table
-from echoland.storage.filesystem import exists, join_path
-from echoland.storage.scratch import new_folder
-from echoland.streaming import aggregates
-from echoland.streaming.audit import audit_arrivals
-from echoland.streaming.scoring import score_arrivals
-from echoland.training.forest import Classifier
-
-
-def stream_class_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The point counts per split and class, kept current as tiles land."""
-    points = stream_table(spark, tables, "lidar_points")
-    return aggregates.track_classes(points, output or new_folder(spark, "class-counts"))
-
-
-def stream_cell_stats(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The statistics of every 2 m cell, including late points for old cells."""
-    points = stream_table(spark, tables, "lidar_points")
-    return aggregates.track_cells(points, output or new_folder(spark, "cell-stats"))
-
-
-def stream_hourly_capture(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """How many points were captured in each hour of flying, and how many of them landed late."""
-    points = stream_table(spark, tables, "lidar_points")
-    return aggregates.track_capture_hours(points, output or new_folder(spark, "capture-hours"))
-
-
-def stream_null_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each all-text file's missing values, as its rows are passed on or set aside."""
-    rows = stream_table(spark, tables, "text_points")
-    return audit_arrivals(rows, output or new_folder(spark, "null-audit"))
-
-
-def stream_point_scoring(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The class of every held-out point as tiles land, by a model that the first call saves."""
-    output = output or new_folder(spark, "scoring")
-    model_path = join_path(output, "model")
-    if not exists(spark, model_path):
-        Classifier.train(read_points(spark, tables, spread=True)).save(model_path)
-    points = stream_table(spark, tables, "lidar_points")
-    return score_arrivals(points.where(F.col("split").isin(*HELD_OUT_SPLITS)), model_path, output)
-
-
-def stream_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The word and document counts of a growing corpus, without stop words."""
-    return aggregates.track_words(
-        stream_table(spark, tables, "documents", spread_by="doc_id"),
-        read_table(spark, tables, "stop_words"),
-        output or new_folder(spark, "word-counts"),
-    )
-
-
-def stream_run_progress(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The latest state of every training run, followed through its log."""
-    lines = stream_table(spark, tables, "run_log_lines")
-    return aggregates.track_runs(lines, output or new_folder(spark, "run-progress"))
-
-
-def stream_task_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The cluster's work per application and minute, from records that may come late or twice."""
-    records = stream_table(spark, tables, "task_records")
-    return aggregates.track_tasks(records, output or new_folder(spark, "task-totals"))
+"""Streaming queries, with SQL statements of the tables that they arrive at."""

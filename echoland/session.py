@@ -63,6 +63,15 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **cluster.as_conf(), **(conf or {})}).getOrCreate()
 
 
+def event_log_conf(folder: str) -> dict[str, str]:
+    """Settings for an event log that can be read while the application is still running."""
+    return {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+    }
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is meant to run at a time."""
     return int(spark.conf.get(PARALLELISM_SETTING, None) or spark.sparkContext.defaultParallelism)

@@ -1,0 +1,28 @@
+"""Small tables of values that the program itself holds. Reading them starts no Python worker."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str | StructType
+) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def combinations(spark: SparkSession, **values: Sequence[str | int]) -> DataFrame:
+    """A row for each combination of the columns' values.
+
+    Added to the input of an aggregate, these give a report its rows even where there is no data.
+    """
+    rows = spark.range(0, 1, 1, 1)
+    for name, choices in values.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(choices))))
+    return rows.select(*values)

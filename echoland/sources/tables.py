@@ -1,8 +1,7 @@
 """Landed tables: a folder with one ``<name>.parquet`` file or directory per table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from echoland.operators.skew import run_of
 from echoland.schemas import TABLE_SCHEMAS
 from echoland.session import task_slots
 from echoland.storage.filesystem import escape_glob, is_file, join_path, size_in_bytes
@@ -19,7 +18,7 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, tables: str, name: str, spread_by: Column | str | None = None
+    spark: SparkSession, tables: str, name: str, spread_by: str | None = None
 ) -> DataFrame:
     """Read a table. ``spread_by`` is for work that is costly per row, such as parsing text.
 
@@ -30,16 +29,15 @@ def read_table(
     return _spread(spark.read.parquet(escape_glob(path)), path, spread_by)
 
 
-def read_points(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
-    """The lidar_points table. Spreading keeps runs of points, and so their cells, together."""
-    return read_table(spark, tables, "lidar_points", run_of("point_id") if spread else None)
+def read_points(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "lidar_points")
 
 
 def stream_table(
     spark: SparkSession,
     tables: str,
     name: str,
-    spread_by: Column | str | None = None,
+    spread_by: str | None = None,
     files_per_batch: int = 10_000,
 ) -> DataFrame:
     """A stream of the files that arrive in a table's directory. A single file arrives once."""
@@ -55,7 +53,7 @@ def stream_table(
     return _spread(arrivals, path, spread_by)
 
 
-def _spread(rows: DataFrame, path: str, key: Column | str | None) -> DataFrame:
+def _spread(rows: DataFrame, path: str, key: str | None) -> DataFrame:
     spark = rows.sparkSession
     if key is None or not is_file(spark, path):
         return rows

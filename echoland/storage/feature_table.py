@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell_index
@@ -15,8 +15,10 @@ from echoland.storage.versions import VERSION_COLUMN, KeyedTable
 _INPUTS = ("point_id", "split", "classification", *ECHO_ATTRIBUTES, *POSITION)
 _COLUMNS = ("point_id", "split", "classification", *FEATURES)
 
-# No cell of either grid crosses the edge of a block of this size.
+# No cell of either grid crosses the edge of a block, and no block that of an area.
 _BLOCK_SIZE = math.lcm(int(GROUND_CELL), int(LOCAL_CELL))
+_AREA_SIZE = 100 * _BLOCK_SIZE
+_AREA_BUCKETS = 1024
 
 
 class FeatureTable:
@@ -25,10 +27,12 @@ class FeatureTable:
     A new point changes the features of the points that share a cell with it. A delivery is
     therefore computed together with the stored points of the 10 m blocks that it touches, and only
     the new and the changed rows are written. A point that is stored already is not taken again.
+
+    Snapshots are sorted by square kilometre, so a delivery reads little beyond its own ground.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["point_id"])
+        self._table = KeyedTable(spark, path, ["point_id"], cluster_by=["area_bucket"])
 
     def apply(self, delivery: DataFrame, version: int | None = None) -> int:
         """Merge typed tile rows in as the next version, or the given one, and return it."""
@@ -37,13 +41,14 @@ class FeatureTable:
         if version in versions:
             return version
 
-        # Blocks are told apart by a hash. A collision only recomputes a block too many.
-        block = F.xxhash64("split", cell_index("x", _BLOCK_SIZE), cell_index("y", _BLOCK_SIZE))
-        points = split_xyz(delivery).select(
-            *_INPUTS, block.alias("block"), F.lit(version).cast("bigint").alias("first_version")
-        )
+        bookkeeping = {
+            "block": _square(_BLOCK_SIZE),
+            "area_bucket": F.pmod(_square(_AREA_SIZE), F.lit(_AREA_BUCKETS)).cast("int"),
+            "first_version": F.lit(version).cast("bigint"),
+        }
+        points = split_xyz(delivery).select(*_INPUTS).withColumns(bookkeeping)
         changes = self._merged_with_stored(points) if versions else with_features(points)
-        return self._table.upsert(changes.select(*_COLUMNS, "block", "first_version"), version)
+        return self._table.upsert(changes.select(*_COLUMNS, *bookkeeping), version)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*_COLUMNS)
@@ -65,12 +70,23 @@ class FeatureTable:
         self._table.compact()
 
     def _merged_with_stored(self, delivered: DataFrame) -> DataFrame:
-        touched = materialize(delivered.select("block").distinct(), "touched-blocks")
-        nearby = self._table.read_with_version(lambda rows: keep_matching(rows, touched, "point_id"))
+        touched = materialize(delivered.select("block", "area_bucket").distinct(), "touched-blocks")
+        buckets = touched.agg(F.collect_set("area_bucket")).first()[0]
+
+        def nearby(rows: DataFrame) -> DataFrame:
+            in_area = rows.where(F.col("area_bucket").isin(buckets))
+            return keep_matching(in_area, touched.select("block"), "point_id")
 
         # Cells only gain points, so a local cell whose density stands has not changed at all.
-        cell_state = F.struct("height_above_ground", "local_density")
-        stored = nearby.select(*delivered.columns, cell_state.alias("before"))
+        state = F.struct("height_above_ground", "local_density")
+        stored = self._table.read_with_version(nearby).select(
+            *delivered.columns, state.alias("before")
+        )
         new = delivered.join(stored, "point_id", "left_anti")
         affected = materialize(stored.unionByName(new, allowMissingColumns=True), "affected-points")
-        return with_features(affected).where(~F.col("before").eqNullSafe(cell_state))
+        return with_features(affected).where(~F.col("before").eqNullSafe(state))
+
+
+def _square(size: int) -> Column:
+    """Squares are told apart by a hash. A collision only recomputes a square too many."""
+    return F.xxhash64("split", cell_index("x", size), cell_index("y", size))

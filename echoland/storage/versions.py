@@ -3,19 +3,24 @@
 An output is a folder of numbered versions, each written once by an ordinary Spark write. A
 version counts when its ``_SUCCESS`` marker is there. So readers never see half a write, a write
 that was stopped leaves no trace in the result, and a replayed stream batch is recognised by its
-number and skipped.
+number and skipped. An output has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echoland.storage.filesystem import escape_glob, glob, join_path
+from echoland.functions.conditions import same_key
+from echoland.storage.filesystem import NewTextFile, escape_glob, exists, glob, join_path
 
 VERSION_COLUMN = "table_version"
+VERSIONS_PER_SNAPSHOT = 64
+
+_MARKER = "_SUCCESS"
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class VersionedFolder:
@@ -28,7 +33,7 @@ class VersionedFolder:
     def versions(self) -> dict[int, str]:
         """The path of each complete version, in rising order."""
         found: dict[int, str] = {}
-        for marker in glob(self.spark, join_path(escape_glob(self.path), "v[0-9]*-*", "_SUCCESS")):
+        for marker in glob(self.spark, join_path(escape_glob(self.path), "v[0-9]*-*", _MARKER)):
             folder = marker.rsplit("/", 1)[0]
             found.setdefault(int(folder.rsplit("/v", 1)[1].split("-")[0]), folder)
         return found
@@ -40,7 +45,7 @@ class VersionedFolder:
         versions = self._existing_versions()
         return versions[max(versions)]
 
-    def publish(self, writer: DataFrameWriter, version: int | None = None) -> str:
+    def publish(self, save: Callable[[str], None], version: int | None = None) -> str:
         """Save the next version, or the given one unless it is there, and return its path."""
         versions = self.versions()
         if version is None:
@@ -48,7 +53,9 @@ class VersionedFolder:
         if version in versions:
             return versions[version]
         folder = join_path(self.path, f"v{version:08d}-{uuid.uuid4().hex[:8]}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        save(folder)
+        if not exists(self.spark, marker := join_path(folder, _MARKER)):
+            NewTextFile(self.spark, marker).close()
         return folder
 
     def _existing_versions(self) -> dict[int, str]:
@@ -57,7 +64,7 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return versions
 
-    def _read_parquet(self, folders: Sequence[str]) -> DataFrame:
+    def _read_parquet(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.parquet(*map(escape_glob, folders))
 
 
@@ -65,35 +72,45 @@ class AppendTable(VersionedFolder):
     """A Parquet table that holds the rows of all its versions."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self.publish(rows.write.format("parquet"), version)
+        self.publish(rows.write.parquet, version)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet."""
-        if self.versions():
-            rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
-        self.append(rows)
+        self.append(_without_keys_of(rows, self.read(), keys) if self.versions() else rows)
 
     def read(self) -> DataFrame:
-        return self._read_parquet(list(self._existing_versions().values()))
+        return self._read_parquet(self._existing_versions().values())
 
 
 class KeyedTable(VersionedFolder):
     """A Parquet table in which the latest row of each key stands.
 
-    An upsert writes only the rows that changed. ``compact`` folds the versions so far into one
-    snapshot, from which later reads start.
+    An upsert writes only the rows that changed. Every so many versions are folded into a
+    snapshot, from which later reads start. A snapshot is sorted by the ``cluster_by`` columns, so
+    that a filter on them skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        cluster_by: Sequence[str] = (),
+        versions_per_snapshot: int = VERSIONS_PER_SNAPSHOT,
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self._keys = keys
+        self._cluster_by = cluster_by
+        self._versions_per_snapshot = versions_per_snapshot
         self._snapshots = VersionedFolder(spark, join_path(path, "snapshots"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Store rows with distinct keys as the next version, or the given one, and return it."""
         version = self.next_version() if version is None else version
         stamped = rows.withColumn(VERSION_COLUMN, F.lit(version).cast("bigint"))
-        self.publish(stamped.write.format("parquet"), version)
+        self.publish(stamped.write.parquet, version)
+        if version and version % self._versions_per_snapshot == 0:
+            self.compact()
         return version
 
     def changes(self, version: int) -> DataFrame:
@@ -103,24 +120,13 @@ class KeyedTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self.read_with_version().drop(VERSION_COLUMN)
 
-    def read_with_version(
-        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read_with_version(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The standing rows, with the version that wrote each.
 
         ``narrow`` selects rows before versions are resolved, which saves resolving the rest. It
         must treat all rows of a key alike.
         """
-        return self._resolve(self._existing_versions(), narrow)
-
-    def compact(self) -> None:
         versions = self._existing_versions()
-        standing = self._resolve(versions, lambda rows: rows)
-        self._snapshots.publish(standing.write.format("parquet"), max(versions))
-
-    def _resolve(
-        self, versions: dict[int, str], narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
         start, base_folder = max(self._snapshots.versions().items(), default=min(versions.items()))
         base = narrow(self._read_parquet([base_folder]))
         later_folders = [folder for version, folder in versions.items() if version > start]
@@ -129,13 +135,23 @@ class KeyedTable(VersionedFolder):
 
         # The base is the bulk of the table. It is only filtered, never sorted by version.
         later = narrow(self._read_parquet(later_folders))
-        same_key = reduce(
-            lambda left, right: left & right,
-            (F.col(f"base.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys),
-        )
-        untouched = base.alias("base").join(later.alias("later"), same_key, "left_anti")
+        untouched = _without_keys_of(base, later, self._keys)
         if len(later_folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION_COLUMN))
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(VERSION_COLUMN))
             later = later.withColumn("_age", F.row_number().over(newest_first))
             later = later.where(F.col("_age") == 1).drop("_age")
         return untouched.unionByName(later)
+
+    def compact(self) -> None:
+        """Fold the versions so far into a snapshot."""
+        standing = self.read_with_version()
+        if self._cluster_by:
+            order = [*self._cluster_by, *self._keys]
+            standing = standing.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._snapshots.publish(standing.write.parquet, max(self.versions()))
+
+
+def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+    is_taken = same_key(list(map(F.col, keys)), list(map(F.col, taken.columns)))
+    return rows.join(taken, is_taken, "left_anti")

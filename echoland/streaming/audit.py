@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sum_or_zero
-from echoland.operators.text_tiles import convert_fields, unconvertible_fields
+from echoland.operators.filters import filter_computed
+from echoland.operators.text_tiles import check_fields
+from echoland.sources.literals import literal_table
 from echoland.storage.filesystem import join_path
 from echoland.storage.versions import AppendTable
 from echoland.streaming.runner import run_batches
@@ -20,24 +22,25 @@ def audit_arrivals(text_points: DataFrame, output: str, every: str | None = None
     spark = text_points.sparkSession
     clean = AppendTable(spark, join_path(output, "clean"))
     quarantine = AppendTable(spark, join_path(output, "quarantine"))
-    nulls = unconvertible_fields()
 
     def divide(rows: DataFrame, batch_id: int) -> None:
-        clean.append(convert_fields(rows.where(nulls == 0)), batch_id)
-        quarantine.append(rows.where(nulls > 0), batch_id)
+        checked, is_clean = check_fields(rows), F.col("null_values") == 0
+        clean.append(filter_computed(checked, is_clean).select(rows.columns), batch_id)
+        quarantine.append(filter_computed(checked, ~is_clean).select("received.*"), batch_id)
 
     run_batches(text_points, output, divide, every)
     if quarantine.versions():
         passed, set_aside = clean.read(), quarantine.read()
     else:
-        passed = set_aside = spark.createDataFrame([], text_points.schema)
+        passed = set_aside = literal_table(spark, [], text_points.schema)
     return (
-        set_aside.select("file_path", nulls.alias("nulls"))
+        check_fields(set_aside)
+        .select("file_path", "null_values")
         .unionByName(passed.select("file_path"), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("total_rows"),
-            F.count("nulls").alias("rows_with_null"),
-            sum_or_zero("nulls").alias("null_values"),
+            F.count("null_values").alias("rows_with_null"),
+            sum_or_zero("null_values").alias("null_values"),
         )
     )

@@ -1,10 +1,12 @@
 """Run a stream into versioned tables, with every batch stored exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echoland.sources.literals import literal_table
 from echoland.storage.filesystem import join_path
 from echoland.storage.versions import KeyedTable
 
@@ -17,6 +19,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def run_batches(
     stream: DataFrame,
@@ -30,7 +34,7 @@ def run_batches(
     looking for more until the query is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(stream.sparkSession, _LARGE_STATE):
+    with _starting, _defaults(stream.sparkSession, _LARGE_STATE):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", join_path(output, "_checkpoint"))
@@ -59,7 +63,7 @@ def keep_current(
             table.upsert(changed, batch_id)
 
     run_batches(aggregate, output, upsert, every)
-    return table.read() if table.versions() else spark.createDataFrame([], aggregate.schema)
+    return table.read() if table.versions() else literal_table(spark, [], aggregate.schema)
 
 
 @contextmanager

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from echoland.sources.literals import literal_table
 from echoland.storage.feature_table import FeatureTable
 from echoland.storage.filesystem import join_path
+from echoland.storage.models import load_model
 from echoland.storage.versions import KeyedTable
 from echoland.streaming.runner import run_batches
-from echoland.training.forest import Classifier
 
 _COLUMNS = {"point_id": "bigint", "split": "string", "classification": "int", "prediction": "int"}
 
 
 def score_arrivals(
-    points: DataFrame, model_path: str, output: str, every: str | None = None
+    points: DataFrame, model_folder: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Return the current prediction of the saved model for every complete point so far.
 
@@ -21,7 +22,7 @@ def score_arrivals(
     tables rather than in stream state, where a crowded cell would be one ever-growing value.
     """
     spark = points.sparkSession
-    model = Classifier.load(model_path)
+    model = load_model(spark, model_folder)
     features = FeatureTable(spark, join_path(output, "features"))
     predictions = KeyedTable(spark, join_path(output, "predictions"), ["point_id"])
 
@@ -31,5 +32,5 @@ def score_arrivals(
 
     run_batches(points, output, revise, every)
     if not predictions.versions():
-        return spark.createDataFrame([], ", ".join(map(" ".join, _COLUMNS.items())))
+        return literal_table(spark, [], ", ".join(map(" ".join, _COLUMNS.items())))
     return predictions.read()

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echoland.schemas import SPLITS
 from echoland.session import PARALLELISM_SETTING, ClusterSettings, task_slots
+from echoland.sources.literals import literal_table
 from echoland.sources.stores import TileStore
 from echoland.storage.filesystem import join_path
-from echoland.training.helpers import side_by_side, summary_table
+from echoland.training.concurrency import side_by_side
 from echoland.training.job import RunOutcome, TrainingRun, run_training
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def sweep_shares(
         score = outcome.scores[split]
         return percent, split, score.files, score.points, score.usable_points, score.accuracy
 
-    return summary_table(
+    return literal_table(
         spark,
         (row(*result, split) for result, split in product(zip(percents, outcomes), SPLITS)),
         "percent int, split string, files bigint, points bigint, usable_points bigint, "
@@ -104,7 +105,7 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
             first_time.setdefault(run.share, seconds) / seconds,
         )
 
-    return summary_table(
+    return literal_table(
         spark,
         [row(*trial) for trial in trials],
         "percentage double, num_executors int, num_cores int, concluded boolean, "
