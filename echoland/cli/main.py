@@ -27,7 +27,8 @@ def open_session(options: Namespace, size: ClusterSettings) -> Iterator[SparkSes
     conf = event_log_conf(options.event_logs) if options.event_logs else {}
     if options.scratch:
         conf[scratch.CHECKPOINT_SETTING] = options.scratch
-    spark = build_session(f"echoland {options.name}", options.master, size, conf | dict(options.conf))
+    conf.update(options.conf)
+    spark = build_session(f"echoland {options.name}", options.master, size, conf)
     try:
         yield spark
     finally:

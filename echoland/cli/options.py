@@ -70,7 +70,7 @@ def _add_training_commands(command: NewCommand) -> None:
             "--manifests", metavar="FOLDER", help="holds <split>_files.txt, if --tiles does not"
         )
         parser.add_argument("--skip-unreadable", action="store_true", help="pass over bad tiles")
-        parser.add_argument("--records", required=True, metavar="FOLDER", help="for logs and totals")
+        parser.add_argument("--records", required=True, metavar="FOLDER", help="for the run logs")
 
     train.add_argument("--sampling", type=_share, metavar="SHARE", help="of each split's files")
     train.add_argument("--deep", action="store_true", help="depth 10, and no validation set")

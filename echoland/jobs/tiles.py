@@ -16,7 +16,7 @@ from echoland.operators.text_tiles import (
     nulls_by_file,
     prepare_for_training,
 )
-from echoland.reports import report_rows
+from echoland.reports import format_rows, report_rows
 from echoland.schemas import BANDS, TEXT_FIELDS, TYPED_FIELDS
 from echoland.sources.listing import list_files
 from echoland.sources.tiles import read_text_tile, read_text_tiles, read_tiles
@@ -76,14 +76,11 @@ def audit_store(spark: SparkSession, store: str, prefix: str = "") -> DataFrame:
 
 def prepare_text_tiles(text_points: DataFrame) -> DataFrame:
     """Report the classes and nulls of all-text rows, and return those fit for training."""
-    report_rows(
-        log,
-        "Points per class",
-        lambda: convert_fields(text_points).groupBy("classification").count().sort("classification"),
-    )
-    report_rows(
-        log, "Nulls per column", lambda: null_counts(convert_fields(text_points), TEXT_FIELDS)
-    )
+    if log.isEnabledFor(logging.INFO):
+        converted = convert_fields(text_points)
+        classes = converted.groupBy("classification").count().orderBy("classification")
+        log.info("Points per class\n%s", format_rows(classes))
+        log.info("Nulls per column\n%s", format_rows(null_counts(converted, TEXT_FIELDS)))
     return prepare_for_training(text_points)
 
 

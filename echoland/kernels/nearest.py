@@ -69,12 +69,12 @@ class _KdTree:
     def nearest(
         self, east: np.ndarray, north: np.ndarray, limit: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's squared distance to a site, at most ``limit``, and the lowest z that near."""
+        """Each point's least squared distance, at most ``limit``, and the lowest z that near."""
         point, home = np.arange(len(east)), np.zeros(len(east), dtype=np.intp)
 
-        def distances(point: np.ndarray, leaf: np.ndarray, sites: slice = slice(None)) -> np.ndarray:
-            across = self.east[leaf, sites] - east[point, None]
-            return across**2 + (self.north[leaf, sites] - north[point, None]) ** 2
+        def distances(point: np.ndarray, leaf: np.ndarray, sites: int | None = None) -> np.ndarray:
+            across = self.east[leaf, :sites] - east[point, None]
+            return across**2 + (self.north[leaf, :sites] - north[point, None]) ** 2
 
         for level, cuts in enumerate(self.cuts):
             home = 2 * home + ((east, north)[level % 2] >= cuts[home])
@@ -90,7 +90,7 @@ class _KdTree:
             point, box = point[promising], box[promising]
             if len(point) > 4 * len(east):
                 first_leaf = box * (len(self.z) // len(west_side))
-                np.minimum.at(best, point, distances(point, first_leaf, slice(1))[:, 0])
+                np.minimum.at(best, point, distances(point, first_leaf, sites=1)[:, 0])
 
         candidates, lowest = distances(point, box), np.full(len(east), np.inf)
         np.minimum.at(best, point, candidates.min(axis=1))

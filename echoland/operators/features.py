@@ -155,7 +155,11 @@ def _columns(names: Sequence[str]) -> dict[str, Column]:
 
 
 def _merged_spread(cell: WindowSpec) -> dict[str, Column]:
-    return dict(zip(_SPREAD, (F.sum("points").over(cell), pooled_z_std(cell), pooled_z_range(cell))))
+    return {
+        "local_density": F.sum("points").over(cell),
+        "local_z_std": pooled_z_std(cell),
+        "local_z_range": pooled_z_range(cell),
+    }
 
 
 def _roughness() -> Column:

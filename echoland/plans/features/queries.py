@@ -67,7 +67,8 @@ def scaled_features(spark: SparkSession, tables: str, on_null: NullPolicy = "ski
 def feature_vectors(spark: SparkSession, tables: str, on_null: NullPolicy = "skip") -> DataFrame:
     """Each point's label and its scaled features as one list, for learners outside Spark."""
     scaled = scale_features(store_features(read_points(spark, tables)), on_null)
-    return scaled.select("point_id", "split", "classification", vector_to_array(VECTOR).alias(VECTOR))
+    as_list = vector_to_array(VECTOR).alias(VECTOR)
+    return scaled.select("point_id", "split", "classification", as_list)
 
 
 def feature_table_refresh(

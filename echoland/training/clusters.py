@@ -27,11 +27,12 @@ def cluster_surfaces(
     """
     measured = handle_nulls(features, SURFACE_FEATURES, "skip")
     surfaces = materialize(measured.select("point_id", *SURFACE_FEATURES), "surfaces")
-    size = surfaces.count()
-    if not size:
+    deviations = learn_deviations(surfaces, SURFACE_FEATURES)
+    if not any(deviations.values()):
+        # K-means fails without two different points.
         return surfaces.select("point_id", F.lit(0).alias("cluster_no"))
 
-    scaled = apply_scaling(surfaces, learn_deviations(surfaces, SURFACE_FEATURES))
+    scaled, size = apply_scaling(surfaces, deviations), surfaces.count()
     to_vectors = assembler(SURFACE_FEATURES)
     means = KMeans(k=clusters, seed=seed, featuresCol=VECTOR, predictionCol="cluster_no")
     model = means.fit(to_vectors.transform(in_stable_order(scaled, size)))

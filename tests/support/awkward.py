@@ -1,4 +1,4 @@
-"""Small tables that are mostly edge cases. Every row, corrupted or not, is made up for the tests."""
+"""Small tables that are mostly edge cases. All rows, corrupt or not, are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -78,7 +78,7 @@ def write_awkward_tables(folder: Path) -> str:
 def _points(draw: random.Random) -> list[dict]:
     """Ground around the origin and a far block corner, with a third of all rows in one cell."""
     may = datetime(2024, 5, 1, tzinfo=UTC)
-    week_before_june = JUNE.timestamp() - 1_315_964_800 - 604_800
+    week_to_june = JUNE.timestamp() - 1_315_964_800 - 604_800
 
     def echo(xyz: list | None) -> dict:
         split = draw.choice(["train", "train", "train", "val", "test", "Train"])
@@ -91,7 +91,7 @@ def _points(draw: random.Random) -> list[dict]:
             returnnumber=draw.randrange(4),
             numberofreturns=draw.randrange(4),
             pointsourceid=draw.randrange(3),
-            gpstime=draw.choice([0, -5, 0.5, 2e9, nan, inf, week_before_june, week_before_june - 0.1]),
+            gpstime=draw.choice([0, -5, 0.5, 2e9, nan, inf, week_to_june, week_to_june - 0.1]),
             landed_at=draw.choice([MARCH, MARCH, may - timedelta(microseconds=1), may, JUNE]),
             **{band: draw.choice([0, 32767, draw.randrange(32768)]) for band in BANDS},
         )
@@ -127,7 +127,7 @@ def _text_points(draw: random.Random) -> list[dict]:
 def _runs(draw: random.Random) -> tuple[list[dict], list[dict]]:
     def attempt() -> list[str]:
         messages = [
-            "Num Executors:" + draw.choice(["8", "8", " +8 ", "12", "16", "0", "2147483648", "8.0"]),
+            "Num Executors:" + draw.choice(["8", "8", " +8 ", "12", "4", "0", "2147483648", "8.0"]),
             "Num Cores: " + draw.choice(["2", "2", "5", "5", "auto", "-1"]),
             "Executor memory:" + draw.choice([" 14g", "", " ", ' "a",\\b ', " 1g\r", " a\r\nb"]),
             "Driver memory" + draw.choice([": 4g", " unset", ": a: b", ": x - y", ":null"]),
@@ -149,7 +149,8 @@ def _runs(draw: random.Random) -> tuple[list[dict], list[dict]]:
 
     def totals() -> str:
         header = draw.sample(METRIC_HEADERS, 29) + ["extra", "NUM_TASKS", " numStages"]
-        cells = ["1000", "2500", "4001", " +7 "] * 4 + ["0", "-3", "", "None", "1.0", "9" * 19, "\t1"]
+        cells = ["1000", "2500", "4001", " +7 "] * 4
+        cells += ["0", "-3", "", "None", "1.0", "9" * 19, "\t1"]
         lines = [
             ",".join(draw.choices(cells, k=draw.choice([32, 32, 32, 40, 5])))
             for _ in range(draw.choice([0, 1, 1, 2, 3]))
