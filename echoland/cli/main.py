@@ -28,7 +28,10 @@ def open_session(options: Namespace, size: ClusterSettings) -> Iterator[SparkSes
     if options.scratch:
         conf[scratch.CHECKPOINT_SETTING] = options.scratch
     conf.update(options.conf)
-    spark = build_session(f"echoland {options.name}", options.master, size, conf)
+    master = options.master
+    if master == "local" and size.cores:
+        master = f"local[{(size.executors or 1) * size.cores}]"
+    spark = build_session(f"echoland {options.name}", master, size, conf)
     try:
         yield spark
     finally:

@@ -34,9 +34,9 @@ def _add_common_options(parser: ArgumentParser) -> None:
     result.add_argument("--save", metavar="FOLDER", help="also store the whole result as Parquet")
     result.add_argument("--quiet", action="store_true", help="skip the progress reports")
     session = parser.add_argument_group("Spark session")
-    session.add_argument("--master", help="such as yarn or local[8]")
-    session.add_argument("--executors", type=int)
-    session.add_argument("--cores", type=int, help="per executor")
+    session.add_argument("--master", help="such as yarn; local runs executors times cores threads")
+    session.add_argument("--executors", "--num-executors", type=int)
+    session.add_argument("--cores", "--num-cores-per-executor", type=int, help="per executor")
     session.add_argument("--executor-memory", metavar="SIZE")
     session.add_argument("--driver-memory", metavar="SIZE")
     session.add_argument("--scratch", metavar="FOLDER", help="shared folder for working tables")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER_TEXT = rf"\A *+(?:{_DECIMAL}|(?i:nan|[+-]?+inf(?:inity)?+)) *+\z"
+_INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_TEXT = r"\A[ -9]*+\z"
 
 
@@ -25,7 +26,7 @@ def finite_or_null(value: Column) -> Column:
 def is_plain(text: Column) -> Column:
     """Whether the text has only spaces, digits and the punctuation between them in ASCII.
 
-    Spark's casts are strict for such text, and this is far cheaper to test than a spelling.
+    Spark's casts are strict for such text, and this is cheaper to test than a spelling.
     """
     return text.rlike(_PLAIN_TEXT)
 
@@ -33,12 +34,15 @@ def is_plain(text: Column) -> Column:
 def parse_double(text: Column, known_plain: Column | None = None) -> Column:
     """The nearest double of a decimal number, NaN or an infinity between spaces; else null.
 
-    ``known_plain`` lets one ``is_plain`` test of a whole row stand for all its fields.
+    ``known_plain`` lets one ``is_plain`` test of a whole row stand for all its fields. Empty text
+    is still kept from the cast, where failing is slow.
     """
-    plain = is_plain(text) if known_plain is None else known_plain
-    return F.when(plain | text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    worth_casting = text.rlike(_NUMBER_TEXT)
+    if known_plain is not None:
+        worth_casting = (known_plain & (text != "")) | worth_casting
+    return F.when(worth_casting, text.try_cast("double"))
 
 
 def parse_integer(text: Column, kind: str = "bigint") -> Column:
     """Optionally signed digits as an integer of the given kind; null if they don't fit it."""
-    return F.when(is_plain(text), text.try_cast(kind))
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(kind))

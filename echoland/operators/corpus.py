@@ -5,7 +5,7 @@ lines are compared exactly as written. No join is hinted: Spark broadcasts the l
 allows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sum_or_zero
@@ -18,19 +18,40 @@ def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return rows.join(stop_words, F.col("word") == stop_words["line_text"], "left_anti")
 
 
-def count_words(documents: DataFrame, stop_words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """occurrences of each kept word, overall or within the ``by`` columns.
+def count_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """occurrences of each kept word.
 
-    Counting comes first, so a very frequent word reaches any join as one row per group.
+    Counting comes first, so a very frequent word reaches the join as one row.
     """
     counts = (
-        documents.select(*by, F.explode(words(F.col("text"))).alias("word"))
-        .groupBy(*by, "word")
+        documents.select(F.explode(words(F.col("text"))).alias("word"))
+        .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
     )
     return without_stop_words(counts, stop_words)
 
 
+def count_words_per_document(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """occurrences of each kept word in each doc_id.
+
+    A document's words are sorted and their runs measured within its row, which needs no shuffle.
+    """
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get("words", place - 1).eqNullSafe(F.get("words", place))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", number - 1), F.lit(0))
+        return F.struct(F.get("words", end - 1), length.cast("bigint"))
+
+    counts = (
+        documents.select("doc_id", F.sort_array(words(F.col("text"))).alias("words"))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.array_size("words")), ends_run))
+        .select("doc_id", F.inline(F.transform("ends", run)).alias("word", "occurrences"))
+    )
+    return without_stop_words(counts, stop_words)
+
+
 def most_frequent(counts: DataFrame, places: int = 10) -> DataFrame:
     """The commonest words with their place, ties alphabetically."""
     leaders = counts.orderBy(F.desc("occurrences"), "word").limit(places)

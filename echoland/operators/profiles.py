@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sample_std
 from echoland.functions.conditions import any_null
+from echoland.sources.literals import combinations
 
 
 def per_column(
@@ -50,13 +51,25 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation and range of each column's non-null values, as numbers."""
-    measures = {
-        "value_count": F.count,
-        "mean_value": F.avg,
-        "std_value": sample_std,
-        "min_value": F.min,
-        "max_value": F.max,
-    }
-    numbers = rows.select(*by, *(F.col(column).cast("double") for column in columns))
-    return per_column(numbers, columns, measures, by)
+    """Count, mean, sample deviation and range of each column's non-null values, as numbers.
+
+    The values are stacked before they are aggregated. Side by side, the aggregates of 21 columns
+    are too many for Spark to compile into one loop, and take twice as long.
+    """
+    numbers = F.array(*(F.col(column).cast("double") for column in columns))
+    stacked = rows.select(*by, F.posexplode(numbers).alias("place", "value"))
+    if not by:
+        every_column = combinations(rows.sparkSession, place=range(len(columns)))
+        stacked = stacked.unionByName(every_column, allowMissingColumns=True)
+    return (
+        stacked.groupBy(*by, "place")
+        .agg(
+            F.get(F.lit(list(columns)), "place").alias("column_name"),
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean_value"),
+            sample_std("value").alias("std_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        .drop("place")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sum_or_zero
 from echoland.functions.grid import floor_div
+from echoland.kernels.copies import distinct_per_batch
 from echoland.operators.skew import median_of_counts, run_of, with_running_total
 from echoland.storage.scratch import materialize
 
@@ -52,19 +53,23 @@ def total_applications(task_records: DataFrame) -> DataFrame:
 
 
 def total_minutes(task_records: DataFrame) -> DataFrame:
-    """The work that each application finished in each UTC minute."""
+    """The work that each application finished in each UTC minute.
+
+    A stream drops duplicates only after its shuffle. They are thinned before it, so that a record
+    which is sent over and over cannot flood one task.
+    """
     second = floor_div(F.unix_micros("finished_at"), 60_000_000) * 60
     sums = ("run_ms", "cpu_ms", "bytes_read")
+    finished = task_records.where(F.isnotnull("finished_at")).select(
+        *_TASK,
+        second.alias("second"),
+        (F.col("status") != "SUCCESS").alias("unsuccessful"),
+        *(F.col(_MEASURES[name]).alias(name) for name in sums),
+    )
     return (
-        task_records.where(F.isnotnull("finished_at"))
-        .select(
-            *_TASK,
-            F.timestamp_seconds(second).alias("minute_start"),
-            (F.col("status") != "SUCCESS").alias("unsuccessful"),
-            *(F.col(_MEASURES[name]).alias(name) for name in sums),
-        )
+        finished.mapInArrow(distinct_per_batch, finished.schema)
         .dropDuplicates(_TASK)
-        .groupBy("app_id", "minute_start")
+        .groupBy("app_id", F.timestamp_seconds("second").alias("minute_start"))
         .agg(
             F.count("*").alias("tasks"),
             F.count_if("unsuccessful").alias("unsuccessful_tasks"),

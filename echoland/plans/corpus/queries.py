@@ -26,7 +26,7 @@ def corpus_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 def stopword_filter(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's words without the stop words, with how often they occur in it."""
-    return corpus.count_words(*_corpus(spark, tables), by=("doc_id",))
+    return corpus.count_words_per_document(*_corpus(spark, tables))
 
 
 def approx_vocabulary(spark: SparkSession, tables: str) -> DataFrame:

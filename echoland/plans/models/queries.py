@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echoland.operators import scores
 from echoland.operators.features import derive_features, is_usable
+from echoland.operators.skew import run_of
 from echoland.schemas import HELD_OUT_SPLITS
 from echoland.session import ClusterSettings
 from echoland.sources.stores import LandedTiles
-from echoland.sources.tables import read_points
+from echoland.sources.tables import read_points, read_table
 from echoland.storage.exports import export_parquet, read_parquet_export
 from echoland.storage.filesystem import join_path
 from echoland.storage.models import load_model, save_model
@@ -69,7 +70,8 @@ def cluster_scaling_benchmark(
 
 def single_tile_model_transfer(spark: SparkSession, tables: str) -> DataFrame:
     """How well a model trained on the largest tile classifies each of the tiles."""
-    return experiments.transfer_from_largest_tile(read_points(spark, tables))
+    points = read_table(spark, tables, "lidar_points", spread_by=run_of("point_id"))
+    return experiments.transfer_from_largest_tile(points)
 
 
 def forest_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

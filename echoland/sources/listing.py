@@ -18,15 +18,21 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return _below(spark, root, scanned)
 
 
-def list_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """file_path below ``root``, size_bytes and modified_at of every file under ``folder``.
+def list_files(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    ending: str = "",
+    with_empty: bool = True,
+) -> DataFrame:
+    """file_path below ``root``, size_bytes and modified_at of the files under ``folder``.
 
     ``folder`` is ``root`` by default. Names that begin with a dot or an underscore are hidden, as
     they are from every Spark reader. No file is opened. Empty files have no modified_at.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
         .load(escape_glob(str(folder or root)))
     )
     filled = files.select(
@@ -34,6 +40,9 @@ def list_files(spark: SparkSession, root: str, folder: str | None = None) -> Dat
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    if not with_empty:
+        return filled
+
     # A scan passes over empty files, but the file index that Spark has built for it knows them.
     indexed = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
     names = spark.createDataFrame(pa.table({"path": indexed})).select(

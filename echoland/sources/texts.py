@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoland.operators.skew import with_running_total
 from echoland.run_format import LOG_ENDING
 from echoland.schemas import SPLITS
 from echoland.sources.listing import list_files, relative_path
@@ -33,11 +34,20 @@ def read_stop_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
-    """file_path, line_no and line_text of the .log files at any depth under ``root``."""
-    return (
-        _read_whole_files(spark, root, LOG_ENDING)
-        .select("file_path", F.posexplode(F.split("content", r"\r?\n")).alias("place", "line_text"))
-        .select("file_path", (F.col("place") + 1).cast("bigint").alias("line_no"), "line_text")
+    """file_path, line_no and line_text of the .log files at any depth under ``root``.
+
+    A large log is read in several blocks, and its lines are numbered across them. An empty log
+    has one empty line.
+    """
+    lines = _read_text(spark, root, LOG_ENDING, whole=False).select(
+        relative_path(spark, root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    lines = lines.unionByName(_empty_files(spark, root, LOG_ENDING), allowMissingColumns=True)
+    return with_running_total(lines, ["file_path"], ["place"], F.lit(1), F.col("block")).select(
+        "file_path", F.col("running_total").alias("line_no"), F.col("value").alias("line_text")
     )
 
 
@@ -46,19 +56,17 @@ def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
 
     Each file has a header of its own, in any order, so Spark's CSV reader cannot stack them.
     """
-    return _read_whole_files(spark, root, ".csv").withColumnRenamed("content", "csv_text")
-
-
-def _read_whole_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
-    filled = spark.read.text(
-        escape_glob(str(root)),
-        wholetext=True,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{ending}",
-    ).select(relative_path(spark, root).alias("file_path"), F.col("value").alias("content"))
-    empty = (
-        list_files(spark, root)
-        .where(F.col("file_path").endswith(ending) & (F.col("size_bytes") == 0))
-        .select("file_path", F.lit("").alias("content"))
+    files = _read_text(spark, root, ".csv", whole=True).select(
+        relative_path(spark, root).alias("file_path"), "value"
     )
-    return filled.unionByName(empty)
+    return files.unionByName(_empty_files(spark, root, ".csv")).toDF("file_path", "csv_text")
+
+
+def _read_text(spark: SparkSession, root: str, ending: str, whole: bool) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+    return reader.text(escape_glob(str(root)), wholetext=whole)
+
+
+def _empty_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    empty = list_files(spark, root, ending=ending).where(F.col("size_bytes") == 0)
+    return empty.select("file_path", F.lit("").alias("value"))

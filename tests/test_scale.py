@@ -70,6 +70,11 @@ def test_plans_stay_in_the_jvm_and_join_by_keys(plan_of, name):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|Broadcast", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["sample_points", "text_tile_preparation", "stopword_filter"])
+def test_work_within_a_row_needs_no_aggregate_or_window(plan_of, name):
+    assert not re.search("Aggregate|Window", plan_of(name))
+
+
 def test_text_fields_are_parsed_once(plan_of):
     assert plan_of("text_tile_preparation").count("try_cast(") == 22
 

@@ -66,6 +66,16 @@ def test_records_pair_by_path_so_a_missing_file_shifts_nothing(spark, tmp_path):
     assert dict(tuples(pairs.select("run_path", "status"))) == expected
 
 
+def test_the_lines_of_a_log_are_numbered_across_its_blocks(spark, tmp_path):
+    lines = [logged(f"step {number}") for number in range(1, 301)]
+    (tmp_path / "long.log").write_text("\r\n".join(lines))
+    (tmp_path / "empty.log").write_text("")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    expected = [("long.log", *line) for line in enumerate(lines, 1)] + [("empty.log", 1, "")]
+    assert_same_rows(read_run_logs(session, tmp_path), expected)
+
+
 def test_event_logs_give_task_records_and_run_totals(spark, tmp_path):
     def task_end(task_id: int, stage: int, reason: str) -> dict:
         return {
