@@ -52,32 +52,31 @@ def count_splits(points: DataFrame) -> DataFrame:
     )
 
 
-def compare_class_mix(points: DataFrame, baseline: str = "train") -> DataFrame:
-    """Each split's share of every class that occurs anywhere, and its ratio to the baseline's.
+def compare_class_mix(points: DataFrame) -> DataFrame:
+    """Each split's share of every class that occurs anywhere, and its ratio to that in train.
 
     Codes have 16 bits, which bounds the list of classes that each split is filled up with.
     """
     counts = _points_by_class(points.where(F.isnotnull("classification")), "split")
-    all_classes = counts.agg(F.collect_set("classification")).scalar()
-    mixes = counts.groupBy("split").agg(
-        F.map_from_entries(F.collect_list(F.struct("classification", "points"))).alias("mix"),
+    mix = F.struct(
+        F.map_from_entries(F.collect_list(F.struct("classification", "points"))).alias("classes"),
         F.sum("points").alias("total"),
     )
-    baseline_mix = mixes.agg(
-        F.first(F.when(F.col("split") == baseline, F.struct("mix", "total")), ignorenulls=True)
-    ).scalar()
-    class_points = F.coalesce(F.try_element_at("mix", "classification"), F.lit(0))
-    share = class_points / F.col("total")
-    baseline_share = F.try_element_at("baseline.mix", "classification") / F.col("baseline.total")
+    in_train = F.sum(F.when(F.col("split") == "train", F.col("points"))).alias("points")
+    train_mix = counts.groupBy("classification").agg(in_train).agg(mix).scalar()
+    own_points = F.coalesce(F.try_element_at("own.classes", "classification"), F.lit(0))
+    share, train_share = own_points / F.col("own.total"), F.col("in_train") / F.col("train.total")
     return (
-        mixes.withColumns({"classes": all_classes, "baseline": baseline_mix})
-        .withColumn("classification", F.explode("classes"))
+        counts.groupBy("split")
+        .agg(mix.alias("own"))
+        .withColumn("train", train_mix)
+        .select("*", F.explode("train.classes").alias("classification", "in_train"))
         .select(
             "split",
             "classification",
-            class_points.alias("points"),
+            own_points.alias("points"),
             share.alias("share"),
-            F.try_divide(share, baseline_share).alias("ratio_to_train"),
+            (share / train_share).alias("ratio_to_train"),
         )
     )
 

@@ -46,8 +46,8 @@ def sum_up_components(
     )
 
     # A piece's inner cells are added up at once. Only those on a border can tie it to another.
-    east_edge, north_edge = (F.pmod(index, F.lit(side)).isin(0, side - 1) for index in _CELL)
-    border_cell = (F.when(east_edge | north_edge, F.col(index)).alias(index) for index in _CELL)
+    x_border, y_border = (F.pmod(index, F.lit(side)).isin(0, side - 1) for index in _CELL)
+    border_cell = (F.when(x_border | y_border, F.col(index)).alias(index) for index in _CELL)
     pieces = materialize(
         labelled.withColumn("cells", F.lit(1))
         .groupBy("piece_x", "piece_y", "own", *border_cell)

@@ -16,7 +16,7 @@ from echoland.operators.features import located
 from echoland.schemas import SOIL
 
 REACH_CM = 500
-POINTS_PER_LANE = 250_000
+POINTS_PER_LANE = 50_000
 
 _PART_CM = 2000
 _PARTS_PER_SIDE = 4
