@@ -2,20 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoland.functions.aggregates import pooled_products, sum_or_zero
+from echoland.functions.aggregates import pooled_products, pooled_z_std, sum_or_zero
 from echoland.functions.echoes import spectral_columns
 from echoland.kernels.moments import sum_up_pairs
-from echoland.operators.features import located, with_height_above_ground
-from echoland.operators.profiles import describe, per_column
+from echoland.operators.features import (
+    LOCAL_STATS,
+    located,
+    split_xyz,
+    sum_up_cells,
+    with_echo_features,
+    with_height_above_ground,
+)
+from echoland.operators.profiles import describe, null_counts, per_column
 from echoland.operators.skew import with_running_total
-from echoland.schemas import FEATURES, HELD_OUT_SPLITS
+from echoland.schemas import CELL_FEATURES, FEATURES, HELD_OUT_SPLITS
 from echoland.sources.literals import combinations
 
 PERCENTS = (5, 25, 50, 75, 95)
 
+_OWN_FEATURES = tuple(name for name in FEATURES if name not in CELL_FEATURES)
+
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2000
 
@@ -25,16 +34,39 @@ _PAIR_SCHEMA = (
 )
 
 
-def profile_classes(features: DataFrame) -> DataFrame:
-    """Describe every feature within every class, the unlabelled points included."""
-    profiles = describe(features, FEATURES, by=["classification"])
-    return profiles.withColumnRenamed("column_name", "feature")
+def describe_features(points: DataFrame, by: str) -> DataFrame:
+    """Describe the 21 features of typed tile rows per split or class, without shuffling a point.
+
+    A point's own features are aggregated in the scan, and the others from the cells' summaries.
+    """
+    positioned = split_xyz(points)
+    return (
+        describe(with_echo_features(positioned), _OWN_FEATURES, [by])
+        .unionByName(_describe_cell_features(positioned, by))
+        .withColumnRenamed("column_name", "feature")
+    )
 
 
-def measure_shift(features: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS) -> DataFrame:
+def count_feature_nulls(points: DataFrame) -> DataFrame:
+    """Each split's nulls per feature and in the label, and its rows that have any.
+
+    A cell feature is null only where z is, so it makes no further row incomplete.
+    """
+    positioned, split = split_xyz(points), Window.partitionBy("split")
+    own = null_counts(with_echo_features(positioned), ("classification", *_OWN_FEATURES), ["split"])
+    missing = F.coalesce("null_count", F.col("total_rows") - F.col("value_count"))
+    return (
+        own.unionByName(_describe_cell_features(positioned, "split"), allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(split) for name in ("rows_with_null", "total_rows")})
+        .withColumn("null_count", missing)
+        .select(own.columns)
+    )
+
+
+def measure_shift(points: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS) -> DataFrame:
     """How many train deviations each feature's mean in each split lies from its mean in train."""
-    known = features.where(F.col("split").isin("train", *splits))
-    every_feature = combinations(features.sparkSession, column_name=FEATURES)
+    known = points.where(F.col("split").isin("train", *splits))
+    every_feature = combinations(points.sparkSession, feature=FEATURES)
 
     def of_split(split: str, measure: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(measure)))
@@ -49,9 +81,9 @@ def measure_shift(features: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS)
     )
     shift = F.try_divide(F.col("mean_value") - F.col("train_mean"), F.col("train_std"))
     return (
-        describe(known, FEATURES, by=["split"])
+        describe_features(known, by="split")
         .unionByName(every_feature, allowMissingColumns=True)
-        .groupBy(F.col("column_name").alias("feature"))
+        .groupBy("feature")
         .agg(
             F.array(*compared).alias("compared"),
             of_split("train", "mean_value").alias("train_mean"),
@@ -130,3 +162,32 @@ def estimate_quantiles(points: DataFrame, percents: Sequence[int] = PERCENTS) ->
         "value_count",
         "estimate",
     )
+
+
+def _describe_cell_features(points: DataFrame, by: str) -> DataFrame:
+    """Within an overlap of cells, height is z less a constant, and the rest are constant."""
+
+    def moments(name: str, *values: Column) -> Column:
+        fields = zip(values, ("z_count", "z_mean", "z_squares", "z_min", "z_max"))
+        named = (value.alias(field) for value, field in fields)
+        return F.struct(F.lit(name).alias("column_name"), *named)
+
+    def constant(name: str) -> Column:
+        value, count = F.col(name), F.when(F.isnotnull(name), F.col("points"))
+        return moments(name, count, value, F.lit(0.0), value, value)
+
+    mean, low, high = (F.col(z) - F.col("ground_z") for z in ("z_mean", "z_min", "z_max"))
+    height = moments("height_above_ground", F.col("z_count"), mean, F.col("z_squares"), low, high)
+    value_count, total = sum_or_zero("z_count"), F.sum(F.col("z_count") * F.col("z_mean"))
+    return (
+        sum_up_cells(points, [by])
+        .select(by, F.inline(F.array(height, *map(constant, LOCAL_STATS))))
+        .groupBy(by, "column_name")
+        .agg(
+            value_count.alias("value_count"),
+            F.try_divide(total, value_count).alias("mean_value"),
+            F.when(value_count > 1, pooled_z_std()).alias("std_value"),
+            F.min("z_min").alias("min_value"),
+            F.max("z_max").alias("max_value"),
+        )
+    )

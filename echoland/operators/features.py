@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -75,33 +76,40 @@ def with_cell_features(
     Points are summed up per overlap of a ground cell and a local cell. Both grids' values are
     then merged over those summaries, so the points themselves move at most once.
     """
-    ground_cell, local_cell = _cell_key(ground_size, "ground_"), _cell_key(local_size, "local_")
-    block = _common_block(ground_size, local_size)
-
-    def merge(pieces: DataFrame) -> DataFrame:
-        outer = []
-        if block:
-            pieces = pieces.withColumn("block", F.xxhash64(*block, *apart)).repartition("block")
-            outer = ["block"]
-        ground = F.min("z_min").over(Window.partitionBy(*outer, *ground_cell, *apart))
-        spread = _merged_spread(Window.partitionBy(*outer, *local_cell, *apart))
-        return pieces.withColumns({"_ground_z": ground, **spread})
-
-    height = F.col("z") - F.col("_ground_z")
+    grids, height = _Grids(ground_size, local_size, apart), F.col("z") - F.col("ground_z")
     return (
         with_group_values(
             points,
-            keys=ground_cell | local_cell | _columns(apart),
+            keys=grids.overlap(),
             lane=lane_of_id("point_id"),
             partials=height_moments(),
-            merge=merge,
-            values=["_ground_z", *_SPREAD],
+            merge=grids.merge,
+            values=["ground_z", *_SPREAD],
         )
         .withColumns({"height_above_ground": height, "roughness": _roughness()})
-        .drop("_ground_z")
+        .drop("ground_z")
     )
 
 
+def sum_up_cells(
+    points: DataFrame, by: Sequence[str], apart: Sequence[str] = ("split",)
+) -> DataFrame:
+    """``height_moments`` per overlap of cells and ``by``, with ground_z and the local statistics.
+
+    This is all that totals of the cell features need, and no point is shuffled for it. The ``by``
+    columns must have few values, such as classes.
+    """
+    grids = _Grids(GROUND_CELL, LOCAL_CELL, apart)
+    keys = (key.alias(name) for name, key in (grids.overlap() | _columns(by)).items())
+    pieces = points.groupBy(*keys).agg(*height_moments())
+    return grids.merge(pieces).withColumn("roughness", _roughness())
+
+
+def with_echo_features(points: DataFrame) -> DataFrame:
+    """Add the return features and spectral indices, which depend on no other point."""
+    return points.withColumns(return_columns() | spectral_columns())
+
+
 def with_features(
     points: DataFrame,
     apart: Sequence[str] = ("split",),
@@ -109,8 +117,7 @@ def with_features(
     local_size: float = LOCAL_CELL,
 ) -> DataFrame:
     """Add the derived features to points whose xyz is already split."""
-    with_cells = with_cell_features(points, ground_size, local_size, apart)
-    return with_cells.withColumns(return_columns() | spectral_columns())
+    return with_echo_features(with_cell_features(points, ground_size, local_size, apart))
 
 
 def derive_features(
@@ -166,12 +173,36 @@ def _roughness() -> Column:
     return roughness(F.col("local_z_std"), F.col("local_z_range"))
 
 
-def _common_block(ground_size: float, local_size: float) -> list[Column]:
-    """A square that no cell of either grid crosses, so that one shuffle serves both.
+@dataclass(frozen=True)
+class _Grids:
+    """The ground grid and the local grid, laid over each other."""
 
-    Only whole sizes divide exactly in floating point. Other sizes get a shuffle per grid.
-    """
-    if not (float(ground_size).is_integer() and float(local_size).is_integer()):
-        return []
-    cells_per_side = F.lit(math.lcm(int(ground_size), int(local_size)) // int(ground_size))
-    return [F.call_function("div", index, cells_per_side) for index in ("ground_x", "ground_y")]
+    ground_size: float
+    local_size: float
+    apart: Sequence[str]
+
+    def overlap(self) -> dict[str, Column]:
+        cells = _cell_key(self.ground_size, "ground_") | _cell_key(self.local_size, "local_")
+        return cells | _columns(self.apart)
+
+    def merge(self, pieces: DataFrame) -> DataFrame:
+        """Add ground_z and the local spread to rows of ``height_moments`` per overlap."""
+        outer = []
+        if (block := self._common_block()) is not None:
+            pieces, outer = pieces.withColumn("block", block).repartition("block"), ["block"]
+        ground_cell = Window.partitionBy(*outer, "ground_x", "ground_y", *self.apart)
+        local_cell = Window.partitionBy(*outer, "local_x", "local_y", *self.apart)
+        ground = {"ground_z": F.min("z_min").over(ground_cell)}
+        return pieces.withColumns(ground | _merged_spread(local_cell))
+
+    def _common_block(self) -> Column | None:
+        """A square that no cell of either grid crosses, so that one shuffle serves both.
+
+        Only whole sizes divide exactly in floating point. Other sizes get a shuffle per grid.
+        """
+        ground, local = int(self.ground_size), int(self.local_size)
+        if (ground, local) != (self.ground_size, self.local_size):
+            return None
+        side = F.lit(math.lcm(ground, local) // ground)
+        square = (F.call_function("div", index, side) for index in ("ground_x", "ground_y"))
+        return F.xxhash64(*square, *self.apart)

@@ -6,10 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoland.functions.echoes import return_columns, spectral_columns
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell
 from echoland.operators import feature_stats, features
-from echoland.operators.profiles import null_counts
 from echoland.schemas import FEATURES, RETURN_FEATURES, SPECTRAL_FEATURES
 from echoland.sources.tables import read_points
 from echoland.storage.feature_table import FeatureTable
@@ -43,19 +41,19 @@ def local_stats(spark: SparkSession, tables: str, size: float = LOCAL_CELL) -> D
 
 def return_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each echo's place in its laser pulse, which helps to tell vegetation from buildings."""
-    points = read_points(spark, tables).withColumns(return_columns())
+    points = features.with_echo_features(read_points(spark, tables))
     return points.select("point_id", *RETURN_FEATURES)
 
 
 def spectral_indices(spark: SparkSession, tables: str) -> DataFrame:
     """Every point's vegetation and water indices, from its colour and infrared bands."""
-    points = read_points(spark, tables).withColumns(spectral_columns())
+    points = features.with_echo_features(read_points(spark, tables))
     return points.select("point_id", *SPECTRAL_FEATURES)
 
 
 def feature_null_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each split's nulls per feature and in the label: what training would have to skip."""
-    return null_counts(point_features(spark, tables), ("classification", *FEATURES), by=["split"])
+    return feature_stats.count_feature_nulls(read_points(spark, tables))
 
 
 def scaled_features(spark: SparkSession, tables: str, on_null: NullPolicy = "skip") -> DataFrame:
@@ -89,7 +87,7 @@ def feature_table_refresh(
 
 def class_feature_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Every feature described within every class, to see which ones tell classes apart."""
-    return feature_stats.profile_classes(point_features(spark, tables))
+    return feature_stats.describe_features(read_points(spark, tables), by="classification")
 
 
 def feature_correlation(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,7 +98,7 @@ def feature_correlation(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_shift(spark: SparkSession, tables: str) -> DataFrame:
     """How far each feature of the validation and test points lies from the train points."""
-    return feature_stats.measure_shift(point_features(spark, tables))
+    return feature_stats.measure_shift(read_points(spark, tables))
 
 
 def height_histogram(spark: SparkSession, tables: str) -> DataFrame:

@@ -75,6 +75,11 @@ def test_work_within_a_row_needs_no_aggregate_or_window(plan_of, name):
     assert not re.search("Aggregate|Window", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["feature_null_counts", "class_feature_profile", "feature_shift"])
+def test_totals_of_the_features_join_no_point_to_its_cell(plan_of, name):
+    assert "Join" not in plan_of(name)
+
+
 def test_text_fields_are_parsed_once(plan_of):
     assert plan_of("text_tile_preparation").count("try_cast(") == 22
 
