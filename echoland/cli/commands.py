@@ -19,9 +19,9 @@ from echoland.sources.event_log import read_events, task_records
 from echoland.sources.stores import LandedTiles, TileFiles, TileStore
 from echoland.sources.tiles import read_text_tiles, read_tiles
 from echoland.storage.exports import export_parquet, read_parquet_export
-from echoland.storage.models import load_model, save_model
 from echoland.training import sweeps
 from echoland.training.job import TrainingRun, run_training, score_table
+from echoland.training.saved_models import load_model, save_model
 
 Command = Callable[[sweeps.SessionOfSize, Namespace], None]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from echoland.functions.aggregates import pooled_products, pooled_z_std, sum_or_zero
 from echoland.functions.echoes import spectral_columns
 from echoland.kernels.moments import sum_up_pairs
+from echoland.literals import combinations
 from echoland.operators.features import (
     LOCAL_STATS,
     located,
@@ -16,10 +17,10 @@ from echoland.operators.features import (
     with_echo_features,
     with_height_above_ground,
 )
+from echoland.operators.filters import in_splits
 from echoland.operators.profiles import describe, null_counts, per_column
 from echoland.operators.skew import with_running_total
 from echoland.schemas import CELL_FEATURES, FEATURES, HELD_OUT_SPLITS
-from echoland.sources.literals import combinations
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -65,7 +66,7 @@ def count_feature_nulls(points: DataFrame) -> DataFrame:
 
 def measure_shift(points: DataFrame, splits: Sequence[str] = HELD_OUT_SPLITS) -> DataFrame:
     """How many train deviations each feature's mean in each split lies from its mean in train."""
-    known = points.where(F.col("split").isin("train", *splits))
+    known = in_splits(points, "train", *splits)
     every_feature = combinations(points.sparkSession, feature=FEATURES)
 
     def of_split(split: str, measure: str) -> Column:

@@ -1,9 +1,13 @@
-"""Filters on columns that are costly to compute."""
+"""Filters that several jobs share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
+    return rows.where(F.col("split").isin(*splits))
+
+
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Keep the rows that meet a condition, after their columns have been computed once.
 

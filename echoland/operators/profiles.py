@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sample_std
 from echoland.functions.conditions import any_null
-from echoland.sources.literals import combinations
+from echoland.literals import combinations
 
 
 def per_column(

@@ -13,10 +13,10 @@ from echoland.functions.aggregates import commonest, height_moments, pooled_z_ra
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, floor_div, roughness
 from echoland.functions.sketches import distinct_estimate, distinct_sketch
 from echoland.kernels.rasters import SQUARE, spread_ground, vote
+from echoland.literals import combinations
 from echoland.operators.blocks import BLOCK_SIDE, map_blocks
 from echoland.operators.features import located, with_height_above_ground
 from echoland.schemas import SOIL, VEGETATION
-from echoland.sources.literals import combinations
 from echoland.storage.scratch import materialize
 
 CANOPY_CELL = 10.0

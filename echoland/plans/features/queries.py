@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell
+from echoland.jobs.feature_table import FeatureTable
 from echoland.operators import feature_stats, features
+from echoland.operators.filters import in_splits
 from echoland.schemas import FEATURES, RETURN_FEATURES, SPECTRAL_FEATURES
 from echoland.sources.tables import read_points
-from echoland.storage.feature_table import FeatureTable
 from echoland.storage.scratch import new_folder
-from echoland.training.forest import in_splits, store_features
+from echoland.training.forest import store_features
 from echoland.training.vectors import VECTOR, NullPolicy, scale_features
 
 SECOND_DELIVERY = datetime(2024, 5, 1, tzinfo=UTC)

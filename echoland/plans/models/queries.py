@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echoland.operators import scores
 from echoland.operators.features import derive_features, is_usable
+from echoland.operators.filters import in_splits
 from echoland.operators.skew import run_of
 from echoland.schemas import HELD_OUT_SPLITS
 from echoland.session import ClusterSettings
@@ -14,12 +15,12 @@ from echoland.sources.stores import LandedTiles
 from echoland.sources.tables import read_points, read_table
 from echoland.storage.exports import export_parquet, read_parquet_export
 from echoland.storage.filesystem import join_path
-from echoland.storage.models import load_model, save_model
 from echoland.storage.scratch import new_folder
 from echoland.training import experiments, sweeps
 from echoland.training.clusters import cluster_surfaces
-from echoland.training.forest import Classifier, in_splits, store_features
+from echoland.training.forest import Classifier, store_features
 from echoland.training.job import TrainingRun, run_training, score_table
+from echoland.training.saved_models import load_model, save_model
 
 
 def rule_baseline_confusion(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,15 +6,16 @@ Called again with the same ``output``, a stream goes on with the files that have
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echoland.operators.filters import in_splits
 from echoland.schemas import HELD_OUT_SPLITS
 from echoland.sources.tables import read_points, read_table, stream_table
 from echoland.storage.filesystem import join_path
-from echoland.storage.models import has_model, save_model
 from echoland.storage.scratch import new_folder
 from echoland.streaming import aggregates
 from echoland.streaming.audit import audit_arrivals
 from echoland.streaming.scoring import score_arrivals
-from echoland.training.forest import Classifier, in_splits, store_features
+from echoland.training.forest import Classifier, store_features
+from echoland.training.saved_models import has_model, save_model
 
 
 def stream_class_counts(

@@ -72,6 +72,12 @@ def event_log_conf(folder: str) -> dict[str, str]:
     }
 
 
+def task_limit(spark: SparkSession) -> int | None:
+    """The number of tasks at a time that the session has been told to keep to, if any."""
+    limit = spark.conf.get(PARALLELISM_SETTING, None)
+    return int(limit) if limit else None
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is meant to run at a time."""
-    return int(spark.conf.get(PARALLELISM_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return task_limit(spark) or spark.sparkContext.defaultParallelism

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sum_or_zero
+from echoland.literals import literal_table
 from echoland.operators.filters import filter_computed
 from echoland.operators.text_tiles import check_fields
-from echoland.sources.literals import literal_table
 from echoland.storage.filesystem import join_path
 from echoland.storage.versions import AppendTable
 from echoland.streaming.runner import run_batches

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoland.sources.literals import literal_table
+from echoland.literals import literal_table
 from echoland.storage.filesystem import join_path
 from echoland.storage.versions import KeyedTable
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from echoland.sources.literals import literal_table
-from echoland.storage.feature_table import FeatureTable
+from echoland.jobs.feature_table import FeatureTable
+from echoland.literals import literal_table
 from echoland.storage.filesystem import join_path
-from echoland.storage.models import load_model
 from echoland.storage.versions import KeyedTable
 from echoland.streaming.runner import run_batches
+from echoland.training.saved_models import load_model
 
 _COLUMNS = {"point_id": "bigint", "split": "string", "classification": "int", "prediction": "int"}
 

@@ -8,9 +8,9 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echoland.literals import literal_table
 from echoland.schemas import SPLITS
 from echoland.session import PARALLELISM_SETTING, ClusterSettings, task_slots
-from echoland.sources.literals import literal_table
 from echoland.sources.stores import TileStore
 from echoland.storage.filesystem import join_path
 from echoland.training.concurrency import side_by_side

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from echoland.kernels.graphs import lowest_connected
 from echoland.kernels.nearest import match_nearest
+from echoland.literals import literal_table
 from echoland.operators import objects, rasters
 from echoland.operators.components import connected_roots
 from echoland.operators.soil import height_above_soil
-from echoland.sources.literals import literal_table
 from echoland.sources.tables import read_points
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import cloud, point

@@ -47,8 +47,8 @@ def text_store(spark, tmp_path) -> Path:
     return store
 
 
-def test_list_names_every_query(run):
-    assert set(all_queries()) <= {line[0] for line in run("list")}
+def test_list_names_and_describes_every_query(run):
+    assert set(all_queries()) == {name for name, *description in run("list") if description[3:]}
 
 
 def test_a_query_takes_parameters_and_saves_all_rows(spark, run, awkward_tables, tmp_path):

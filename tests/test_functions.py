@@ -9,7 +9,7 @@ from echoland.functions.conditions import same_key
 from echoland.functions.grid import centimetres, floor_div
 from echoland.functions.numbers import parse_double, parse_integer
 from echoland.functions.words import line_count, words
-from echoland.sources.literals import literal_table
+from echoland.literals import literal_table
 from tests.support.compare import assert_same_rows
 
 

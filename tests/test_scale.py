@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from echoland.literals import literal_table
 from echoland.operators.features import with_cell_features
 from echoland.operators.skew import keep_matching, median_of_counts, with_running_total
 from echoland.plans import all_queries
-from echoland.sources.literals import literal_table
 from tests.support.compare import assert_same_rows, tuples
 
 PARTITIONS = 16

@@ -7,12 +7,12 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from echoland.jobs.feature_table import FeatureTable
 from echoland.jobs.tiles import ingest_tiles
-from echoland.sources.literals import literal_table
+from echoland.literals import literal_table
 from echoland.sources.tables import read_points
 from echoland.storage import scratch
 from echoland.storage.exports import export_csv, read_csv_export
-from echoland.storage.feature_table import FeatureTable
 from echoland.storage.versions import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import cloud, frame, numbered, point, text_point

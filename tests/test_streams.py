@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from echoland.operators.features import derive_features
+from echoland.operators.filters import in_splits
 from echoland.plans.streams import queries
 from echoland.schemas import HELD_OUT_SPLITS
 from echoland.sources.tables import read_points
-from echoland.storage.models import load_model
 from echoland.storage.versions import AppendTable, VersionedFolder
-from echoland.training.forest import in_splits
+from echoland.training.saved_models import load_model
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import landscape, numbered, text_point, write_parquet, write_tables
 
