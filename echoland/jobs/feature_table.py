@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell_index
 from echoland.operators.features import split_xyz, with_features
-from echoland.operators.skew import keep_matching
+from echoland.operators.skew import filter_by_list
 from echoland.schemas import ECHO_ATTRIBUTES, FEATURES, POSITION
 from echoland.storage.scratch import materialize
 from echoland.storage.versions import VERSION_COLUMN, KeyedTable
@@ -75,7 +75,7 @@ class FeatureTable:
 
         def nearby(rows: DataFrame) -> DataFrame:
             in_area = rows.where(F.col("area_bucket").isin(buckets))
-            return keep_matching(in_area, touched.select("block"), "point_id")
+            return filter_by_list(in_area, touched.select("block"), "point_id")
 
         # Cells only gain points, so a local cell whose density stands has not changed at all.
         state = F.struct("height_above_ground", "local_density")

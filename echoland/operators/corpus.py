@@ -1,8 +1,7 @@
 """Word counts of a corpus, without its stop words.
 
 ``documents`` has a text column. ``stop_words`` has one line_text per line of the stop list, and
-lines are compared exactly as written. No join is hinted: Spark broadcasts the list if its size
-allows.
+lines are compared exactly as written.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +10,15 @@ from pyspark.sql import functions as F
 from echoland.functions.aggregates import sum_or_zero
 from echoland.functions.sketches import distinct_estimate, distinct_sketch
 from echoland.functions.words import line_count, words
+from echoland.operators.skew import filter_by_list
 
 
-def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The rows whose word is not on the stop list."""
-    return rows.join(stop_words, F.col("word") == stop_words["line_text"], "left_anti")
+def without_stop_words(
+    rows: DataFrame, stop_words: DataFrame, identity: str = "doc_id"
+) -> DataFrame:
+    """The rows whose word is not on the stop list. ``identity`` tells a word's rows apart."""
+    listed = stop_words.select(F.col("line_text").alias("word"))
+    return filter_by_list(rows, listed, identity, "anti")
 
 
 def count_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def count_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
     )
-    return without_stop_words(counts, stop_words)
+    return without_stop_words(counts, stop_words, identity="word")
 
 
 def count_words_per_document(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def estimate_vocabulary(documents: DataFrame, stop_words: DataFrame) -> DataFram
     """
     # The null that is added to every text keeps the sources that have nothing but stop words.
     padded = F.array_append(words(F.col("text")), F.lit(None).cast("string"))
-    occurrences = documents.select("source", F.explode_outer(padded).alias("word"))
+    occurrences = documents.select("doc_id", "source", F.explode_outer(padded).alias("word"))
     return (
         without_stop_words(occurrences, stop_words)
         .groupBy("source")

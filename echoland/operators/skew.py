@@ -6,6 +6,7 @@ within one piece, and joins are keyed by piece.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,23 +111,24 @@ def median_of_counts(value: str, count: str) -> Column:
     return (ranked(F.shiftright(total + 1, 1)) + ranked(F.shiftright(total, 1) + 1)) / 2
 
 
-def keep_matching(
+def filter_by_list(
     rows: DataFrame,
-    wanted: DataFrame,
+    listed: DataFrame,
     identity: str,
+    how: Literal["semi", "anti"] = "semi",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in all of its columns.
+    """The rows that equal a row of ``listed`` in all its columns or, with 'anti', the others.
 
-    ``wanted`` is measured, and broadcast if it is under the limit. Beyond it, it is copied to
+    ``listed`` is measured, and broadcast if it is under the limit. Beyond it, it is copied to
     several lanes and the rows are dealt over them by ``identity``, which splits hot keys.
     """
-    keys = wanted.columns
-    if size_in_memory(wanted) <= broadcast_limit:
-        return rows.join(F.broadcast(wanted), keys, "left_semi").select(rows.columns)
-    copies = wanted.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
+    keys = listed.columns
+    if size_in_memory(listed) <= broadcast_limit:
+        return rows.join(F.broadcast(listed), keys, how).select(rows.columns)
+    copies = listed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
     laned = rows.withColumn("_lane", lane_of(identity, _LOOKUP_COPIES))
-    return laned.join(copies, [*keys, "_lane"], "left_semi").select(rows.columns)
+    return laned.join(copies, [*keys, "_lane"], how).select(rows.columns)
 
 
 def size_in_memory(rows: DataFrame) -> int:

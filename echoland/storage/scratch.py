@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoland.storage.filesystem import join_path, remove_tree
+from echoland.storage.filesystem import escape_glob, join_path, remove_tree
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +33,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def release(spark: SparkSession) -> None:

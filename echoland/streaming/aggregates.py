@@ -88,7 +88,8 @@ def track_words(
             F.count_if(F.col("listing") == 1).alias("document_count"),
         )
     )
-    return keep_current(without_stop_words(counts, stop_words), ["word"], output, every)
+    kept = without_stop_words(counts, stop_words, identity="word")
+    return keep_current(kept, ["word"], output, every)
 
 
 def track_runs(log_lines: DataFrame, output: str, every: str | None = None) -> DataFrame:

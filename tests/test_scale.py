@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from echoland.literals import literal_table
 from echoland.operators.features import with_cell_features
-from echoland.operators.skew import keep_matching, median_of_counts, with_running_total
+from echoland.operators.skew import filter_by_list, median_of_counts, with_running_total
 from echoland.plans import all_queries
 from tests.support.compare import assert_same_rows, tuples
 
@@ -93,11 +93,12 @@ def test_a_cell_with_a_third_of_all_points_is_spread_over_the_tasks(cluster):
     assert largest_partition_share(features) < 1.5 / PARTITIONS
 
 
-def test_a_list_too_large_to_broadcast_splits_its_hot_key(cluster):
+@pytest.mark.parametrize(("how", "first_listed"), [("semi", 0), ("anti", 1)])
+def test_a_list_too_large_to_broadcast_splits_its_hot_key(cluster, how, first_listed):
     rows = cluster.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS file")
-    wanted = cluster.range(0, 30_000, 2).toDF("file").unionAll(cluster.range(1))
-    kept = keep_matching(rows, wanted, "id", broadcast_limit=0)
-    assert sorted(tuples(kept)) == sorted(tuples(keep_matching(rows, wanted, "id")))
+    listed = cluster.range(first_listed, 30_000, 2).toDF("file")
+    kept = filter_by_list(rows, listed.unionAll(listed), "id", how, broadcast_limit=0)
+    assert sorted(tuples(kept)) == sorted(tuples(filter_by_list(rows, listed, "id", how)))
     assert kept.count() == 20_000
     assert largest_partition_share(kept) < 0.2
 
