@@ -71,7 +71,7 @@ def height_above_soil(
 
 
 def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
-    """The blocks with more points than a lane takes, and the lanes that their fullest part needs.
+    """The blocks with more points than a lane takes, and the lanes that each of their parts needs.
 
     A lane gets at least as many points as its part has soil, so that the copies of the soil never
     outweigh the points by much. The limit bounds the broadcast. A block beyond it, which holds
@@ -79,18 +79,21 @@ def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
     """
     soil_spot = F.when(F.col("is_soil"), F.xxhash64("east", "north"))
     lane_size = F.greatest(F.approx_count_distinct(soil_spot, 0.3), F.lit(points_per_lane))
-    parts = (floor_div(F.col(axis), _PART_CM).alias(axis) for axis in _BLOCK_AXES.values())
-    blocks = (
-        floor_div(F.col(axis), _PARTS_PER_SIDE).alias(block) for block, axis in _BLOCK_AXES.items()
-    )
+    lanes_by_part = F.map_from_entries(F.collect_list(F.struct(_place_of_part(), "lanes")))
     return (
-        points.groupBy(*parts)
+        points.groupBy(
+            floor_div(F.col("east"), _PART_CM).alias("part_x"),
+            floor_div(F.col("north"), _PART_CM).alias("part_y"),
+        )
         .agg(
             F.count("*").alias("points"),
             F.ceil(F.count_if(~F.col("is_soil")) / lane_size).alias("lanes"),
         )
-        .groupBy(*blocks)
-        .agg(F.sum("points").alias("points"), F.greatest(F.max("lanes"), F.lit(1)).alias("lanes"))
+        .groupBy(
+            floor_div(F.col("part_x"), _PARTS_PER_SIDE).alias("block_x"),
+            floor_div(F.col("part_y"), _PARTS_PER_SIDE).alias("block_y"),
+        )
+        .agg(F.sum("points").alias("points"), lanes_by_part.alias("lanes_by_part"))
         .where(F.col("points") > points_per_lane)
         .orderBy(F.desc("points"), *_BLOCK_AXES)
         .limit(_MOST_CROWDED_BLOCKS)
@@ -103,11 +106,11 @@ def _with_search_group(rows: DataFrame, reach_cm: int) -> DataFrame:
 
     A group is named by a hash. If two collide, their points merely see more soil than they need.
     """
-    is_soil, lanes = F.isnull("point_id"), F.col("lanes")
+    is_soil = F.isnull("point_id")
     halo = F.when(is_soil, reach_cm).otherwise(0)
 
     def if_crowded(choices: Column) -> Column:
-        return F.explode_outer(F.when(lanes.isNotNull(), choices))
+        return F.explode_outer(F.when(F.isnotnull("lanes_by_part"), choices))
 
     def parts_in_reach(block: str) -> Column:
         axis, first = F.col(_BLOCK_AXES[block]), F.col(block) * _PARTS_PER_SIDE
@@ -116,6 +119,7 @@ def _with_search_group(rows: DataFrame, reach_cm: int) -> DataFrame:
             F.least(floor_div(axis + halo, _PART_CM), first + _PARTS_PER_SIDE - 1),
         )
 
+    lanes = F.greatest(F.try_element_at("lanes_by_part", _place_of_part()), F.lit(1))
     own_lane = F.array(F.pmod(F.xxhash64("point_id"), lanes))
     in_lanes = F.when(is_soil, F.sequence(F.lit(0), lanes - 1)).otherwise(own_lane)
     return (
@@ -124,3 +128,9 @@ def _with_search_group(rows: DataFrame, reach_cm: int) -> DataFrame:
         .withColumn("lane", if_crowded(in_lanes))
         .withColumn("group", F.xxhash64(*_BLOCK_AXES, "part_x", "part_y", "lane"))
     )
+
+
+def _place_of_part() -> Column:
+    """The number of a part within its block."""
+    column, row = (F.pmod(part, F.lit(_PARTS_PER_SIDE)) for part in ("part_x", "part_y"))
+    return column * _PARTS_PER_SIDE + row
