@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from echoland.jobs import tiles
-from echoland.operators import cloud_checks, text_tiles
+from echoland.operators import flaws, text_tiles
 from echoland.operators.features import located
 from echoland.operators.profiles import describe
 from echoland.schemas import BANDS, POSITION
@@ -61,22 +61,22 @@ def tile_ingest(spark: SparkSession, tables: str, output: str | None = None) ->
 
 def repeated_points(spark: SparkSession, tables: str) -> DataFrame:
     """The points that each tile file holds more than once, which inflate its density."""
-    return cloud_checks.count_repeats(read_points(spark, tables))
+    return flaws.count_repeats(read_points(spark, tables))
 
 
 def stray_points(spark: SparkSession, tables: str) -> DataFrame:
     """Points far from all others. One below the ground falsifies every height in its cell."""
-    return cloud_checks.find_strays(read_points(spark, tables))
+    return flaws.find_strays(read_points(spark, tables))
 
 
 def flight_line_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """How well each flight line's elevations agree with those of the lines that overlap it."""
-    return cloud_checks.compare_flight_lines(read_points(spark, tables))
+    return flaws.compare_flight_lines(read_points(spark, tables))
 
 
 def split_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each held-out tile shares its 5 m cells with train, which flatters accuracy."""
-    return cloud_checks.measure_overlap(read_points(spark, tables))
+    return flaws.measure_overlap(read_points(spark, tables))
 
 
 def _text_points(spark: SparkSession, tables: str) -> DataFrame:
