@@ -78,7 +78,8 @@ def connected_roots(
     not with the length of its chains.
     """
     if most_links <= links_per_task:
-        return links.groupBy().applyInArrow(find_roots, "node string, root string")
+        kind = dict(links.dtypes)["node"]
+        return links.groupBy().applyInArrow(find_roots, f"node {kind}, root {kind}")
 
     links = materialize(links, "links")
     ends = F.array("node", "other")

@@ -28,7 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables with about 34,000 points."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """Ten times the sample tables."""
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +45,9 @@ def awkward_tables(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables in {scale}/", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
