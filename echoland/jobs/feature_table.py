@@ -18,7 +18,9 @@ _COLUMNS = ("point_id", "split", "classification", *FEATURES)
 # No cell of either grid crosses the edge of a block, and no block that of an area.
 _BLOCK_SIZE = math.lcm(int(GROUND_CELL), int(LOCAL_CELL))
 _AREA_SIZE = 100 * _BLOCK_SIZE
-_AREA_BUCKETS = 1024
+
+# Area numbers repeat after so many kilometres, which bounds how many there are.
+_AREAS_PER_SIDE = 256
 
 
 class FeatureTable:
@@ -28,22 +30,22 @@ class FeatureTable:
     therefore computed together with the stored points of the 10 m blocks that it touches, and only
     the new and the changed rows are written. A point that is stored already is not taken again.
 
-    Snapshots are sorted by square kilometre, so a delivery reads little beyond its own ground.
+    Every version has a folder per square kilometre, and a delivery opens only those it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["point_id"], cluster_by=["area_bucket"])
+        self._table = KeyedTable(spark, path, ["point_id"], area="area")
 
     def apply(self, delivery: DataFrame, version: int | None = None) -> int:
         """Merge typed tile rows in as the next version, or the given one, and return it."""
         versions = self._table.versions()
         version = self._table.next_version() if version is None else version
-        if version in versions:
+        if self._table.has(version):
             return version
 
         bookkeeping = {
-            "block": _square(_BLOCK_SIZE),
-            "area_bucket": F.pmod(_square(_AREA_SIZE), F.lit(_AREA_BUCKETS)).cast("int"),
+            "block": _block(),
+            "area": _area(),
             "first_version": F.lit(version).cast("bigint"),
         }
         points = split_xyz(delivery).select(*_INPUTS).withColumns(bookkeeping)
@@ -70,16 +72,15 @@ class FeatureTable:
         self._table.compact()
 
     def _merged_with_stored(self, delivered: DataFrame) -> DataFrame:
-        touched = materialize(delivered.select("block", "area_bucket").distinct(), "touched-blocks")
-        buckets = touched.agg(F.collect_set("area_bucket")).first()[0]
+        touched = materialize(delivered.select("block", "area").distinct(), "touched-blocks")
+        areas = touched.agg(F.collect_set("area")).first()[0]
 
         def nearby(rows: DataFrame) -> DataFrame:
-            in_area = rows.where(F.col("area_bucket").isin(buckets))
-            return filter_by_list(in_area, touched.select("block"), "point_id")
+            return filter_by_list(rows, touched.select("block"), "point_id")
 
         # Cells only gain points, so a local cell whose density stands has not changed at all.
         state = F.struct("height_above_ground", "local_density")
-        stored = self._table.read_with_version(nearby).select(
+        stored = self._table.read_with_version(areas, nearby).select(
             *delivered.columns, state.alias("before")
         )
         new = delivered.join(stored, "point_id", "left_anti")
@@ -87,6 +88,15 @@ class FeatureTable:
         return with_features(affected).where(~F.col("before").eqNullSafe(state))
 
 
-def _square(size: int) -> Column:
-    """Squares are told apart by a hash. A collision only recomputes a square too many."""
-    return F.xxhash64("split", cell_index("x", size), cell_index("y", size))
+def _block() -> Column:
+    """Blocks are told apart by a hash. A collision only recomputes a block too many."""
+    return F.xxhash64("split", cell_index("x", _BLOCK_SIZE), cell_index("y", _BLOCK_SIZE))
+
+
+def _area() -> Column:
+    """The number of a point's square kilometre. A missing coordinate counts as 0."""
+    east, north = (
+        F.pmod(F.coalesce(cell_index(axis, _AREA_SIZE), F.lit(0)), F.lit(_AREAS_PER_SIDE))
+        for axis in ("x", "y")
+    )
+    return (east * _AREAS_PER_SIDE + north).cast("int")

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-PARALLELISM_SETTING = "spark.sql.leafNodeDefaultParallelism"
-
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Timed runs start once all their executors are there.
+    "spark.scheduler.minRegisteredResourcesRatio": "1.0",
     # Forests shuffle their statistics as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Join by hash table, without sorting the points, when every cell partition is this small.
@@ -30,15 +30,13 @@ class ClusterSettings:
 
     @classmethod
     def of(cls, spark: SparkSession) -> "ClusterSettings":
-        """The size of a running session. A local session counts as one executor."""
-        conf, slots = spark.sparkContext.getConf(), task_slots(spark)
-        cores = int(conf.get("spark.executor.cores") or slots)
-        return cls(
-            int(conf.get("spark.executor.instances") or max(1, slots // cores)),
-            cores,
-            conf.get("spark.executor.memory"),
-            conf.get("spark.driver.memory"),
-        )
+        """The size of a running session. A local one is one executor, whatever it asked for."""
+        conf, slots = spark.sparkContext.getConf(), spark.sparkContext.defaultParallelism
+        cores = slots if is_local(spark) else int(conf.get("spark.executor.cores") or slots)
+        # The driver is listed along with the executors that have registered.
+        executors = len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1
+        memory = conf.get("spark.executor.memory"), conf.get("spark.driver.memory")
+        return cls(max(executors, 1), cores, *memory)
 
     def as_conf(self) -> dict[str, str]:
         settings = {
@@ -72,12 +70,6 @@ def event_log_conf(folder: str) -> dict[str, str]:
     }
 
 
-def task_limit(spark: SparkSession) -> int | None:
-    """The number of tasks at a time that the session has been told to keep to, if any."""
-    limit = spark.conf.get(PARALLELISM_SETTING, None)
-    return int(limit) if limit else None
-
-
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the session is meant to run at a time."""
-    return task_limit(spark) or spark.sparkContext.defaultParallelism
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -41,9 +41,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echoland.session import is_local
 from echoland.storage.filesystem import escape_glob, join_path, remove_tree
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{_single_machine_folder().name}"
 

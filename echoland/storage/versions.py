@@ -1,4 +1,4 @@
-"""Outputs that are replaced, appended to or upserted without ever touching an existing file.
+"""Outputs that are replaced, appended to or upserted without ever changing an existing file.
 
 An output is a folder of numbered versions, each written once by an ordinary Spark write. A
 version counts when its ``_SUCCESS`` marker is there. So readers never see half a write, a write
@@ -7,18 +7,30 @@ number and skipped. An output has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoland.functions.conditions import same_key
-from echoland.storage.filesystem import NewTextFile, escape_glob, exists, glob, join_path
+from echoland.literals import literal_table
+from echoland.storage.filesystem import (
+    NewTextFile,
+    escape_glob,
+    exists,
+    glob,
+    join_path,
+    qualified,
+    read_text,
+    remove_tree,
+)
 
 VERSION_COLUMN = "table_version"
 VERSIONS_PER_SNAPSHOT = 64
 
 _MARKER = "_SUCCESS"
+_SCHEMA_FILE = "_schema.txt"
+_AREA_FOLDER = "in_area"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -64,9 +76,6 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return versions
 
-    def _read_parquet(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.parquet(*map(escape_glob, folders))
-
 
 class AppendTable(VersionedFolder):
     """A Parquet table that holds the rows of all its versions."""
@@ -79,15 +88,18 @@ class AppendTable(VersionedFolder):
         self.append(_without_keys_of(rows, self.read(), keys) if self.versions() else rows)
 
     def read(self) -> DataFrame:
-        return self._read_parquet(self._existing_versions().values())
+        return self.spark.read.parquet(*map(escape_glob, self._existing_versions().values()))
 
 
 class KeyedTable(VersionedFolder):
     """A Parquet table in which the latest row of each key stands.
 
     An upsert writes only the rows that changed. Every so many versions are folded into a
-    snapshot, from which later reads start. A snapshot is sorted by the ``cluster_by`` columns, so
-    that a filter on them skips most of it.
+    snapshot, from which later reads start. If ``area`` names an integer column that is the same
+    for all rows of a key, each version has a folder per area. A read of some areas then opens no
+    other, and a snapshot holds only the areas that changed since the one before.
+
+    Folders that two snapshots have superseded are removed, if this object wrote them itself.
     """
 
     def __init__(
@@ -95,20 +107,30 @@ class KeyedTable(VersionedFolder):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        cluster_by: Sequence[str] = (),
+        area: str | None = None,
         versions_per_snapshot: int = VERSIONS_PER_SNAPSHOT,
     ):
         super().__init__(spark, path)
         self._keys = keys
-        self._cluster_by = cluster_by
+        self._area = area
         self._versions_per_snapshot = versions_per_snapshot
         self._snapshots = VersionedFolder(spark, join_path(path, "snapshots"))
+        self._schema_path = join_path(path, _SCHEMA_FILE)
+        self._own_folders: set[str] = set()
+
+    def has(self, version: int) -> bool:
+        """Whether a version has been stored, even if only a snapshot holds it by now."""
+        return version in self.versions() or version <= max(self._snapshots.versions(), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Store rows with distinct keys as the next version, or the given one, and return it."""
         version = self.next_version() if version is None else version
-        stamped = rows.withColumn(VERSION_COLUMN, F.lit(version).cast("bigint"))
-        self.publish(stamped.write.parquet, version)
+        if not self.has(version):
+            stamped = rows.withColumn(VERSION_COLUMN, F.lit(version).cast("bigint"))
+            if not exists(self.spark, self._schema_path):
+                with NewTextFile(self.spark, self._schema_path) as schema:
+                    schema.write_line(", ".join(map(" ".join, stamped.dtypes)))
+            self.publish(lambda folder: self._write(stamped, folder), version)
         if version and version % self._versions_per_snapshot == 0:
             self.compact()
         return version
@@ -120,21 +142,23 @@ class KeyedTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self.read_with_version().drop(VERSION_COLUMN)
 
-    def read_with_version(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """The standing rows, with the version that wrote each.
+    def read_with_version(
+        self, areas: Collection[int] | None = None, narrow: Narrowing = lambda rows: rows
+    ) -> DataFrame:
+        """The standing rows of the given areas, or of all, with the version that wrote each.
 
         ``narrow`` selects rows before versions are resolved, which saves resolving the rest. It
         must treat all rows of a key alike.
         """
         versions = self._existing_versions()
-        start, base_folder = max(self._snapshots.versions().items(), default=min(versions.items()))
-        base = narrow(self._read_parquet([base_folder]))
-        later_folders = [folder for version, folder in versions.items() if version > start]
+        bases = self._snapshots.versions() or dict([min(versions.items())])
+        base = narrow(self._read_parquet(dict(self._parts(bases.values(), areas)).values()))
+        later_folders = [folder for version, folder in versions.items() if version > max(bases)]
         if not later_folders:
             return base
 
         # The base is the bulk of the table. It is only filtered, never sorted by version.
-        later = narrow(self._read_parquet(later_folders))
+        later = narrow(self._read_parquet(path for _, path in self._parts(later_folders, areas)))
         untouched = _without_keys_of(base, later, self._keys)
         if len(later_folders) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(VERSION_COLUMN))
@@ -143,12 +167,49 @@ class KeyedTable(VersionedFolder):
         return untouched.unionByName(later)
 
     def compact(self) -> None:
-        """Fold the versions so far into a snapshot."""
-        standing = self.read_with_version()
-        if self._cluster_by:
-            order = [*self._cluster_by, *self._keys]
-            standing = standing.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._snapshots.publish(standing.write.parquet, max(self.versions()))
+        """Fold the versions since the last snapshot into a new one."""
+        versions, earlier = self._existing_versions(), self._snapshots.versions()
+        folded = max(earlier, default=-1)
+        fresh = [folder for version, folder in versions.items() if version > folded]
+        if not fresh:
+            return
+        standing = self.read_with_version(dict(self._parts(fresh)))
+        self._snapshots.publish(lambda folder: self._write(standing, folder), max(versions))
+
+        # Reads that began before this snapshot need only what stood at the one before.
+        for version, folder in versions.items():
+            if version <= folded and folder in self._own_folders:
+                remove_tree(self.spark, folder)
+        stood = set(dict(self._parts(earlier.values())).values())
+        for folder in self._own_folders.intersection(earlier.values()):
+            parts = {path for _, path in self._parts([folder])}
+            for path in parts - stood if parts & stood else [folder]:
+                remove_tree(self.spark, path)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._area:
+            laid_out = rows.withColumn(_AREA_FOLDER, F.col(self._area))
+            laid_out.hint("rebalance", _AREA_FOLDER).write.partitionBy(_AREA_FOLDER).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        self._own_folders.add(qualified(self.spark, folder))
+
+    def _parts(
+        self, folders: Iterable[str], areas: Collection[int] | None = None
+    ) -> list[tuple[int, str]]:
+        """Each of these areas in each folder, with its path. A table without areas has one."""
+        if not self._area:
+            return [(0, folder) for folder in folders]
+        names = "*" if areas is None else f"{{{','.join(map(str, areas))}}}"
+        patterns = (join_path(escape_glob(folder), f"{_AREA_FOLDER}={names}") for folder in folders)
+        paths = (path for pattern in patterns for path in glob(self.spark, pattern))
+        return [(int(path.rpartition("=")[2]), path) for path in paths]
+
+    def _read_parquet(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = read_text(self.spark, self._schema_path), list(map(escape_glob, folders))
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,7 +56,7 @@ def keep_current(
     table = KeyedTable(spark, output, keys)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions():
+        if table.has(batch_id):
             # The rows were stored before a stop, but the state only moves on if the batch runs.
             changed.write.format("noop").mode("append").save()
         else:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from echoland.jobs.feature_table import FeatureTable
 from echoland.jobs.tiles import ingest_tiles
 from echoland.literals import literal_table
+from echoland.plans.features.queries import feature_table_refresh
 from echoland.sources.tables import read_points
 from echoland.storage import scratch
-from echoland.storage.exports import export_csv, read_csv_export
+from echoland.storage.exports import export_csv, export_word_counts, read_csv_export
 from echoland.storage.versions import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import cloud, frame, numbered, point, text_point
@@ -29,6 +30,17 @@ def test_a_csv_export_replaces_the_last_and_keeps_every_text(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_plain_readers_see_only_the_last_export_that_succeeded(spark, tmp_path):
+    for word in ("first", "second"):
+        counts = literal_table(spark, [(word, 2)], "word string, occurrences bigint")
+        export_word_counts(counts, tmp_path / "text")
+        export_csv(counts, tmp_path / "csv")
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(counts.where(F.raise_error("stopped").isNull()), tmp_path / "csv")
+    assert tuples(spark.read.text(f"{tmp_path}/text/current")) == [("('second', 2)",)]
+    assert tuples(spark.read.csv(f"{tmp_path}/csv/current", header=True)) == [("second", "2")]
+
+
 def test_a_failed_write_leaves_no_rows(spark, tmp_path):
     table = AppendTable(spark, tmp_path / "odd [name]")
     fails_at_the_end = F.assert_true(F.col("id") < 8, "stopped").isNull()
@@ -41,7 +53,7 @@ def test_a_failed_write_leaves_no_rows(spark, tmp_path):
 
 
 def test_the_latest_row_of_each_key_stands_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], cluster_by=["value"], versions_per_snapshot=2)
+    table = KeyedTable(spark, tmp_path, ["key"], versions_per_snapshot=2)
     changes = [{"a": 0, None: 0}, {"b": 1}, {"a": 2}, {None: 3, "b": 3}, {"b": 4}, {"c": 5}]
     standing = {}
     for change in changes:
@@ -53,6 +65,40 @@ def test_the_latest_row_of_each_key_stands_across_snapshots(spark, tmp_path):
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_keyed_table_folds_changed_areas_and_expires_only_its_own_folders(spark, tmp_path):
+    def upsert(table: KeyedTable, key: int, version: int) -> None:
+        table.upsert(literal_table(spark, [(key, version)], "key int, value int"), version)
+
+    earlier, table = (KeyedTable(spark, tmp_path, ["key"], "key", 2) for _ in range(2))
+    upsert(earlier, 0, version=0)
+    upsert(table, 1, version=1)
+    for version in range(2, 7):
+        upsert(table, 2, version)
+    upsert(table, 1, version=3)
+    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 6)])
+    assert list(table.versions()) == [0, 5, 6]
+    assert [path.name[-1] for path in sorted(tmp_path.glob("snapshots/*/in_area=*"))] == list("0122")
+
+
+def test_a_delivery_opens_only_the_files_of_its_own_area(spark, tmp_path):
+    points = cloud(spark, [point(1, 1), point(5001, 1), point(5001, 2), point(1, 1, 4.0)])
+    table = FeatureTable(spark, tmp_path)
+    table.apply(points.where("point_id < 3"))
+    table.apply(points.where("point_id = 3"))
+    elsewhere = list(tmp_path.glob("*/in_area=1280/*.parquet"))
+    assert len(elsewhere) == 2
+    for path in elsewhere:
+        path.write_text("corrupted for the test")
+    changed = table.changes(table.apply(points.where("point_id = 4")))
+    assert_same_rows(changed.select("point_id", "height_above_ground"), [(1, 6.0), (4, 0.0)])
+
+
+def test_a_refresh_gives_the_same_outcomes_when_run_again(spark, awkward_tables, tmp_path):
+    first = tuples(feature_table_refresh(spark, awkward_tables, tmp_path))
+    assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
+    assert_same_rows(feature_table_refresh(spark, awkward_tables, tmp_path), first)
+
+
 def test_a_feature_table_built_from_deliveries_equals_one_built_at_once(
     spark, awkward_tables, tmp_path
 ):
