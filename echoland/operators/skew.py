@@ -6,6 +6,7 @@ within one piece, and joins are keyed by piece.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from echoland.functions.conditions import same_key
+from echoland.storage.scratch import materialize
 
 LANES = 4096
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 _RUN_BITS = 12
-_LOOKUP_COPIES = 32
+_STREAM_LANES = 32
+_SIEVE_WORDS = 1 << 21
+_SIEVE_BITS_PER_KEY = 4
 _FIELD_BYTES = 16
 
 
@@ -111,6 +115,28 @@ def median_of_counts(value: str, count: str) -> Column:
     return (ranked(F.shiftright(total + 1, 1)) + ranked(F.shiftright(total, 1) + 1)) / 2
 
 
+def look_up(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: str | Sequence[str],
+    salt: Column | str,
+    how: Literal["left", "semi", "anti"] = "left",
+) -> DataFrame:
+    """Join ``values``, which has one row per key, to rows of which many may share a key.
+
+    The rows are dealt over lanes by ``salt``, and a value is copied only to the lanes in which its
+    key occurs. So a hot key is split thousands of ways, and a rare one is not copied at all. The
+    keys of a stream are not known beforehand, so there every value is copied to a few lanes.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    laned = rows.withColumn("_lane", lane_of(salt, _STREAM_LANES if rows.isStreaming else LANES))
+    if rows.isStreaming:
+        copies = values.withColumn("_lane", F.explode(F.lit(list(range(_STREAM_LANES)))))
+    else:
+        copies = laned.select(*keys, "_lane").distinct().join(values, keys)
+    return laned.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def filter_by_list(
     rows: DataFrame,
     listed: DataFrame,
@@ -120,15 +146,32 @@ def filter_by_list(
 ) -> DataFrame:
     """The rows that equal a row of ``listed`` in all its columns or, with 'anti', the others.
 
-    ``listed`` is measured, and broadcast if it is under the limit. Beyond it, it is copied to
-    several lanes and the rows are dealt over them by ``identity``, which splits hot keys.
+    ``listed`` is measured, and broadcast if it is under the limit. Beyond it, the join is by
+    lanes of ``identity``; for 'semi', only the rows that pass a Bloom filter in the scan enter it.
     """
     keys = listed.columns
     if size_in_memory(listed) <= broadcast_limit:
         return rows.join(F.broadcast(listed), keys, how).select(rows.columns)
-    copies = listed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
-    laned = rows.withColumn("_lane", lane_of(identity, _LOOKUP_COPIES))
-    return laned.join(copies, [*keys, "_lane"], how).select(rows.columns)
+    if how == "semi" and not rows.isStreaming:
+        rows = materialize(sieve(rows, listed), "sieved")
+    return look_up(rows, listed, keys, identity, how).select(rows.columns)
+
+
+def sieve(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``listed``, and few others, found without shuffling them.
+
+    Each key sets some bits in one of a fixed number of words, which bounds the broadcast. Of a
+    list of ten million keys, that lets about one other row in a hundred through.
+    """
+    digest = F.xxhash64(*listed.columns)
+    word = F.pmod(F.shiftright(digest, 32), F.lit(_SIEVE_WORDS))
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_SIEVE_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "semi")
 
 
 def size_in_memory(rows: DataFrame) -> int:

@@ -13,7 +13,9 @@ from echoland.functions.grid import centimetres, floor_div
 from echoland.kernels.nearest import match_nearest
 from echoland.operators.blocks import blocks_in_reach
 from echoland.operators.features import located
+from echoland.operators.skew import BROADCAST_LIMIT_BYTES, look_up
 from echoland.schemas import SOIL
+from echoland.storage.scratch import materialize
 
 REACH_CM = 500
 POINTS_PER_LANE = 50_000
@@ -22,11 +24,16 @@ _PART_CM = 2000
 _PARTS_PER_SIDE = 4
 _BLOCK_CM = _PART_CM * _PARTS_PER_SIDE
 _BLOCK_AXES = {"block_x": "east", "block_y": "north"}
-_MOST_CROWDED_BLOCKS = 100_000
+
+# What a block and the lanes of its 16 parts take in a join, at most.
+_BYTES_PER_BLOCK = 400
 
 
 def height_above_soil(
-    points: DataFrame, reach_cm: int = REACH_CM, points_per_lane: int = POINTS_PER_LANE
+    points: DataFrame,
+    reach_cm: int = REACH_CM,
+    points_per_lane: int = POINTS_PER_LANE,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """distance_m, soil_z and height of every located point that is not soil itself.
 
@@ -51,10 +58,14 @@ def height_above_soil(
     )
     home = {block: floor_div(F.col(axis), _BLOCK_CM) for block, axis in _BLOCK_AXES.items()}
     others = placed.where(~F.col("is_soil")).drop("is_soil").withColumns(home)
+    rows = others.unionByName(soil, allowMissingColumns=True)
+    crowded = materialize(_crowded_blocks(placed, points_per_lane), "crowded-blocks")
+    if crowded.count() * _BYTES_PER_BLOCK <= broadcast_limit:
+        rows = rows.join(F.broadcast(crowded), list(_BLOCK_AXES), "left")
+    else:
+        rows = look_up(rows, crowded, list(_BLOCK_AXES), F.struct("point_id", "east", "north"))
     return (
-        others.unionByName(soil, allowMissingColumns=True)
-        .join(F.broadcast(_crowded_blocks(placed, points_per_lane)), list(_BLOCK_AXES), "left")
-        .transform(_with_search_group, reach_cm)
+        _with_search_group(rows, reach_cm)
         .select("group", "point_id", "east", "north", "z")
         .groupBy("group")
         .applyInArrow(
@@ -74,8 +85,7 @@ def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
     """The blocks with more points than a lane takes, and the lanes that each of their parts needs.
 
     A lane gets at least as many points as its part has soil, so that the copies of the soil never
-    outweigh the points by much. The limit bounds the broadcast. A block beyond it, which holds
-    less than one in 100,000 of all points, is searched whole.
+    outweigh the points by much.
     """
     soil_spot = F.when(F.col("is_soil"), F.xxhash64("east", "north"))
     lane_size = F.greatest(F.approx_count_distinct(soil_spot, 0.3), F.lit(points_per_lane))
@@ -95,8 +105,6 @@ def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
         )
         .agg(F.sum("points").alias("points"), lanes_by_part.alias("lanes_by_part"))
         .where(F.col("points") > points_per_lane)
-        .orderBy(F.desc("points"), *_BLOCK_AXES)
-        .limit(_MOST_CROWDED_BLOCKS)
         .drop("points")
     )
 

@@ -41,6 +41,14 @@ def test_tiny_blocks_change_nothing(spark, awkward_tables, name):
     assert_same_rows(found, run_sql(awkward_tables, "FROM ${" + name + "}"))
 
 
+def test_crowded_blocks_too_many_to_broadcast_are_all_split(spark, awkward_tables, capsys):
+    points = read_points(spark, awkward_tables)
+    found = height_above_soil(points, points_per_lane=20, broadcast_limit=0)
+    found.explain()
+    assert "Limit" not in capsys.readouterr().out
+    assert_same_rows(found, run_sql(awkward_tables, "FROM ${nearest_soil_height}"))
+
+
 def winding_path(length: int) -> list[tuple[int, int]]:
     """Cells that run back and forth in rows of twenty, with an empty row between the rows."""
     cells = []

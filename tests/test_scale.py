@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from echoland.literals import literal_table
 from echoland.operators.features import with_cell_features
-from echoland.operators.skew import filter_by_list, median_of_counts, with_running_total
+from echoland.operators.skew import filter_by_list, median_of_counts, sieve, with_running_total
 from echoland.plans import all_queries
 from tests.support.compare import assert_same_rows, tuples
 
@@ -103,6 +103,15 @@ def test_a_list_too_large_to_broadcast_splits_its_hot_key(cluster, how, first_li
     assert largest_partition_share(kept) < 0.2
 
 
+def test_a_long_list_sieves_the_rows_before_any_shuffle(cluster, capsys):
+    rows, listed = cluster.range(400_000), cluster.range(0, 400_000, 10)
+    passed = sieve(rows, listed)
+    assert passed.where("id % 10 = 0").count() == 40_000 and passed.count() < 40_400
+    passed.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan[: plan.index("step=1,")]
+
+
 def test_running_totals_and_medians_carry_across_chunks(cluster):
     draw = random.Random(5)
     values = sorted(draw.sample(range(-50_000, 50_000), 200))
