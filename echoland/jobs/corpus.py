@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoland.operators.corpus import count_corpus, count_words
+from echoland.operators.corpus import tally_corpus, total_tally, without_stop_words
 from echoland.reports import report_rows
 from echoland.sources.texts import read_corpus, read_stop_list
 from echoland.storage.exports import export_word_counts
@@ -15,9 +15,10 @@ log = logging.getLogger(__name__)
 
 def save_word_counts(documents: DataFrame, stop_words: DataFrame, output: str) -> DataFrame:
     """Export the counts of the kept words, report the corpus' totals, and return the counts."""
-    counts = materialize(count_words(documents, stop_words), "word-counts")
+    tally = materialize(tally_corpus(documents), "tally")
+    counts = without_stop_words(tally.select("word", "occurrences").dropna(), stop_words, "word")
     log.info("Word counts written to %s", export_word_counts(counts, output))
-    report_rows(log, "Corpus totals", lambda: count_corpus(documents, stop_words))
+    report_rows(log, "Corpus totals", total_tally(tally, stop_words))
     return counts
 
 

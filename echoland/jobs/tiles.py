@@ -16,10 +16,10 @@ from echoland.operators.text_tiles import (
     nulls_by_file,
     prepare_for_training,
 )
-from echoland.reports import format_rows, report_rows
-from echoland.schemas import BANDS, TEXT_FIELDS, TYPED_FIELDS
+from echoland.reports import report_rows, save_report
+from echoland.schemas import BANDS, TEXT_FIELDS, TEXT_TILE_SCHEMA, TYPED_FIELDS
 from echoland.sources.listing import list_files
-from echoland.sources.tiles import read_text_tile, read_text_tiles, read_tiles
+from echoland.sources.tiles import read_listed, read_text_tile, scan_tiles
 from echoland.storage.filesystem import join_path
 from echoland.storage.scratch import materialize
 from echoland.storage.versions import AppendTable
@@ -36,18 +36,17 @@ def inspect_tiles(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     The loaded rows stay available to SQL as the view input_table.
     """
-    points = read_tiles(spark, paths).select("xyz", "intensity", "classification", *BANDS)
+    points = scan_tiles(spark, paths).select("xyz", "intensity", "classification", *BANDS)
     points.createOrReplaceTempView(INPUT_VIEW)
     log.info("Schema\n%s", points.schema.treeString())
-    report_rows(log, "First rows", lambda: points, _PREVIEW_ROWS)
-    report_rows(log, "Known classes", lambda: class_map(spark))
+    report_rows(log, "First rows", points.limit(_PREVIEW_ROWS))
+    report_rows(log, "Known classes", class_map(spark))
     return count_classes(points)
 
 
 def check_typed_nulls(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The nulls in each field of typed tiles, and the number of rows that have any."""
-    points = read_tiles(spark, paths)
-    return null_counts(points, [name for name in TYPED_FIELDS if name in points.columns])
+    return null_counts(scan_tiles(spark, paths), list(TYPED_FIELDS))
 
 
 def check_text_file(spark: SparkSession, path: str) -> DataFrame:
@@ -55,32 +54,39 @@ def check_text_file(spark: SparkSession, path: str) -> DataFrame:
     return nulls_by_file(read_text_tile(spark, path))
 
 
-def audit_train_files(stored_files: DataFrame, text_points: DataFrame, prefix: str) -> DataFrame:
-    """Check the TRAIN files under a prefix, and report the unreadable ones and those with nulls."""
+def audit_train_files(
+    stored_files: DataFrame, text_points: DataFrame, prefix: str, reports: str
+) -> DataFrame:
+    """Check the TRAIN files under a prefix.
+
+    All that cannot be read are listed in ``<reports>/unread``, and all with nulls in
+    ``<reports>/nulls``.
+    """
     under_prefix = text_points.where(F.col("file_path").startswith(prefix))
-    audit = audit_files(train_files(stored_files, prefix), under_prefix)
-    if log.isEnabledFor(logging.INFO):
-        audit = materialize(audit, "audit")
-        for status, title in (("unread", "could not be read"), ("nulls", "have nulls")):
-            files = audit.where(F.col("status") == status).select("file_path", "null_columns")
-            report_rows(log, f"{files.count()} files {title}", lambda rows=files: rows)
+    audit = materialize(audit_files(train_files(stored_files, prefix), under_prefix), "audit")
+    for status, title in (("unread", "files could not be read"), ("nulls", "files have nulls")):
+        files = audit.where(F.col("status") == status).select("file_path", "null_columns")
+        save_report(log, title, files, join_path(reports, status), logging.WARNING)
     return audit
 
 
-def audit_store(spark: SparkSession, store: str, prefix: str = "") -> DataFrame:
-    """Audit the all-text TRAIN files at any depth in a store. A bad file stops nothing."""
-    folder = join_path(store, prefix.rpartition("/")[0])
-    rows = read_text_tiles(spark, store, folder, train_only=True, skip_unreadable=True)
-    return audit_train_files(list_files(spark, store, folder), rows, prefix)
+def audit_store(spark: SparkSession, store: str, reports: str, prefix: str = "") -> DataFrame:
+    """Audit the all-text TRAIN files at any depth in a store.
+
+    A file that is damaged anywhere counts as unread, and stops nothing.
+    """
+    stored = list_files(spark, store, prefix.rpartition("/")[0])
+    files = materialize(train_files(stored, prefix), "train-files")
+    rows = read_listed(files, store, TEXT_TILE_SCHEMA).where(F.isnull("error"))
+    return audit_train_files(files, rows, prefix, reports)
 
 
-def prepare_text_tiles(text_points: DataFrame) -> DataFrame:
+def prepare_text_tiles(text_points: DataFrame, reports: str) -> DataFrame:
     """Report the classes and nulls of all-text rows, and return those fit for training."""
-    if log.isEnabledFor(logging.INFO):
-        converted = convert_fields(text_points)
-        classes = converted.groupBy("classification").count().orderBy("classification")
-        log.info("Points per class\n%s", format_rows(classes))
-        log.info("Nulls per column\n%s", format_rows(null_counts(converted, TEXT_FIELDS)))
+    labels = convert_fields(text_points, ["classification"])
+    classes = labels.groupBy("classification").count().sortWithinPartitions("classification")
+    save_report(log, "classes", classes, join_path(reports, "classes"))
+    report_rows(log, "Nulls per column", null_counts(convert_fields(text_points), TEXT_FIELDS))
     return prepare_for_training(text_points)
 
 

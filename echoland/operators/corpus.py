@@ -71,13 +71,17 @@ def most_frequent(counts: DataFrame, places: int = 10) -> DataFrame:
 
 
 def count_corpus(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """One row with the numbers of lines, words, kept words and distinct kept words.
+    """One row with the numbers of lines, words, kept words and distinct kept words."""
+    return total_tally(tally_corpus(documents), stop_words)
 
-    The corpus is read once: a text's line count travels with its first word, or with a null word
-    if it has none.
+
+def tally_corpus(documents: DataFrame) -> DataFrame:
+    """occurrences of every word, and the lines of the corpus, from one pass.
+
+    A text's line count travels with its first word, or with a null word if it has none.
     """
     text = F.col("text")
-    tally = (
+    return (
         documents.select(line_count(text).alias("lines"), text)
         .select("lines", F.posexplode_outer(words(text)).alias("place", "word"))
         .groupBy("word")
@@ -86,6 +90,9 @@ def count_corpus(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
             F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("lines"))).alias("lines"),
         )
     )
+
+
+def total_tally(tally: DataFrame, stop_words: DataFrame) -> DataFrame:
     kept = F.isnotnull("word") & F.isnull("line_text")
     stop_list = stop_words.select("line_text").distinct()
     return tally.join(stop_list, F.col("word") == F.col("line_text"), "left").agg(

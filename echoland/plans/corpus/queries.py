@@ -41,5 +41,4 @@ def text_lengths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    documents = read_table(spark, tables, "documents", spread_by="doc_id")
-    return documents, read_table(spark, tables, "stop_words")
+    return read_table(spark, tables, "documents"), read_table(spark, tables, "stop_words")

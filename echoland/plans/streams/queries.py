@@ -68,7 +68,7 @@ def stream_word_count(
 ) -> DataFrame:
     """The word and document counts of a growing corpus, without stop words."""
     return aggregates.track_words(
-        stream_table(spark, tables, "documents", spread_by="doc_id"),
+        stream_table(spark, tables, "documents"),
         read_table(spark, tables, "stop_words"),
         output or new_folder(spark, "word-counts"),
         every,

@@ -1,25 +1,33 @@
-"""Progress reports of jobs, written to Python's logging at level INFO."""
+"""What jobs report besides their results. Reports are computed whatever the level of logging."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_MOST_ROWS_SHOWN = 50
+from echoland.storage.exports import export_csv, read_csv_export
 
+_PREVIEW_ROWS = 20
 
-def format_rows(rows: DataFrame, limit: int = _MOST_ROWS_SHOWN) -> str:
-    """The first rows as an aligned table with whole values, and a mark if more follow."""
-    fetched = rows.take(limit + 1)
+
+def format_rows(rows: DataFrame, limit: int | None = None) -> str:
+    """All rows, or the first, as an aligned table with whole values and a mark if more follow."""
+    fetched = rows.collect() if limit is None else rows.take(limit + 1)
     lines = [rows.columns, *([str(value) for value in row] for row in fetched[:limit])]
     widths = [max(map(len, column)) for column in zip(*lines)]
     table = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
-    return "\n".join(table + ["..."] * (len(fetched) > limit))
+    return "\n".join(table + ["..."] * (len(fetched) == len(lines)))
+
+
+def report_rows(log: logging.Logger, title: str, rows: DataFrame) -> None:
+    """Log a table whose number of rows is fixed, such as one per column."""
+    log.info("%s\n%s", title, format_rows(rows))
 
 
-def report_rows(
-    log: logging.Logger, title: str, rows: Callable[[], DataFrame], limit: int = _MOST_ROWS_SHOWN
+def save_report(
+    log: logging.Logger, title: str, rows: DataFrame, folder: str, level: int = logging.INFO
 ) -> None:
-    """Log a small table. It is computed only if somebody is listening."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, format_rows(rows(), limit))
+    """Export a table of any size as CSV. Log its number of rows, its path and its beginning."""
+    path = export_csv(rows, folder)
+    saved = read_csv_export(rows.sparkSession, folder, dict(rows.dtypes))
+    count, preview = saved.count(), format_rows(saved, _PREVIEW_ROWS)
+    log.log(level if count else logging.INFO, "%d %s, all in %s\n%s", count, title, path, preview)

@@ -106,6 +106,10 @@ SCANNER_METADATA = (
 )
 
 TYPED_TILE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TYPED_FIELDS.items())
+
+# Tiles store their attributes at either width. These types hold both.
+WIDE_TILE_SCHEMA = TYPED_TILE_SCHEMA.replace("smallint", "int").replace("float", "double")
+
 TEXT_TILE_SCHEMA = ", ".join(f"{name} string" for name in TEXT_FIELDS)
 
 _DATA_MOVED = "struct<record_count: bigint, byte_count: bigint>"

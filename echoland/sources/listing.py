@@ -1,56 +1,43 @@
 """Recursive listings of a store, in the shape of the stored_files table."""
 
-from urllib.parse import unquote, urlsplit
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoland.functions.names import decoded_path
-from echoland.storage.filesystem import escape_glob, qualified
+from echoland.kernels.files import expand_folders
+from echoland.literals import literal_table
+from echoland.schemas import TABLE_SCHEMAS
+from echoland.storage.filesystem import qualified
 
 _SCHEME_AND_HOST = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+_LEVELS_DEALT_OUT = 2
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """The path below ``root`` of the file that a scanned row came from."""
     scanned = F.regexp_replace(decoded_path(F.col("_metadata.file_path")), _SCHEME_AND_HOST, "")
-    return _below(spark, root, scanned)
+    base = F.regexp_replace(F.lit(qualified(spark, root).rstrip("/")), _SCHEME_AND_HOST, "")
+    return F.substr(scanned, F.length(base) + 2)
 
 
-def list_files(
-    spark: SparkSession,
-    root: str,
-    folder: str | None = None,
-    ending: str = "",
-    with_empty: bool = True,
-) -> DataFrame:
-    """file_path below ``root``, size_bytes and modified_at of the files under ``folder``.
+def list_files(spark: SparkSession, root: str, folder: str = "", ending: str = "") -> DataFrame:
+    """file_path below ``root``, size_bytes and modified_at of the files in a folder of ``root``.
 
-    ``folder`` is ``root`` by default. Names that begin with a dot or an underscore are hidden, as
-    they are from every Spark reader. No file is opened. Empty files have no modified_at.
+    Tasks do the listing, and the folders of the upper levels are dealt out among them. Unlike
+    Spark's readers, it passes over neither empty files nor names that begin with a dot or an
+    underscore. No file is opened.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
-        .load(escape_glob(str(folder or root)))
-    )
-    filled = files.select(
-        relative_path(spark, root).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    if not with_empty:
-        return filled
-
-    # A scan passes over empty files, but the file index that Spark has built for it knows them.
-    indexed = pa.array([unquote(urlsplit(uri).path) for uri in files.inputFiles()], pa.string())
-    names = spark.createDataFrame(pa.table({"path": indexed})).select(
-        _below(spark, root, F.col("path")).alias("file_path")
-    )
-    return names.join(filled, "file_path", "left").fillna({"size_bytes": 0})
-
-
-def _below(spark: SparkSession, root: str, absolute: Column) -> Column:
-    base = F.regexp_replace(F.lit(qualified(spark, root).rstrip("/")), _SCHEME_AND_HOST, "")
-    return F.substr(absolute, F.length(base) + 2)
+    schema = TABLE_SCHEMAS["stored_files"]
+    expand = partial(expand_folders, root=qualified(spark, root))
+    entries = literal_table(spark, [(folder, None, None)], schema)
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = dealt_out(entries.mapInArrow(partial(expand, to_any_depth=False), schema))
+    files = entries.mapInArrow(partial(expand, to_any_depth=True), schema)
+    return files.where(F.col("file_path").endswith(ending))
+
+
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Spread paths over all cores. Spark would put so few bytes into a single task."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")

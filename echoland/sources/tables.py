@@ -1,13 +1,9 @@
 """Landed tables: a folder with one ``<name>.parquet`` file or directory per table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from echoland.schemas import TABLE_SCHEMAS
-from echoland.session import task_slots
-from echoland.storage.filesystem import escape_glob, is_file, join_path, size_in_bytes
-
-_WORTH_SPREADING_BYTES = 2 << 20
-_ROW_GROUP_BYTES = 128 << 20
+from echoland.storage.filesystem import escape_glob, is_file, join_path
 
 # By default a stream ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -17,16 +13,8 @@ def table_path(tables: str, name: str) -> str:
     return join_path(tables, f"{name}.parquet")
 
 
-def read_table(
-    spark: SparkSession, tables: str, name: str, spread_by: Column | str | None = None
-) -> DataFrame:
-    """Read a table. ``spread_by`` is for work that is costly per row, such as parsing text.
-
-    A scan cannot divide a row group. So a table that is one file, too small to have a row group
-    for every core, is dealt out by that key. Larger tables are never shuffled here.
-    """
-    path = table_path(tables, name)
-    return _spread(spark.read.parquet(escape_glob(path)), path, spread_by)
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return spark.read.parquet(escape_glob(table_path(tables, name)))
 
 
 def read_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,30 +22,15 @@ def read_points(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession,
-    tables: str,
-    name: str,
-    spread_by: Column | str | None = None,
-    files_per_batch: int = 10_000,
+    spark: SparkSession, tables: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A stream of the files that arrive in a table's directory. A single file arrives once."""
     path = table_path(tables, name)
     # The file source takes a directory or a pattern, so a lone file is given as a pattern.
     pattern = f"{name}.parque[t]" if is_file(spark, path) else f"{name}.parquet"
-    arrivals = (
+    return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", _ANY_AGE)
         .parquet(join_path(escape_glob(str(tables)), pattern))
     )
-    return _spread(arrivals, path, spread_by)
-
-
-def _spread(rows: DataFrame, path: str, key: Column | str | None) -> DataFrame:
-    spark = rows.sparkSession
-    if key is None or not is_file(spark, path):
-        return rows
-    cores = task_slots(spark)
-    if _WORTH_SPREADING_BYTES < size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, key)
-    return rows

@@ -68,5 +68,7 @@ def _read_text(spark: SparkSession, root: str, ending: str, whole: bool) -> Data
 
 
 def _empty_files(spark: SparkSession, root: str, ending: str) -> DataFrame:
-    empty = list_files(spark, root, ending=ending).where(F.col("size_bytes") == 0)
+    """A scan passes over empty files. Hidden ones are left out here, as they are there."""
+    is_hidden = F.col("file_path").rlike("(^|/)[._]")
+    empty = list_files(spark, root, ending=ending).where((F.col("size_bytes") == 0) & ~is_hidden)
     return empty.select("file_path", F.lit("").alias("value"))

@@ -1,81 +1,113 @@
 """Tile files in both layouts, read into the shape of the landed tables."""
 
 from collections.abc import Sequence
+from functools import partial
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from echoland.functions.names import base_name, decoded_path, folder_of, is_train_name
-from echoland.schemas import TEXT_FIELDS, TEXT_TILE_SCHEMA
-from echoland.sources.listing import relative_path
-from echoland.storage.filesystem import escape_glob
+from echoland.functions.names import base_name, decoded_path, folder_of
+from echoland.kernels.files import read_schemas, read_whole_files
+from echoland.schemas import TEXT_FIELDS, TEXT_TILE_SCHEMA, WIDE_TILE_SCHEMA
+from echoland.sources.listing import dealt_out, relative_path
+from echoland.storage.filesystem import escape_glob, qualified
 
-# Some typed tiles also carry X, Y and Z columns. They are unused: the position is in xyz.
-_PLACEHOLDERS = ("x", "y", "z")
+_ORIGIN = "point_id bigint, split string, file_name string"
 
 
-def read_tiles(
-    spark: SparkSession, paths: str | Sequence[str], skip_unreadable: bool = False
+def scan_tiles(
+    spark: SparkSession, paths: str | Sequence[str], fields: str = WIDE_TILE_SCHEMA
 ) -> DataFrame:
-    """Read typed tiles with their own schema from a file, a folder, a pattern or a list of them.
+    """The fields of typed tiles in a file, a folder, a pattern or a list of them.
 
-    Column names are lower-cased. Where the files lack them, split is the name of the file's
-    folder, file_name its own name, and point_id numbers its rows.
+    Tiles may differ in their schemas: attributes are read at the wider type, and a column that a
+    tile lacks is null.
     """
     paths = [paths] if isinstance(paths, (str, PathLike)) else paths
-    tiles = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("ignoreCorruptFiles", skip_unreadable)
-        .parquet(*map(str, paths))
-    )
-    stored = {name.lower(): name for name in tiles.columns}
-    if "xyz" in stored:
-        stored = {lower: name for lower, name in stored.items() if lower not in _PLACEHOLDERS}
-    path = decoded_path(F.col("_metadata.file_path"))
-    origin = {
-        "point_id": _row_number(F.substring_index(path, "/", -2)),
-        "split": base_name(folder_of(path)),
-        "file_name": base_name(path),
-    }
-    return tiles.select(
-        *(column.alias(name) for name, column in origin.items() if name not in stored),
-        *(F.col(name).alias(lower) for lower, name in stored.items()),
-    )
+    return spark.read.schema(fields).option("recursiveFileLookup", True).parquet(*map(str, paths))
+
+
+def read_tiles(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The same with each point's origin.
+
+    Where they are not stored, split is the name of the file's folder, file_name its own name, and
+    point_id numbers its rows from a hash of its whole path.
+    """
+    tiles = scan_tiles(spark, paths, f"{_ORIGIN}, {WIDE_TILE_SCHEMA}")
+    origin = _origin(decoded_path(F.col("_metadata.file_path")), F.col("_metadata.row_index"))
+    return tiles.withColumns({name: F.coalesce(name, derived) for name, derived in origin.items()})
+
+
+def read_listed(files: DataFrame, root: str, fields: str) -> DataFrame:
+    """file_path, row_index, error and the ``fields`` of the files whose file_path is listed.
+
+    Tasks open exactly these files, however many they are, each with its own schema. A file that
+    cannot be read in full, or whose values do not fit the fields, gives no data but one row with
+    the error. An absent file gives nothing.
+    """
+    schema = StructType.fromDDL(f"file_path string, row_index bigint, error string, {fields}")
+    folder = qualified(files.sparkSession, root)
+    read = partial(read_whole_files, root=folder, schema=to_arrow_schema(schema))
+    return dealt_out(files.select("file_path")).mapInArrow(read, schema)
+
+
+def read_listed_tiles(files: DataFrame, root: str, fields: str = WIDE_TILE_SCHEMA) -> DataFrame:
+    """The same for typed tiles, with point_id, split and file_name in place of row_index."""
+    rows = read_listed(files, root, fields)
+    path = F.concat(F.lit(f"{qualified(files.sparkSession, root)}/"), "file_path")
+    return rows.withColumns(_origin(path, F.col("row_index"))).drop("row_index")
+
+
+def all_tile_fields(files: DataFrame, root: str) -> str:
+    """The usual fields of a typed tile, and every other one that some of the files have."""
+    read = partial(read_schemas, root=qualified(files.sparkSession, root))
+    layouts = dealt_out(files.select("file_path")).mapInArrow(read, "schema binary").distinct()
+    stored = (pa.ipc.read_schema(pa.py_buffer(row.schema)) for row in sorted(layouts.collect()))
+    usual = StructType.fromDDL(WIDE_TILE_SCHEMA)
+
+    def others(schema: pa.Schema) -> pa.Schema:
+        """Spark has no unsigned integers."""
+        return pa.schema(
+            field.with_type(pa.int64()) if pa.types.is_unsigned_integer(field.type) else field
+            for field in schema
+            if field.name not in usual.names
+        )
+
+    merged = pa.unify_schemas([pa.schema([]), *map(others, stored)], promote_options="permissive")
+    return StructType([*usual, *from_arrow_schema(merged)]).toDDL()
 
 
 def read_text_tile(spark: SparkSession, path: str) -> DataFrame:
     """Read one tile as 22 text fields, whatever types it stores. Fails if it is unreadable."""
     return spark.read.parquet(escape_glob(str(path))).select(
-        _row_number(F.lit(str(path))).alias("row_id"),
+        _row_number(F.lit(str(path)), F.col("_metadata.row_index")).alias("row_id"),
         F.lit(str(path)).alias("file_path"),
         *(F.col(name).cast("string").alias(name) for name in TEXT_FIELDS),
     )
 
 
-def read_text_tiles(
-    spark: SparkSession,
-    root: str,
-    folder: str | None = None,
-    train_only: bool = False,
-    skip_unreadable: bool = False,
-) -> DataFrame:
-    """Read the all-text tiles at any depth under ``folder``, which is ``root`` by default.
-
-    file_path is the path below ``root``. With ``train_only``, other files are never opened.
-    """
-    tiles = (
-        spark.read.schema(TEXT_TILE_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .option("ignoreCorruptFiles", skip_unreadable)
-        .parquet(escape_glob(str(folder or root)))
-    )
-    if train_only:
-        tiles = tiles.where(is_train_name(decoded_path(F.col("_metadata.file_name"))))
+def read_text_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Read the all-text tiles at any depth under ``root``. file_path is the path below it."""
+    reader = spark.read.schema(TEXT_TILE_SCHEMA).option("recursiveFileLookup", True)
     path = relative_path(spark, root)
-    return tiles.select(_row_number(path).alias("row_id"), path.alias("file_path"), *TEXT_FIELDS)
+    row_id = _row_number(path, F.col("_metadata.row_index"))
+    return reader.parquet(escape_glob(str(root))).select(
+        row_id.alias("row_id"), path.alias("file_path"), *TEXT_FIELDS
+    )
+
+
+def _origin(path: Column, row_index: Column) -> dict[str, Column]:
+    return {
+        "point_id": _row_number(path, row_index),
+        "split": base_name(folder_of(path)),
+        "file_name": base_name(path),
+    }
 
 
-def _row_number(path: Column) -> Column:
+def _row_number(path: Column, row_index: Column) -> Column:
     """Consecutive numbers that start at a hash of the path. They are unique within a file."""
-    return F.shiftrightunsigned(F.xxhash64(path), 2) + F.col("_metadata.row_index")
+    return F.shiftrightunsigned(F.xxhash64(path), 2) + row_index

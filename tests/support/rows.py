@@ -131,3 +131,12 @@ def write_tiles(root: Path, points: list[dict]) -> str:
 
 def write_text_tile(path: Path, rows: list[dict]) -> str:
     return write_parquet(arrow_table("text_points", rows).select(list(TEXT_FIELDS)), path)
+
+
+def write_half_damaged(table: pa.Table, path: Path) -> None:
+    """A file with a sound footer and first row group, whose second row group is overwritten."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, path, row_group_size=len(table) // 2)
+    with open(path, "r+b") as tile:
+        tile.seek(pq.read_metadata(path).row_group(1).column(0).data_page_offset)
+        tile.write(b"\xff" * 30)

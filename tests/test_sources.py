@@ -2,8 +2,10 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
+from echoland.jobs.tiles import audit_store, check_typed_nulls, ingest_tiles, inspect_tiles
 from echoland.operators.manifests import choose_files
 from echoland.operators.run_records import pair_records
 from echoland.sources import event_log
@@ -12,7 +14,18 @@ from echoland.sources.stores import TileFiles
 from echoland.sources.texts import read_metric_files, read_run_logs
 from echoland.sources.tiles import read_tiles
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.rows import landscape, logged, write_tiles
+from tests.support.rows import (
+    arrow_table,
+    frame,
+    landscape,
+    logged,
+    point,
+    text_point,
+    write_half_damaged,
+    write_parquet,
+    write_text_tile,
+    write_tiles,
+)
 
 
 @pytest.fixture
@@ -31,24 +44,76 @@ def test_tiles_are_read_from_a_file_a_list_a_pattern_or_a_folder(spark, tiles):
     assert_same_rows(origins, [("train", "TRAIN-0.parquet", 500), ("val", "VAL-0.parquet", 500)])
 
 
-@pytest.mark.parametrize("most_named_files", [1000, 1])
-def test_a_store_reads_listed_tiles_once_and_skips_absent_ones(spark, tiles, most_named_files):
+@pytest.mark.parametrize("names", ["AB", "BA"])
+def test_tiles_of_different_widths_keep_their_values(spark, tmp_path, names):
+    narrow = pa.table({"Red": pa.array([7], pa.int16()), "scananglerank": pa.array([1.5], "f4")})
+    wide = pa.table({"red": pa.array([65_000], pa.int32()), "scananglerank": [0.1]})
+    for name, tile in zip(names, (narrow, wide)):
+        write_parquet(tile, tmp_path / "train" / f"{name}.parquet")
+    files = spark.createDataFrame([("train", f"{n}.parquet") for n in names], ["split", "file_name"])
+    for points in (read_tiles(spark, tmp_path), TileFiles("", str(tmp_path)).points(spark, files)):
+        assert_same_rows(points.select("red", "scananglerank"), [(7, 1.5), (65_000, 0.1)])
+
+
+def test_a_column_that_a_tile_lacks_is_null(spark, tmp_path):
+    tile = arrow_table("lidar_points", [point()] * 2)
+    write_parquet(tile.drop_columns("infrared"), tmp_path / "A.parquet")
+    write_parquet(tile, tmp_path / "B.parquet")
+    nulls = dict(tuples(check_typed_nulls(spark, tmp_path).select("column_name", "null_count")))
+    assert len(nulls) == 19 and nulls["infrared"] == sum(nulls.values()) == 2
+    assert inspect_tiles(spark, tmp_path).count() == 1
+
+
+def test_equal_file_names_in_two_stores_lose_no_row(spark, tmp_path):
+    for store in ("north", "south"):
+        write_tiles(tmp_path / store, [point()] * 100)
+        typed, text = read_tiles(spark, tmp_path / store / "train"), frame(spark, "text_points", [])
+        counts = ingest_tiles(typed, text, tmp_path / "table")
+    assert tuples(counts) == [("typed", "train/TRAIN-1.parquet", 200, 0, 0, 0)]
+
+
+def test_an_audit_names_every_bad_file_at_any_depth(spark, tmp_path, caplog):
+    with_nulls = [f"_old/a/b/c/TRAIN-{number}.parquet" for number in range(60)]
+    for name in with_nulls:
+        write_text_tile(tmp_path / "store" / name, [text_point(z="n/a")])
+    halves = arrow_table("text_points", [text_point()] * 100).drop_columns(["row_id", "file_path"])
+    write_half_damaged(halves, tmp_path / "store" / "TRAIN-half.parquet")
+
+    audit = audit_store(spark, str(tmp_path / "store"), str(tmp_path / "reports"))
+    statuses = dict.fromkeys(with_nulls, "nulls") | {"TRAIN-half.parquet": "unread"}
+    assert dict(tuples(audit.select("file_path", "status"))) == statuses
+    reported = spark.read.csv(str(tmp_path / "reports/*/current"), header=True)
+    assert {row.file_path for row in reported.collect()} == set(statuses)
+    assert "60 files have nulls" in caplog.text
+
+
+def test_a_store_reads_listed_tiles_once_and_skips_absent_ones(spark, tiles):
     names = ["TRAIN-0.parquet", "TRAIN-0.parquet", "", "TRAIN-2.parquet\r", "GONE-1.parquet"]
     (tiles / "train_files.txt").write_text("\n".join(names))
-    store = TileFiles(str(tiles), str(tiles), most_named_files=most_named_files)
+    store = TileFiles(str(tiles), str(tiles))
     points = store.points(spark, choose_files(store.manifest_lines(spark, ["train"])))
     counts = points.groupBy("file_name").count()
     assert_same_rows(counts, [("TRAIN-0.parquet", 5), ("TRAIN-2.parquet", 5)])
 
 
-def test_a_store_opens_no_tile_that_was_not_chosen(spark, tiles):
-    (tiles / "val" / "VAL-9.parquet").write_text("not a tile")
-    store = TileFiles(str(tiles), str(tiles))
-    assert store.points(spark, choose_files(store.manifest_lines(spark, ["val"]))).count() == 5
+def test_a_store_opens_no_tile_that_was_not_chosen_however_many_were(spark, tiles):
+    (tiles / "val" / "OTHER.parquet").write_text("not a tile")
+    files = spark.range(250_000).selectExpr("'val' split", "'VAL-' || id || '.parquet' file_name")
+    assert TileFiles(str(tiles), str(tiles)).points(spark, files).count() == 5
+
+
+def test_a_damaged_tile_fails_the_read_or_is_skipped_whole(spark, tiles):
+    damaged = arrow_table("lidar_points", [point()] * 100).select(["red"])
+    write_half_damaged(damaged, tiles / "train" / "TRAIN-1.parquet")
+    strict, lenient = (TileFiles(str(tiles), str(tiles), skip) for skip in (False, True))
+    files = choose_files(strict.manifest_lines(spark, ["train"]))
+    assert lenient.points(spark, files).count() == 10
+    with pytest.raises(Exception, match="train/TRAIN-1.parquet"):
+        strict.points(spark, files).count()
 
 
 def test_a_listing_has_empty_files_and_plain_names(spark, tmp_path):
-    sizes = {"a+b 100%.txt": 3, "deep/er/empty.parquet": 0, "key=value/[1].json": 1}
+    sizes = {"a+b 100%.txt": 3, "deep/er/empty.parquet": 0, "_k=v/.[1].json": 1}
     for name, size in sizes.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("x" * size)
