@@ -9,8 +9,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from echoland.cli.options import build_parser
+from echoland.kernels.files import open_folder
 from echoland.session import ClusterSettings, build_session, event_log_conf
 from echoland.storage import scratch
+from echoland.storage.filesystem import join_path
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -24,7 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 @contextmanager
 def open_session(options: Namespace, size: ClusterSettings) -> Iterator[SparkSession]:
     """An application of the given size, which removes its working tables when it ends."""
-    conf = event_log_conf(options.event_logs) if options.event_logs else {}
+    conf = {}
+    if event_logs := _event_log_folder(options):
+        files, path = open_folder(event_logs)
+        files.create_dir(path)
+        conf = event_log_conf(event_logs)
     if options.scratch:
         conf[scratch.CHECKPOINT_SETTING] = options.scratch
     conf.update(options.conf)
@@ -37,3 +43,10 @@ def open_session(options: Namespace, size: ClusterSettings) -> Iterator[SparkSes
     finally:
         scratch.release(spark)
         spark.stop()
+
+
+def _event_log_folder(options: Namespace) -> str | None:
+    """A training run takes its stage totals from an event log, so it always has one."""
+    if options.event_logs or not options.is_measured:
+        return options.event_logs
+    return join_path(options.records, "event-logs")

@@ -1,18 +1,16 @@
 """Training, scoring and studying the land-cover classifier."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echoland.operators import scores
 from echoland.operators.features import derive_features, is_usable
 from echoland.operators.filters import in_splits
-from echoland.operators.skew import run_of
 from echoland.schemas import HELD_OUT_SPLITS
 from echoland.session import ClusterSettings
 from echoland.sources.stores import LandedTiles
-from echoland.sources.tables import read_points, read_table
+from echoland.sources.tables import read_points
 from echoland.storage.exports import export_parquet, read_parquet_export
 from echoland.storage.filesystem import join_path
 from echoland.storage.scratch import new_folder
@@ -58,21 +56,14 @@ def cluster_scaling_benchmark(
     output: str | None = None,
     shares: Sequence[float] = (0.05, 0.1),
 ) -> DataFrame:
-    """Times and stage totals of recorded runs on a quarter, half and all of the session's cores."""
-    trials = sweeps.benchmark_sizes(
-        partial(sweeps.narrowed_session, spark),
-        LandedTiles(tables),
-        output or new_folder(spark, "benchmark"),
-        shares,
-        sweeps.sizes_within(spark),
-    )
-    return sweeps.trial_table(spark, trials)
+    """Times and stage totals of runs in applications of a quarter, half and all of this size."""
+    output = output or new_folder(spark, "benchmark")
+    return sweeps.benchmark_beside(spark, tables, output, shares, sweeps.sizes_within(spark))
 
 
 def single_tile_model_transfer(spark: SparkSession, tables: str) -> DataFrame:
     """How well a model trained on the largest tile classifies each of the tiles."""
-    points = read_table(spark, tables, "lidar_points", spread_by=run_of("point_id"))
-    return experiments.transfer_from_largest_tile(points)
+    return experiments.transfer_from_largest_tile(read_points(spark, tables))
 
 
 def forest_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,19 +1,25 @@
 """Series of training runs over sampling shares and cluster sizes. A failed run stops no other."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+import os
+import subprocess
+import sys
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echoland.literals import literal_table
+from echoland.operators.manifests import choose_files
 from echoland.schemas import SPLITS
-from echoland.session import PARALLELISM_SETTING, ClusterSettings, task_slots
-from echoland.sources.stores import TileStore
+from echoland.session import ClusterSettings, is_local
+from echoland.sources.stores import StoredSample, TileStore
+from echoland.storage.exports import read_parquet_export
 from echoland.storage.filesystem import join_path
-from echoland.training.concurrency import side_by_side
+from echoland.storage.scratch import materialize, shared_folder
 from echoland.training.job import RunOutcome, TrainingRun, run_training
 
 log = logging.getLogger(__name__)
@@ -25,11 +31,6 @@ Trial = tuple[TrainingRun, RunOutcome | None]
 
 _TIMES = ("time_features", "time_fit", "time_final")
 _TOTALS = ("num_stages", "num_tasks", "elapsed_time")
-_WIDTH_SETTINGS = (
-    PARALLELISM_SETTING,
-    "spark.sql.shuffle.partitions",
-    "spark.sql.files.maxPartitionNum",
-)
 
 
 def attempt(
@@ -44,18 +45,19 @@ def attempt(
 
 
 def sweep_shares(
-    spark: SparkSession,
-    store: TileStore,
-    output: str,
-    percents: Sequence[int] = SWEEP_PERCENTS,
-    at_once: int = len(SWEEP_PERCENTS),
+    spark: SparkSession, store: TileStore, output: str, percents: Sequence[int] = SWEEP_PERCENTS
 ) -> DataFrame:
-    """Train and score on each percentage of the files; a failed run's counts are null.
+    """Train and score on each percentage of the files in turn; a failed run's counts are null.
 
-    The runs share the cluster. Set ``at_once`` to 1 if their recorded times matter.
+    The samples are nested, so the store is read once, for the largest.
     """
     runs = [TrainingRun(percent / 100, ClusterSettings.of(spark)) for percent in percents]
-    outcomes = side_by_side(spark, lambda run: attempt(spark, store, output, run), runs, at_once)
+    try:
+        largest = choose_files(store.manifest_lines(spark, SPLITS), max(percents) / 100)
+        store = StoredSample.of(store, materialize(largest, "chosen-files"))
+    except Exception:
+        log.exception("The largest sample cannot be read, so each run tries its own")
+    outcomes = [attempt(spark, store, output, run) for run in runs]
 
     def row(percent: int, outcome: RunOutcome | None, split: str) -> tuple:
         if outcome is None:
@@ -78,11 +80,14 @@ def benchmark_sizes(
     shares: Sequence[float | None],
     sizes: Sequence[ClusterSettings],
 ) -> list[Trial]:
-    """Run every share at every size, one run at a time, in a session opened for that size."""
+    """Run every share at every size, one run at a time, in a session opened for that size.
+
+    The records state the size that the session was granted.
+    """
     trials: list[Trial] = []
     for size in sizes:
-        runs = [TrainingRun(share, size) for share in shares]
         with session_of_size(size) as spark:
+            runs = [TrainingRun(share, ClusterSettings.of(spark)) for share in shares]
             trials += [(run, attempt(spark, store, output, run)) for run in runs]
     return trials
 
@@ -119,7 +124,7 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 def sizes_within(spark: SparkSession) -> list[ClusterSettings]:
     """A quarter, half and all of a running application's cores, as executors times cores."""
     whole = ClusterSettings.of(spark)
-    widths = (max(1, task_slots(spark) // part) for part in (4, 2, 1))
+    widths = (max(1, whole.executors * whole.cores // part) for part in (4, 2, 1))
     sizes = (
         replace(whole, executors=max(1, width // whole.cores), cores=min(width, whole.cores))
         for width in widths
@@ -127,16 +132,36 @@ def sizes_within(spark: SparkSession) -> list[ClusterSettings]:
     return list(dict.fromkeys(sizes))
 
 
-@contextmanager
-def narrowed_session(spark: SparkSession, size: ClusterSettings) -> Iterator[SparkSession]:
-    """A session of a running application that cuts its work into only as many tasks as ``size``.
+def benchmark_beside(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    shares: Sequence[float],
+    sizes: Sequence[ClusterSettings],
+) -> DataFrame:
+    """The trial table of landed tables, from a new application of each size on the same master.
 
-    An application cannot resize its executors, but it can leave cores idle.
+    A running application cannot be resized, and a process holds only one. So this runs the
+    benchmark command in a process of its own.
     """
-    narrowed = spark.newSession()
-    for key, value in spark.conf.getAll.items() - narrowed.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            narrowed.conf.set(key, value)
-    for key in _WIDTH_SETTINGS:
-        narrowed.conf.set(key, size.executors * size.cores)
-    yield narrowed
+    trials, own = join_path(output, "trials"), ClusterSettings.of(spark)
+    options = {
+        "--tables": [tables],
+        "--records": [output],
+        "--save": [trials],
+        "--scratch": [shared_folder(spark)],
+        "--master": ["local" if is_local(spark) else spark.sparkContext.master],
+        "--shares": shares,
+        "--sizes": [f"{size.executors}x{size.cores}" for size in sizes],
+        "--executor-memory": [own.executor_memory],
+        "--driver-memory": [own.driver_memory],
+    }
+    command = [sys.executable, "-m", "echoland", "benchmark", "--quiet"]
+    for option, values in options.items():
+        if None not in values:
+            command += [option, *map(str, values)]
+    # Without the gateway's address, the process starts a JVM of its own.
+    environment = {key: value for key, value in os.environ.items() if "PYSPARK_GATEWAY" not in key}
+    environment["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[2]), *sys.path])
+    subprocess.run(command, env=environment, stdout=subprocess.DEVNULL, check=True)
+    return read_parquet_export(spark, trials)

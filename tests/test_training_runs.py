@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from echoland.jobs.runs import collect_results
 from echoland.plans.models import queries
@@ -38,6 +39,21 @@ def small_tables(spark, tmp_path_factory) -> str:
     return write_tables(folder, lidar_points=points, manifest_lines=manifest_of(points))
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """The pushed filters of each scan of lidar_points in the plans that are written from now on."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plan = explain(writer._df._jdf.queryExecution(), "formatted")
+        found.extend(re.findall(r"lidar_points.parquet]\n(.*)", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
 def test_a_run_counts_the_listed_points_and_beats_the_majority(spark, sample_tables):
     counts = f"""
         SELECT
@@ -118,8 +134,16 @@ def test_a_share_of_one_is_refused():
         TrainingRun(share=1.0)
 
 
-def test_a_sweep_draws_each_percentage_and_files_its_records(spark, small_tables, tmp_path):
+def test_a_sampled_run_scans_the_points_once_for_its_own_files(spark, small_tables, tmp_path, scans):
+    run = TrainingRun(0.05, CLUSTER, SMALL_FOREST)
+    outcome = run_training(spark, LandedTiles(small_tables), str(tmp_path), run)
+    assert len(scans) == 1 and "In(file_name" in scans[0] and "In(split" in scans[0]
+    assert "27 stage totals are blank" in Path(f"{outcome.records}.log").read_text()
+
+
+def test_a_sweep_draws_each_percentage_from_one_scan(spark, small_tables, tmp_path, scans):
     rows = queries.sampling_sweep(spark, small_tables, str(tmp_path)).collect()
+    assert len(scans) == 1
     sizes = {"train": 60, "val": 20, "test": 10}
     files = {(p, split): p * size // 100 for p in (1, 2, 5, 10) for split, size in sizes.items()}
     assert_same_rows([row[:4] for row in rows], [(*key, n, 40 * n) for key, n in files.items()])
@@ -138,9 +162,11 @@ def test_a_failed_run_stops_no_later_one(spark, empty_tables, tmp_path):
     assert tuples(found) == [(0.1, False, None), (0.2, True, 1.0)]
 
 
-def test_the_benchmark_repeats_one_job_on_more_and_more_cores(spark, small_tables):
-    rows = queries.cluster_scaling_benchmark(spark, small_tables, shares=[0.1]).collect()
+def test_the_benchmark_repeats_one_job_in_ever_larger_applications(spark, small_tables, tmp_path):
+    rows = queries.cluster_scaling_benchmark(spark, small_tables, str(tmp_path), [0.1]).collect()
+    rows.sort(key=lambda row: row.num_cores)
+    assert len(list((tmp_path / "event-logs").iterdir())) >= len(rows)
     assert [row.num_executors * row.num_cores for row in rows] == [1, 2, 4]
-    assert len({row.train_points for row in rows}) == 1 and rows[0].speedup == 1
+    assert len({(row.train_points, row.test_accuracy) for row in rows}) == 1 and rows[0].speedup == 1
     assert all(row.concluded and row.test_accuracy > 0.9 and row.num_tasks for row in rows)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
