@@ -5,10 +5,12 @@ from ast import literal_eval
 from collections.abc import Callable
 from dataclasses import replace
 from functools import wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echoland.jobs import corpus, runs, tiles
+from echoland.jobs.retile import retile_files
 from echoland.operators import run_analysis
 from echoland.operators.features import derive_features
 from echoland.plans import TOPICS, all_queries
@@ -55,11 +57,15 @@ def list_queries(session_of_size: sweeps.SessionOfSize, options: Namespace) -> N
             print(f"  {name:<28}{function.__doc__}")
 
 
-@_in_one_session
-def query(spark: SparkSession, options: Namespace) -> DataFrame:
+def query(session_of_size: sweeps.SessionOfSize, options: Namespace) -> None:
     """Run a named query on the landed tables."""
+    run = all_queries()[options.query]
     parameters = {name: _literal_or_text(value) for name, value in options.set}
-    return all_queries()[options.query](spark, options.tables, **parameters)
+    # The default output is a working folder, which is gone when the command ends.
+    if "output" in signature(run).parameters.keys() - parameters.keys():
+        raise SystemExit(f"{options.query} writes files: say where with --set output=FOLDER")
+    with session_of_size(_requested_size(options)) as spark:
+        _present(run(spark, options.tables, **parameters), options)
 
 
 @_in_one_session
@@ -76,7 +82,7 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
 @_in_one_session
 def sweep(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train and score on growing samples of the tile files, one after another."""
-    return sweeps.sweep_shares(spark, _store(options), options.records, options.percents, at_once=1)
+    return sweeps.sweep_shares(spark, _store(options), options.records, options.percents)
 
 
 def benchmark(session_of_size: sweeps.SessionOfSize, options: Namespace) -> None:
@@ -120,13 +126,13 @@ def check_file(spark: SparkSession, options: Namespace) -> DataFrame:
 @_in_one_session
 def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check every all-text TRAIN file in a store for missing and unconvertible values."""
-    return tiles.audit_store(spark, options.store, options.prefix)
+    return tiles.audit_store(spark, options.store, options.reports, options.prefix)
 
 
 @_in_one_session
 def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn all-text tiles into complete numeric rows."""
-    return tiles.prepare_text_tiles(read_text_tiles(spark, options.folder))
+    return tiles.prepare_text_tiles(read_text_tiles(spark, options.folder), options.reports)
 
 
 @_in_one_session
@@ -136,6 +142,12 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return tiles.ingest_tiles(typed, text, options.output)
 
 
+@_in_one_session
+def retile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite typed tiles as a store of 100 m blocks with margins."""
+    return retile_files(spark, options.tiles, options.output)
+
+
 @_in_one_session
 def word_count(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the words of text files, leaving out stop words."""

@@ -17,7 +17,7 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run: commands.Command) -> ArgumentParser:
         options = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(command=run)
+        options.set_defaults(command=run, is_measured=False)
         _add_common_options(options)
         return options
 
@@ -32,7 +32,7 @@ def _add_common_options(parser: ArgumentParser) -> None:
     result = parser.add_argument_group("result")
     result.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
     result.add_argument("--save", metavar="FOLDER", help="also store the whole result as Parquet")
-    result.add_argument("--quiet", action="store_true", help="skip the progress reports")
+    result.add_argument("--quiet", action="store_true", help="log only warnings and errors")
     session = parser.add_argument_group("Spark session")
     session.add_argument("--master", help="such as yarn; local runs executors times cores threads")
     session.add_argument("--executors", "--num-executors", type=int)
@@ -40,7 +40,7 @@ def _add_common_options(parser: ArgumentParser) -> None:
     session.add_argument("--executor-memory", metavar="SIZE")
     session.add_argument("--driver-memory", metavar="SIZE")
     session.add_argument("--scratch", metavar="FOLDER", help="shared folder for working tables")
-    session.add_argument("--event-logs", metavar="FOLDER", help="existing folder for task events")
+    session.add_argument("--event-logs", metavar="FOLDER", help="by default in a run's records")
     session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
 
@@ -63,6 +63,7 @@ def _add_training_commands(command: NewCommand) -> None:
     train, sweep = command("train", commands.train), command("sweep", commands.sweep)
     benchmark = command("benchmark", commands.benchmark)
     for parser in (train, sweep, benchmark):
+        parser.set_defaults(is_measured=True)
         store = parser.add_mutually_exclusive_group(required=True)
         store.add_argument("--tiles", metavar="FOLDER", help="holds train/, val/ and test/")
         store.add_argument("--tables", metavar="FOLDER", help="holds the landed tables")
@@ -97,12 +98,18 @@ def _add_tile_commands(command: NewCommand) -> None:
     audit = command("audit", commands.audit)
     audit.add_argument("store", help="a bucket or folder")
     audit.add_argument("--prefix", default="", help="only paths in the store that begin with it")
-    command("prepare", commands.prepare).add_argument("folder", help="of all-text tiles")
+    prepare = command("prepare", commands.prepare)
+    prepare.add_argument("folder", help="of all-text tiles")
+    for parser in (audit, prepare):
+        parser.add_argument("--reports", default="echoland-reports", metavar="FOLDER")
 
     ingest = command("ingest", commands.ingest)
     ingest.add_argument("--typed", nargs="+", required=True, help="files, folders or patterns")
     ingest.add_argument("--text", required=True, metavar="FOLDER", help="of all-text tiles")
-    ingest.add_argument("--output", required=True, metavar="FOLDER")
+    retile = command("retile", commands.retile)
+    retile.add_argument("tiles", help="a folder with typed tiles at any depth")
+    for parser in (ingest, retile):
+        parser.add_argument("--output", required=True, metavar="FOLDER")
 
 
 def _add_record_commands(command: NewCommand) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell
 from echoland.jobs.feature_table import FeatureTable
-from echoland.operators import feature_stats, features
+from echoland.operators import feature_stats, features, shapes
 from echoland.operators.filters import in_splits
 from echoland.schemas import FEATURES, RETURN_FEATURES, SPECTRAL_FEATURES
 from echoland.sources.tables import read_points
@@ -52,6 +52,11 @@ def spectral_indices(spark: SparkSession, tables: str) -> DataFrame:
     return points.select("point_id", *SPECTRAL_FEATURES)
 
 
+def point_shape_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each point's nearest neighbours form a line, a plane or a cloud, and how upright."""
+    return shapes.describe_surroundings(read_points(spark, tables))
+
+
 def feature_null_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each split's nulls per feature and in the label: what training would have to skip."""
     return feature_stats.count_feature_nulls(read_points(spark, tables))
@@ -79,8 +84,8 @@ def feature_table_refresh(
     """Store the features of points landed before a cutoff, merge in the rest, and show changes."""
     points = read_points(spark, tables)
     table = FeatureTable(spark, output or new_folder(spark, "feature-table"))
-    table.apply(points.where(F.col("landed_at") < cutoff))
-    refresh = table.apply(points.where(F.col("landed_at") >= cutoff))
+    table.apply(points.where(F.col("landed_at") < cutoff), version=0)
+    refresh = table.apply(points.where(F.col("landed_at") >= cutoff), version=1)
     return table.outcomes(refresh).select(
         "point_id", "height_above_ground", "local_density", "outcome"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoland.jobs.retile import retile
 from echoland.jobs.tiles import inspect_tiles
 from echoland.operators import catalog, manifests
 from echoland.operators.features import split_xyz
@@ -10,6 +11,7 @@ from echoland.operators.sampling import sample_rows
 from echoland.schemas import BANDS, POSITION
 from echoland.sources.tables import read_points, read_table, table_path
 from echoland.storage.filesystem import escape_glob
+from echoland.storage.scratch import new_folder
 
 
 def manifest_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,3 +82,8 @@ def tile_catalog(spark: SparkSession, tables: str) -> DataFrame:
 def spectral_cover(spark: SparkSession, tables: str) -> DataFrame:
     """Each tile's vegetation and water cover, estimated from its colours without labels."""
     return catalog.estimate_cover(read_points(spark, tables))
+
+
+def retile_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the points as 100 m blocks with margins, which can be processed one by one."""
+    return retile(read_points(spark, tables), output or new_folder(spark, "blocks"))

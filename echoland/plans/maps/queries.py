@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoland.operators import objects, rasters, soil
+from echoland.operators import flights, objects, rasters, soil
 from echoland.sources.tables import read_points
 
 
@@ -11,6 +11,11 @@ def land_cover_raster(spark: SparkSession, tables: str) -> DataFrame:
     return rasters.map_land_cover(read_points(spark, tables))
 
 
+def land_cover_change(spark: SparkSession, tables: str) -> DataFrame:
+    """How each 2 m cell's class and surface changed from one day of capture to the next."""
+    return flights.map_changes(read_points(spark, tables))
+
+
 def elevation_raster(spark: SparkSession, tables: str) -> DataFrame:
     """5 m maps of ground, surface and canopy height."""
     return rasters.map_elevation(read_points(spark, tables))

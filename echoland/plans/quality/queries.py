@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from echoland.jobs import tiles
-from echoland.operators import flaws, text_tiles
+from echoland.operators import flaws, flights, text_tiles
 from echoland.operators.features import located
 from echoland.operators.profiles import describe
 from echoland.schemas import BANDS, POSITION
@@ -34,15 +34,18 @@ def file_null_report(spark: SparkSession, tables: str) -> DataFrame:
     return text_tiles.nulls_by_file(_text_points(spark, tables))
 
 
-def train_files_null_audit(spark: SparkSession, tables: str, prefix: str = "text/") -> DataFrame:
+def train_files_null_audit(
+    spark: SparkSession, tables: str, prefix: str = "text/", output: str | None = None
+) -> DataFrame:
     """Whether each TRAIN file under a prefix is clean, has nulls, or could not be read."""
-    stored_files = read_table(spark, tables, "stored_files")
-    return tiles.audit_train_files(stored_files, _text_points(spark, tables), prefix)
+    stored_files, rows = read_table(spark, tables, "stored_files"), _text_points(spark, tables)
+    return tiles.audit_train_files(stored_files, rows, prefix, output or new_folder(spark, "audit"))
 
 
-def text_tile_preparation(spark: SparkSession, tables: str) -> DataFrame:
+def text_tile_preparation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The all-text tiles as complete numeric rows with a label and without scanner metadata."""
-    return tiles.prepare_text_tiles(_text_points(spark, tables))
+    reports = output or new_folder(spark, "reports")
+    return tiles.prepare_text_tiles(_text_points(spark, tables), reports)
 
 
 def describe_text_points(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,6 +62,11 @@ def tile_ingest(spark: SparkSession, tables: str, output: str | None = None) ->
     )
 
 
+def pulse_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Each flight line's laser pulses with contradictory, repeated or missing returns."""
+    return flights.audit_pulses(read_points(spark, tables))
+
+
 def repeated_points(spark: SparkSession, tables: str) -> DataFrame:
     """The points that each tile file holds more than once, which inflate its density."""
     return flaws.count_repeats(read_points(spark, tables))

@@ -1,11 +1,10 @@
 """Running totals. Each takes a stream and an output folder, and returns the stored table."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echoland.functions.aggregates import sample_std
+from echoland.functions.capture import capture_second, is_timed
 from echoland.functions.grid import LOCAL_CELL, cell, floor_div, roughness
 from echoland.functions.words import words
 from echoland.operators.corpus import without_stop_words
@@ -14,10 +13,6 @@ from echoland.operators.run_records import latest_states
 from echoland.operators.tasks import total_minutes
 from echoland.streaming.runner import keep_current
 
-# gpstime counts seconds from this moment, and is plausible above 0 and below the limit.
-GPS_EPOCH = datetime(2011, 9, 14, 1, 46, 40, tzinfo=UTC)
-GPS_TIME_LIMIT = 2_000_000_000
-
 # A point is late if it lands more than a week after its capture.
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
@@ -53,12 +48,11 @@ def track_cells(
 
 def track_capture_hours(points: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Points, late points and mean intensity per UTC hour of capture."""
-    gpstime = F.col("gpstime")
-    captured = F.floor(gpstime) + int(GPS_EPOCH.timestamp())
+    captured = capture_second()
     hour = F.timestamp_seconds(floor_div(captured, _HOUR_SECONDS) * _HOUR_SECONDS)
     is_late = F.col("landed_at") > F.timestamp_seconds(captured + LATE_AFTER_SECONDS)
     hours = (
-        points.where((gpstime > 0) & (gpstime < GPS_TIME_LIMIT))
+        points.where(is_timed())
         .groupBy(hour.alias("hour_start"))
         .agg(
             F.count("*").alias("points"),

@@ -47,6 +47,16 @@ def text_store(spark, tmp_path) -> Path:
     return store
 
 
+@pytest.fixture
+def reports(tmp_path) -> tuple:
+    return "--reports", tmp_path / "reports"
+
+
+def test_a_query_that_writes_must_be_told_where(run, awkward_tables):
+    with pytest.raises(SystemExit, match="output=FOLDER"):
+        run("query", "forest_predictions", awkward_tables)
+
+
 def test_list_names_and_describes_every_query(run):
     assert set(all_queries()) == {name for name, *description in run("list") if description[3:]}
 
@@ -92,10 +102,10 @@ def test_check_file_fails_on_an_unreadable_file(run, text_store):
         run("check-file", text_store / "broken.parquet")
 
 
-def test_audit_reports_unreadable_files_and_goes_on(run, text_store, caplog):
+def test_audit_reports_unreadable_files_and_goes_on(run, text_store, reports, caplog):
     (text_store / "lot/TRAIN-5.parquet").write_text("not a tile")
     (text_store / "lot/TRAIN-6.parquet").write_text("")
-    assert sorted(run("audit", text_store, "--prefix", "lot/")[1:]) == [
+    assert sorted(run("audit", text_store, "--prefix", "lot/", *reports)[1:]) == [
         ["lot/TRAIN-1.parquet", "1", "0", "clean"],
         ["lot/TRAIN-5.parquet", "0", "0", "unread"],
         ["lot/TRAIN-6.parquet", "0", "0", "unread"],
@@ -104,8 +114,8 @@ def test_audit_reports_unreadable_files_and_goes_on(run, text_store, caplog):
     assert "2 files could not be read" in caplog.text and "1 files have nulls" in caplog.text
 
 
-def test_prepare_reports_before_it_drops_rows(run, text_store, caplog):
-    header, *rows = run("prepare", text_store)
+def test_prepare_reports_before_it_drops_rows(run, text_store, reports, caplog):
+    header, *rows = run("prepare", text_store, *reports)
     assert len(rows) == 2 and "label" in header and "userdata" not in header
     reported = [line.split() for line in caplog.text.splitlines()]
     assert ["2.0", "5"] in reported and ["z", "3", "3", "5"] in reported
@@ -122,7 +132,7 @@ def test_word_count_writes_pairs_and_reports_totals(run, tmp_path, caplog):
     (tmp_path / "corpus.txt").write_text("The cat saw\n\nthe CAT\r\nI ran")
     (tmp_path / "stop.txt").write_text("the\nRan\n")
     run("word-count", tmp_path / "corpus.txt", tmp_path / "stop.txt", "--output", tmp_path / "out")
-    written = "".join(part.read_text() for part in tmp_path.glob("out/*/part-*"))
+    written = "".join(part.read_text() for part in tmp_path.glob("out/current/part-*"))
     assert sorted(written.splitlines()) == ["('cat', 2)", "('ran', 1)", "('saw', 1)"]
     assert ["4", "6", "4", "3"] in [line.split() for line in caplog.text.splitlines()]
 
@@ -143,20 +153,22 @@ def test_results_are_collected_and_analysed(run, tmp_path, caplog):
 
 def test_a_model_trained_in_its_own_process_is_measured_and_reused(run, tmp_path):
     tiles = write_tiles(tmp_path / "tiles", landscape({"train": 4, "val": 1, "test": 1}))
-    events, model, shared = tmp_path / "events", tmp_path / "model", tmp_path / "shared"
-    events.mkdir()
+    events, model, shared = tmp_path / "event-logs", tmp_path / "model", tmp_path / "shared"
     arguments = [
         *("train", "--tiles", tiles, "--records", tmp_path, "--model", model),
         *("--master", "local[2]", "--executors", 3, "--cores", 2, "--scratch", shared),
-        *("--event-logs", events, "--conf", "spark.sql.shuffle.partitions=2"),
+        *("--conf", "spark.sql.shuffle.partitions=2"),
     ]
     command = [sys.executable, "-m", "echoland", *map(str, arguments)]
     subprocess.run(command, cwd=Path(echoland.__file__).parents[1], check=True, timeout=300)
 
-    totals = (tmp_path / "Noneperc-3ex-2core-metrics-stagemetrics.csv").read_text()
+    totals = (tmp_path / "Noneperc-1ex-2core-metrics-stagemetrics.csv").read_text()
     [row] = csv.DictReader(totals.splitlines())
     assert tuple(row) == METRIC_HEADERS and all(cell.isdecimal() for cell in row.values())
     assert int(row["executorRunTime"]) > 0 and not list(shared.glob("echoland-*"))
+    run("results", tmp_path, "--output", tmp_path / "_results")
+    header, measured = run("analyse", tmp_path / "_results", "performance")
+    assert float(measured[header.index("cpu_utilization") - len(header)]) > 0
     header, application = run("stage-totals", events, "--output", tmp_path / "totals")
     assert int(application[header.index("num_tasks")]) >= int(row["numTasks"])
 
