@@ -15,13 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoland.llm.rows import look_up, numbered, or_empty, repeat_rows, row_key, text_digest
-from echoland.operators.skew import with_running_total
+from echoland.llm.rows import numbered, or_empty, repeat_rows, row_key, text_digest
+from echoland.operators.skew import look_up, with_running_total
 from echoland.storage.scratch import materialize
 
 _MOST_NEWTON_STEPS = 100
 _TOLERANCE = 1e-5
-_ROUNDING_PASSES = 3
 _FAR_OFF = 0.01
 _DRAWS = 1 << 52
 
@@ -196,9 +195,9 @@ def _extra_copies(rated: DataFrame, mix: Mix) -> DataFrame:
 
     They queue in Pareto order (Rosen, 1997), which picks each about as often as its fraction says,
     and are taken while they fit into the words still missing. One without which its source cannot
-    reach the target goes first. Later passes fill the gap with smaller documents, and the last
-    takes one more if that ends nearer to the target. Only while a source is far off, as one of a
-    few long documents can be, do those that were taken queue again.
+    reach the target goes first. While a source is far off, as one of a few long documents can be,
+    further passes fill its gap, and those that were taken queue again at the back. The last pass
+    takes one document more if that ends nearer to the target.
     """
     size, missing, fraction = F.col("size"), F.col("missing"), F.col("rate") % 1
     draw = (F.pmod(F.xxhash64("key", F.lit(mix.seed)), F.lit(_DRAWS)) + 0.5) / _DRAWS
@@ -213,9 +212,11 @@ def _extra_copies(rated: DataFrame, mix: Mix) -> DataFrame:
     chunk = F.floor(F.col("priority") * F.sqrt("documents"))
     extra, is_far_off = F.col("extra"), missing > _FAR_OFF * F.col("target")
 
-    taken = []
-    for passes_left in reversed(range(_ROUNDING_PASSES)):
-        room = missing if passes_left else missing + size / 2
+    taken, is_last = [], False
+    while not is_last:
+        waiting = materialize(waiting, "waiting")
+        is_last = waiting.where(is_far_off & (size <= missing)).isEmpty()
+        room = missing + size / 2 if is_last else missing
         weight = F.when(size <= room, size).otherwise(0)
         queue = with_running_total(waiting, ["stratum"], ["priority", "node"], weight, chunk)
         fits = (size <= room) & (F.col("running_total") <= room)
