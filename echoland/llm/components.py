@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoland.llm.rows import look_up
 from echoland.operators.components import connected_roots
+from echoland.operators.skew import look_up
 from echoland.storage.scratch import materialize
 
 

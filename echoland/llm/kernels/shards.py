@@ -8,18 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 
+from echoland.kernels.files import open_folder
 from echoland.llm.kernels.feistel import permute
 
-_PIECES_PER_BATCH = 1024
-
-
-def open_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Spark names it, and the path within it."""
-    if folder.startswith("file:") or "://" not in folder:
-        return LocalFileSystem(), folder.removeprefix("file:").removeprefix("//")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+_DOCUMENTS_AT_ONCE = 1024
 
 
 def compress(tokens: Iterable[np.ndarray]) -> pa.Array:
@@ -53,8 +46,8 @@ class ShardLayout:
         """
         for batch in documents:
             sequences = -(-batch["stream_tokens"][0].as_py() // self.sequence_tokens)
-            for first in range(0, len(batch), _PIECES_PER_BATCH):
-                starts, doc_ids, parts = zip(*self._pieces(batch.slice(first, _PIECES_PER_BATCH)))
+            for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                starts, doc_ids, parts = zip(*self._pieces(batch.slice(first, _DOCUMENTS_AT_ONCE)))
                 numbers, places = np.divmod(starts, self.sequence_tokens)
                 yield pa.record_batch(
                     {

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from echoland.llm.kernels.boilerplate import HostStream, pack_pages
-from echoland.llm.rows import look_up, numbers_below, or_empty
+from echoland.llm.rows import numbers_below, or_empty
 from echoland.llm.strings import host_of
-from echoland.operators.skew import BROADCAST_LIMIT_BYTES, size_in_memory
+from echoland.operators.skew import BROADCAST_LIMIT_BYTES, look_up, size_in_memory
 from echoland.storage.scratch import materialize
 
 _HOST = "host string, parts bigint, host_pages bigint"

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from echoland.llm.components import merge_groups, with_group_id
 from echoland.llm.kernels.bags import link_similar, sign_texts
-from echoland.llm.rows import look_up, numbered, numbers_below, repeat_rows, row_key, text_digest
-from echoland.operators.skew import filter_by_list
+from echoland.llm.rows import numbered, numbers_below, repeat_rows, row_key, text_digest
+from echoland.operators.skew import filter_by_list, look_up
 from echoland.storage.scratch import materialize
 
 

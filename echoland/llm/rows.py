@@ -1,10 +1,8 @@
-"""Keys, joins and samples for tables in which ids may repeat or be null and any key may be hot."""
+"""Keys, samples and copies of the rows of tables in which ids may repeat or be null."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoland.operators.skew import lane_of
-
 _DRAWS = 1 << 40
 
 
@@ -33,17 +31,6 @@ def numbers_below(end: Column | str, start: Column | int = 0) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
-def look_up(rows: DataFrame, values: DataFrame, key: str, salt: Column | str) -> DataFrame:
-    """Left-join ``values``, which has one row per key, to rows of which many may share a key.
-
-    The rows are dealt over lanes by ``salt``, and a value is copied only to the lanes in which its
-    key occurs. So a hot key is split thousands of ways, and a rare one is not copied at all.
-    """
-    laned = rows.withColumn("_lane", lane_of(salt))
-    copies = laned.select(key, "_lane").distinct().join(values, key)
-    return laned.join(copies, [key, "_lane"], "left").drop("_lane")
-
-
 def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
     """The ``most`` rows with the lowest hashes, whatever the order and partitioning of the table.
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoland.literals import literal_table
-from echoland.llm.rows import look_up, or_empty
-from echoland.operators.skew import BROADCAST_LIMIT_BYTES, size_in_memory
+from echoland.llm.rows import or_empty
+from echoland.operators.skew import BROADCAST_LIMIT_BYTES, look_up, size_in_memory
 from echoland.storage.scratch import materialize
 from echoland.storage.versions import AppendTable
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoland.llm.kernels.shards import ShardLayout, compress, open_folder
+from echoland.kernels.files import open_folder
+from echoland.llm.kernels.shards import ShardLayout, compress
 from echoland.llm.kernels.tokens import Tokenizer
 from echoland.llm.kernels.words import slices
 from echoland.llm.rows import or_empty

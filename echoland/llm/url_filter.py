@@ -15,8 +15,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoland.llm.rows import look_up
 from echoland.llm.strings import host_of, lower_ascii, path_of
+from echoland.operators.skew import look_up
 from echoland.storage.scratch import materialize
 
 # Parts of host names that mark gambling, adult, pill and spam sites.
