@@ -1,12 +1,14 @@
 """The pages of one host as a token stream: what repeats in it, and the text that remains."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
 from echoland.llm.kernels.arrays import as_lists, bounds_of, mix, owners_of, ranges
-from echoland.llm.kernels.markup import ARTICLE, FURNITURE, LINKS, TITLE, split_blocks
+from echoland.llm.kernels.markup import ARTICLE, MAIN, Facts, split_blocks
 from echoland.llm.kernels.suffixes import count_pages, suffix_array
 from echoland.llm.kernels.words import VISIBLE, hash_runs, slices, split_words, utf8
 
@@ -20,17 +22,26 @@ _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.8, 5
 def pack_pages(pages: pa.Array) -> pa.Array:
     """The blocks of each page's html, compressed for the shuffle."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    lines = ("\n".join(split_blocks(html.as_py() or "")) for html in pages)
-    return pa.array([compress(page.encode()) for page in lines], pa.binary())
+
+    def pack(html: pa.Scalar) -> bytes:
+        lines, facts = split_blocks(html.as_py() or "")
+        numbers = np.array([len(facts), *chain.from_iterable(facts)], "<i4")
+        return compress(numbers.tobytes() + "\n".join(lines).encode())
+
+    return pa.array(map(pack, pages), pa.binary())
 
 
 class HostStream:
     """The tags and words of packed pages, end to end, each page closed by a token of its own."""
 
     def __init__(self, packed: pa.ChunkedArray, length: int):
-        decompress = zstandard.ZstdDecompressor().decompress
-        pages = pa.array([decompress(page) for page in packed.to_pylist()], pa.large_string())
-        lines = pc.split_pattern(pages, "\n")
+        facts, pages = [], []
+        for page in map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()):
+            numbers = len(Facts._fields) * int.from_bytes(page[:4], "little")
+            facts.append(np.frombuffer(page, "<i4", numbers, 4))
+            pages.append(page[4 + 4 * numbers :])
+        lines = pc.split_pattern(pa.array(pages, pa.large_string()), "\n")
+        self._facts = Facts(*np.concatenate(facts).reshape(-1, len(Facts._fields)).T)
         self._length, self._lines = length, lines.flatten()
         self._blocks = lines.value_lengths().to_numpy() // 2
 
@@ -67,29 +78,9 @@ class HostStream:
         self, substrings: np.ndarray, pages: np.ndarray, host_pages: int
     ) -> tuple[pa.Array, np.ndarray]:
         """Each page's main text and number of repeated blocks, given what repeats on the host."""
-        words, page_of = self._per_line[1::2], owners_of(self._blocks)
-        data, bounds = utf8(self._lines)
-        marks = data[bounds[:-1:2]] - ord("0")
-        spread = self._spread(substrings, pages)
-
-        def per_page(chosen: np.ndarray) -> np.ndarray:
-            return np.bincount(page_of, words * chosen)[page_of]
-
-        def least_spread(chosen: np.ndarray) -> np.ndarray:
-            spreads = np.where(chosen, spread, np.inf)
-            return np.minimum.reduceat(spreads, bounds_of(self._blocks)[:-1])[page_of]
-
-        # A page that has copies shares all its blocks. Its own are then those that spread least.
-        eligible, in_article = (marks != FURNITURE) & (marks != LINKS), marks == ARTICLE
-        template = max(_TEMPLATE_SHARE * host_pages, _TEMPLATE_PAGES)
-        own = least_spread(eligible & (words >= self._length))
-        unique = eligible & (spread < 2 * np.where(own < template, own, least_spread(eligible)))
-
-        inserted = in_article & ~unique & (spread >= template)
-        article = in_article & ~(inserted & (2 * per_page(inserted) < per_page(in_article)))
-        is_marked = per_page(article) >= per_page(unique & ~in_article)
-        kept = article | unique & (~is_marked | (marks == TITLE))
-
+        spread, page_of = self._spread(substrings, pages), owners_of(self._blocks)
+        blocks = _Blocks(self._facts, self._per_line[1::2], spread, self._blocks)
+        kept = blocks.main(self._length, max(_TEMPLATE_SHARE * host_pages, _TEMPLATE_PAGES))
         texts = self._lines.take(2 * np.flatnonzero(kept) + 1).cast(pa.string())
         blocks = as_lists(texts, np.bincount(page_of[kept], minlength=len(self._blocks)))
         return pc.binary_join(blocks, "\n\n"), np.bincount(page_of, spread > 1).astype(np.int64)
@@ -112,3 +103,50 @@ class HostStream:
         is_repeated = covered > _COVERED * words
         spread = np.bincount(block_of, cover, len(words))
         return np.divide(spread, covered, out=np.ones(len(words)), where=is_repeated)
+
+
+class _Blocks:
+    """The blocks of many pages, each with its words and the number of pages that it is on."""
+
+    def __init__(self, facts: Facts, words: np.ndarray, spread: np.ndarray, per_page: np.ndarray):
+        self._facts, self._words, self._spread = facts, words, spread
+        self._page_of, self._place = owners_of(per_page), ranges(0, per_page)
+        self._starts = bounds_of(per_page)[:-1]
+
+    def main(self, long_words: int, template: float) -> np.ndarray:
+        """Which blocks are main text. ``template`` is the spread of what nearly all pages have."""
+        marks, is_title, spread = self._facts.mark, self._facts.is_title > 0, self._spread
+
+        # A page that has copies shares all its blocks. Its own are then those that spread least.
+        eligible = marks <= ARTICLE
+        own = self._least(spread, eligible & (self._words >= long_words))
+        own = np.where(own < template, own, self._least(spread, eligible))
+        unique = eligible & (spread < 2 * own)
+
+        marked = np.where(self._size(marks == ARTICLE), marks == ARTICLE, marks == MAIN)
+        inserted = marked & ~unique & (spread >= template)
+        article = marked & ~(inserted & (2 * self._size(inserted) < self._size(marked)))
+        outweighs = self._size(article) >= self._size(unique & ~marked)
+        trust_markup = outweighs | (self._size(article & is_title) > 0)
+        return np.where(trust_markup, article | unique & is_title, self._longest_run(unique))
+
+    def _longest_run(self, unique: np.ndarray) -> np.ndarray:
+        """The unique blocks from the title to the end of the element that has most of their words.
+
+        Teasers before the title and comments after the article are unique too.
+        """
+        group = np.unique(self._page_of << 32 | self._facts.container, return_inverse=True)[1]
+        weight = np.bincount(group, self._words * unique)[group]
+        body = unique & (weight == -self._least(-weight, unique))
+        place, end = self._place, -self._least(-self._facts.run_end, body)
+        titles = unique & (self._facts.is_title > 0) & (place <= self._least(place, body))
+        start = np.nan_to_num(self._least(place, titles), posinf=0)
+        return unique & (start <= place) & (place < end)
+
+    def _size(self, chosen: np.ndarray) -> np.ndarray:
+        """For each block, the words in the chosen blocks of its page."""
+        return np.bincount(self._page_of, self._words * chosen)[self._page_of]
+
+    def _least(self, values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each block, the least value among the chosen blocks of its page, or infinity."""
+        return np.minimum.reduceat(np.where(chosen, values, np.inf), self._starts)[self._page_of]

@@ -3,24 +3,24 @@
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 # What the markup says of a block. LINKS is unmarked text that lies mostly in links.
-UNMARKED, LINKS, ARTICLE, FURNITURE, TITLE = range(5)
+UNMARKED, MAIN, ARTICLE, LINKS, FURNITURE = range(5)
 
-# The header of an article, of which only the headings belong to the text.
-_BYLINE = 5
-
-# HTML elements: those that end a block, that have no end tag, and that are never main text.
+# HTML elements: those that end a block, that group blocks, that have no end tag, that are never
+# main text, and that the next of their kind closes.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINERS = frozenset("article body div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer form label menu nav object select svg template
+    video""".split()
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 
@@ -42,11 +42,25 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _STATE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-def split_blocks(html: str) -> list[str]:
-    """Two lines for each block: its mark with the tags before it, then its text.
+class Facts(NamedTuple):
+    """Where a block stands in its page.
+
+    ``container`` numbers the element that groups it with its neighbours, and ``run_end`` is the
+    number of blocks up to the end of the last element like that one.
+    """
+
+    mark: int
+    is_title: bool
+    container: int
+    run_end: int
+
+
+def split_blocks(html: str) -> tuple[list[str], list[Facts]]:
+    """Two lines for each block, the tags before it and its text, and the facts of each.
 
     A last block without text holds the closing tags.
     """
@@ -57,27 +71,41 @@ def split_blocks(html: str) -> list[str]:
             page.add_tag(tag.lower(), attributes)
         if text:
             page.add_text(text)
-    page.end_block()
-    return [*page.lines, f"{FURNITURE}{' '.join(page.tags)}", ""]
+    return page.finish()
+
+
+class _Container(NamedTuple):
+    """Containers are of one kind if they and all around them have the same names and classes."""
+
+    number: int = 0
+    kind: int = 0
+    parent: "_Container | None" = None
+
+
+class _Element(NamedTuple):
+    name: str
+    mark: int
+    container: _Container
 
 
 class _Page:
     def __init__(self):
-        self.lines, self.tags, self._texts, self._linked = [], [], [], 0
-        self._open, self._open_names = [], Counter()
-        self._mark = self._block_mark = UNMARKED
+        self._lines, self._blocks, self._tags, self._texts, self._linked = [], [], [], [], 0
+        self._open, self._open_names = [_Element("", UNMARKED, _Container())], Counter()
+        self._holder = self._open[0]
+        self._containers, self._kinds, self._run_ends = 0, {}, {}
 
     def add_text(self, text: str) -> None:
-        if self._mark == self._block_mark:
-            self._texts.append(unescape(text))
+        if self._open[-1].mark == self._holder.mark:
+            self._texts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
             if self._open_names["a"]:
                 self._linked += len(self._texts[-1].strip())
 
     def add_tag(self, tag: str, attributes: str) -> None:
         name = tag.removeprefix("/")
         if is_block := name in _BLOCKS:
-            self.end_block()
-            self.tags.append(f"<{tag}")
+            self._end_block()
+            self._tags.append(f"<{tag}")
         elif name == "br":
             self.add_text(" ")
         if name != tag:
@@ -85,52 +113,73 @@ class _Page:
         else:
             if is_block or name == "a":
                 self._close("p" if is_block else "a")
-            if name in _ENDED_BY_SIBLING and self._open and self._open[-1][0] in _ENDED_BY_SIBLING:
-                self._close(self._open[-1][0])
+            if name in _ENDED_BY_SIBLING and self._open[-1].name in _ENDED_BY_SIBLING:
+                self._close(self._open[-1].name)
             if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
-                self._open.append((name, self._mark))
-                self._mark = self._mark_inside(name, attributes)
-                self._open_names[name] += 1
+                self._start(name, attributes)
         if is_block:
-            self._block_mark = self._mark
-
-    def end_block(self) -> None:
-        if not self._texts:
-            return
+            self._holder = self._open[-1]
+
+    def finish(self) -> tuple[list[str], list[Facts]]:
+        self._end_block()
+        self._blocks.append((FURNITURE, False, _Container()))
+        facts = [
+            Facts(mark, is_title, own.number, self._run_ends.get(own.kind, len(self._blocks)))
+            for mark, is_title, own in self._blocks
+        ]
+        return [*self._lines, " ".join(self._tags), ""], facts
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            mark = FURNITURE if self._block_mark == _BYLINE else self._block_mark
-            if mark == UNMARKED and 3 * self._linked > 2 * len(text):
+            name, mark, container = self._holder
+            # Of an article's own header, only the headings belong to its text.
+            if self._open_names["header"] and name not in _HEADINGS:
+                mark = FURNITURE
+            elif mark <= MAIN and 3 * self._linked > 2 * len(text) and name != "h1":
                 mark = LINKS
-            self.lines += f"{mark}{' '.join(self.tags)}", text
-            self.tags = []
+            around = container.parent if name in _CONTAINERS else container
+            self._blocks.append((mark, name == "h1", around))
+            self._lines += " ".join(self._tags), text
+            self._tags = []
         self._texts, self._linked = [], 0
 
+    def _start(self, name: str, attributes: str) -> None:
+        named = {key: a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
+        container = self._open[-1].container
+        if name in _CONTAINERS:
+            likeness = container.kind, name, named.get("class")
+            kind = self._kinds.setdefault(likeness, len(self._kinds) + 1)
+            self._run_ends.pop(kind, None)
+            self._containers += 1
+            container = _Container(self._containers, kind, container)
+        self._open.append(_Element(name, self._mark_inside(name, named), container))
+        self._open_names[name] += 1
+
     def _close(self, name: str) -> None:
         """Close the innermost open element of this name, if any, and all that is open in it."""
         closed = None if self._open_names[name] else name
         while closed != name:
-            closed, self._mark = self._open.pop()
+            closed, _, container = self._open.pop()
             self._open_names[closed] -= 1
-
-    def _mark_inside(self, name: str, attributes: str) -> int:
-        named = {key: a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
-        if name == "main" or named.get("role") == "main":
-            return ARTICLE
-        if self._mark == FURNITURE or named and self._is_furniture(name, named):
+            if closed in _CONTAINERS:
+                self._run_ends[container.kind] = len(self._blocks)
+
+    def _mark_inside(self, name: str, named: dict[str, str]) -> int:
+        outside = self._open[-1].mark
+        if name in _BLOCKS and "main" in (name, named.get("role")) and outside != ARTICLE:
+            return MAIN
+        if outside == FURNITURE or name in _FURNITURE or self._is_furniture(name, named):
             return FURNITURE
-        if name in _FURNITURE:
-            return _BYLINE if name == "header" and self._mark == ARTICLE else FURNITURE
-        if name == "article" or name in _HEADINGS and self._mark == _BYLINE:
-            return ARTICLE
-        return TITLE if name == "h1" and self._mark == UNMARKED else self._mark
+        return ARTICLE if name == "article" else outside
 
     def _is_furniture(self, name: str, named: dict[str, str]) -> bool:
-        if "hidden" in named or _INVISIBLE.search(named.get("style", "")):
-            return True
-        names = " ".join(named[key] for key in ("class", "id", "role") if key in named)
-        in_code = self._open_names["pre"] or self._open_names["code"]
-        if not names or in_code or name in _HEADINGS or name in ("html", "body"):
-            return False
-        words = re.findall("[a-z]+", _STATE_CLASS.sub("", names))
-        is_page_header = "header" in words and self._mark == UNMARKED
+        words = [name]
+        if named:
+            if "hidden" in named or _INVISIBLE.search(named.get("style", "")):
+                return True
+            in_code = self._open_names["pre"] or self._open_names["code"]
+            if not (in_code or name in _HEADINGS or name in ("html", "body")):
+                names = " ".join(named.get(key, "") for key in ("class", "id", "role"))
+                words += re.findall("[a-z]+", _STATE_CLASS.sub("", names))
+        is_page_header = "header" in words and self._open[-1].mark == UNMARKED
         return is_page_header or not _FURNITURE_WORDS.isdisjoint(words)

@@ -25,6 +25,13 @@ SINGLE_PAGES = {
         "Title\n\ntext.\n\nend"
     ),
     "<div class='has-sidebar'><p>text<div class='sidebar'>no</div><a href=/>home</a>": "text",
+    "<div class=a><p>teaser</div><h1>Title</h1><div class=b><p>the long body</div>"
+    "<div class=b><p>more</div><div class=c><div><p>a reply</div><div><p>and one</div></div>": (
+        "Title\n\nthe long body\n\nmore"
+    ),
+    "<main><article><h1>Title</h1>text</article><div>a long reply by a reader</div>": "Title\n\ntext",
+    "<form><p>search<main><h2>Part</h2><p>some text</main></form>": "Part\n\nsome text",
+    f"<p>&#{'1' * 5000};": "\ufffd",
     f"{'<div>' * 20_000}{LONG}{'</b>' * 20_000}<p>end": f"{LONG}\n\nend",
 }
 
@@ -51,10 +58,11 @@ def test_unmarked_boilerplate_goes_by_its_count_on_the_whole_host(spark, repetit
     advert, quotation = prose(20, 3), prose(20, 4)
     own = [[prose(30, 100 + n), prose(9, 200 + n)] for n in range(60)]
     own += [[prose(40, 5)]] * 20
-    for n in range(7):
-        own[n].insert(1, quotation)
-    rows = [(n, "http://a.test", unmarked(*own[n], *[advert] * (n % 7 == 6 < 60 - n))) for n in range(80)]
-    rows[59] = (59, "http://a.test", unmarked(*own[59], advert))
+    for blocks in own[:7]:
+        blocks.insert(1, quotation)
+    # The advert is on exactly a tenth of the pages, and the quotation on one page fewer.
+    adverts = dict.fromkeys(range(10, 58, 6), [advert])
+    rows = [(n, "http://a.test", unmarked(*own[n], *adverts.get(n, []))) for n in range(80)]
     rows.append((80, "http://b.test", f"<div>{advert}</div><div>{prose(9, 6)}</div>"))
     expected = enumerate(map("\n\n".join, [*own, [advert, prose(9, 6)]]))
     found = extract_main_text(pages(spark, rows), repetition)
