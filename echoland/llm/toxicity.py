@@ -19,7 +19,6 @@ from echoland.llm.kernels.arrays import as_lists
 from echoland.llm.kernels.neighbours import Vectors
 from echoland.llm.kernels.votes import Jury, calibrated, calibration, count_terms, tf_idf
 from echoland.llm.kernels.words import folded_words, slices, tally
-from echoland.llm.rows import bounded_sample
 from echoland.storage.scratch import materialize
 
 LEAST_TOXICITY = 0.3
@@ -69,9 +68,11 @@ class ToxicityClassifier:
         vocabulary = _telling_words(examples.where(~F.col("calibrates")), most_terms)
         idf = _inverse_frequencies(documents, vocabulary)
 
-        counted = examples.withColumn("text", _term_counts(vocabulary))
-        table = bounded_sample(counted, most_examples).toArrow().flatten().sort_by("doc_id")
-        terms, counts = (table[f"text.{name}"].combine_chunks() for name in ("terms", "counts"))
+        counted = examples.withColumn("counted", _term_counts(vocabulary)).drop("text")
+        # Ids that repeat with different texts could make more examples than there are ids.
+        table = counted.orderBy(F.xxhash64("doc_id", "counted")).limit(most_examples).toArrow()
+        table = table.sort_by("doc_id")
+        terms, counts = table["counted"].combine_chunks().flatten()
         lists = terms.value_lengths(), terms.flatten(), counts.flatten()
         vectors = tf_idf(Vectors(*(values.to_numpy() for values in lists)), idf)
         doc_ids, toxic, calibrates = (
