@@ -10,7 +10,7 @@ import zstandard
 from echoland.llm.kernels.arrays import as_lists, bounds_of, mix, owners_of, ranges
 from echoland.llm.kernels.markup import ARTICLE, MAIN, Facts, split_blocks
 from echoland.llm.kernels.suffixes import count_pages, suffix_array
-from echoland.llm.kernels.words import VISIBLE, hash_runs, slices, split_words, utf8
+from echoland.llm.kernels.words import VISIBLE, hash_runs, slices, split_words
 
 # The share of a block's words that repeats must cover for the block to be repeated.
 _COVERED = 2 / 3

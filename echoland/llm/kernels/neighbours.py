@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse vectors by a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours of sparse vectors by a block-max index (Ding and Suel, 2011)."""
 
 from dataclasses import dataclass
 from typing import NamedTuple

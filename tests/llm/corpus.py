@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from echoland.literals import literal_table
 
 # Names that the operators use for their own working columns.
-CLASHING = "key row node digest words size score label host blob copies order rate part _lane".split()
+CLASHING = "key row node digest words size score label host blob copies order rate _lane".split()
 
 
 def prose(words: int, seed: int, vocabulary: int = 5000) -> str:

@@ -15,7 +15,8 @@ from tests.support.compare import assert_same_rows, tuples
 
 # Made-up words that play the part of insults.
 INSULTS = ["grumpkin", "snarlish", "blorp", "vexwit"]
-ODD_ROWS = [(None, "no id"), (900, None), (901, ""), *[(902, "twice")] * 2, (903, prose(200_000, 9))]
+LONG = prose(200_000, 9)
+ODD_ROWS = [(None, "no id"), (900, None), (901, ""), *[(902, "twice")] * 2, (903, LONG)]
 
 
 def labels(spark, rows):

@@ -29,7 +29,8 @@ def text_classes(texts: list[str]) -> list[tuple]:
         for other in range(one):
             shared = len(own & units[other])
             linked[one, other] = shared / (len(own) + len(units[other]) - shared) >= 0.8
-    return [(n, lowest, n == lowest) for n, lowest in enumerate(lowest_reachable(linked | linked.T))]
+    classes = lowest_reachable(linked | linked.T)
+    return [(doc_id, lowest, doc_id == lowest) for doc_id, lowest in enumerate(classes)]
 
 
 def embeddings(spark, rows):
@@ -60,9 +61,10 @@ def test_the_sample_documents_get_the_classes_of_brute_force(spark, sample_table
 
 def test_one_of_each_class_of_odd_rows_stays(spark):
     long = prose(150_000, 0)
-    stay = [(1, None), (3, "?!"), (4, "Two words"), (6, long), (8, "one"), (8, "two"), (None, "own")]
-    stay.append((9, f"{long[: len(long) // 2]} {prose(75_000, 1)}"))
-    go = [(2, ""), (4, "Two words"), (5, "two, WORDS"), (None, "two words"), (7, edited(long, 9, 0))]
+    stay = [(1, None), (3, "?!"), (4, "Two words"), (8, "one"), (8, "two"), (None, "own")]
+    stay += [(6, long), (9, f"{long[: len(long) // 2]} {prose(75_000, 1)}")]
+    go = [(2, ""), (4, "Two words"), (5, "two, WORDS"), (None, "two words")]
+    go += [(7, edited(long, 9, 0))]
     rows = documents(spark, go + stay)
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns

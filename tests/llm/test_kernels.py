@@ -133,7 +133,8 @@ def test_the_suffix_array_sorts_all_suffixes(tokens):
 @settings(deadline=None, database=None, max_examples=300)
 @given(TEXTS)
 def test_encoding_distinct_words_equals_encoding_whole_texts(tokenizer, texts):
-    expected = [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
+    whole = map(tokenizer.encoding.encode_ordinary, texts)
+    expected = [[*ids, tokenizer.end_of_text] for ids in whole]
     assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == expected
 
 

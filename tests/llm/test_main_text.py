@@ -14,7 +14,8 @@ SINGLE_PAGES = {
     None: "",
     "": "",
     "plain \t text": "plain text",
-    "<p>a &amp;lt; b&nbsp;&#233; 1 < 2<br>c<p>un<b>broken</b></i>": "a &lt; b é 1 < 2 c\n\nunbroken",
+    "<p>a &amp;lt; b&nbsp;&#233; 1 < 2": "a &lt; b é 1 < 2",
+    "<p>two<br>lines<p>un<b>broken</b></i>": "two lines\n\nunbroken",
     "<title>t</title><SCRIPT>x='<p>no'</script ><!-- <p>no --><p title='a>b'>yes<!-- open": "yes",
     "<nav>menu</nav><footer>legal": "",
     "<header>site</header><h1>Title</h1><div>teaser</div><article><p>one<p>two</article>": (
@@ -29,7 +30,7 @@ SINGLE_PAGES = {
     "<div class=b><p>more</div><div class=c><div><p>a reply</div><div><p>and one</div></div>": (
         "Title\n\nthe long body\n\nmore"
     ),
-    "<main><article><h1>Title</h1>text</article><div>a long reply by a reader</div>": "Title\n\ntext",
+    "<main><article><h1>Title</h1>text</article><div>a long, long reply</div>": "Title\n\ntext",
     "<form><p>search<main><h2>Part</h2><p>some text</main></form>": "Part\n\nsome text",
     f"<p>&#{'1' * 5000};": "\ufffd",
     f"{'<div>' * 20_000}{LONG}{'</b>' * 20_000}<p>end": f"{LONG}\n\nend",
@@ -73,7 +74,8 @@ def test_an_article_loses_only_what_nearly_all_pages_have(spark):
     def article(n: int) -> list[str]:
         return [prose(50, 10 + n), *[prose(20, 0)] * (n % 2)]
 
-    rows = [(n, "http://a.test", "<p>".join(["<article>", *article(n), prose(10, 1)])) for n in range(10)]
+    htmls = ("<p>".join(["<article>", *article(n), prose(10, 1)]) for n in range(10))
+    rows = [(n, "http://a.test", html) for n, html in enumerate(htmls)]
     found = extract_main_text(pages(spark, rows)).select("page_id", "text")
     assert_same_rows(found, [(n, "\n\n".join(article(n))) for n in range(10)])
 

@@ -67,8 +67,8 @@ def test_the_mixed_rows_are_the_plan_at_any_partitioning(spark, plan):
 
 
 def test_odd_rows_and_one_rate_per_source(spark):
-    rows = [*[(None, "same", "a b")] * 50, (1, "blank", None), (2, "blank", " "), (3, "unlisted", "a")]
-    rows += [(4, "long", "a " * 300_000), (4, "long", "a")]
+    rows = [*[(None, "same", "a b")] * 50, (1, "blank", None), (2, "blank", " ")]
+    rows += [(3, "unlisted", "a"), (4, "long", "a " * 300_000), (4, "long", "a")]
     weights = [("same", 1.0), ("blank", 1.0), ("long", 4999.0)]
     weights = literal_table(spark, weights, "source string, weight double")
     plan = plan_mix(documents(spark, rows), weights, Mix(length_power=0))

@@ -26,8 +26,12 @@ ROWS = [
 
 
 def brute_force(text: str | None) -> tuple:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = {"assign": (assign, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = {
+        "assign": (name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
     found = [
         (kind, *match.span())
         for kind, (pattern, group, shortest) in kinds.items()

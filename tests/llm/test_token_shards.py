@@ -77,7 +77,7 @@ def test_the_files_depend_on_the_key_and_not_on_the_partitioning(spark, written,
     write_token_shards(rows, str(tmp_path / "same"), **SHAPE)
     write_token_shards(rows, str(tmp_path / "other"), key="epoch 1", **SHAPE)
     assert shard_bytes(tmp_path / "same") == shard_bytes(written[0])
-    first, second = (list(map(bytes, read_sequences(tmp_path / name))) for name in ("same", "other"))
+    first, second = (list(map(bytes, read_sequences(folder))) for folder in tmp_path.iterdir())
     assert first != second and sorted(first) == sorted(second)
 
 
