@@ -49,7 +49,8 @@ def read_whole_files(
         return pa.record_batch([columns.get(f.name, absent).cast(f.type) for f in schema], schema)
 
     def rows_of(tile: pq.ParquetFile, path: str) -> Iterator[pa.RecordBatch]:
-        wanted, start = [name for name in tile.schema_arrow.names if name.lower() in schema.names], 0
+        wanted = [name for name in tile.schema_arrow.names if name.lower() in schema.names]
+        start = 0
         for batch in tile.iter_batches(columns=wanted, use_threads=False):
             columns = {name.lower(): batch[name] for name in wanted}
             columns["file_path"] = pa.repeat(path, len(batch))

@@ -107,10 +107,10 @@ def _visits(leaving: DataFrame, sides: DataFrame) -> DataFrame:
         leaving = leaving.withColumn(f"block_{axis}", F.explode(F.sequence(*ends)))
     visits = look_up(leaving, sides, _BLOCK, F.struct(*AXES))
     for axis in _GROUND:
-        first = F.col(f"block_{axis}") * side
-        ends = F.greatest(F.col(axis) - reach, first), F.least(F.col(axis) + reach, first + side - 1)
+        at, first = F.col(axis), F.col(f"block_{axis}") * side
+        ends = F.greatest(at - reach, first), F.least(at + reach, first + side - 1)
         visits = visits.withColumn(f"square_{axis}", F.explode(F.sequence(*map(_square_of, ends))))
-        is_own &= F.col(f"square_{axis}") == _square_of(F.col(axis))
+        is_own &= F.col(f"square_{axis}") == _square_of(at)
     return visits.where(~is_own)
 
 

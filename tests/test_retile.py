@@ -19,7 +19,8 @@ def test_a_block_is_read_alone_with_its_margin_and_a_rerun_replaces_it(spark, tm
     assert_same_rows(index, expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/current/index"), expected)
     block = spark.read.parquet(f"{tmp_path}/current/points/split=train/block_x=1/block_y=0")
-    assert_same_rows(block.select("point_id", "red", "is_margin"), [(2, 100, True), (3, 100, False)])
+    own_and_copy = [(2, 100, True), (3, 100, False)]
+    assert_same_rows(block.select("point_id", "red", "is_margin"), own_and_copy)
     assert spark.read.parquet(f"{tmp_path}/current/points").count() == 5
 
 

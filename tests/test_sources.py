@@ -50,7 +50,8 @@ def test_tiles_of_different_widths_keep_their_values(spark, tmp_path, names):
     wide = pa.table({"red": pa.array([65_000], pa.int32()), "scananglerank": [0.1]})
     for name, tile in zip(names, (narrow, wide)):
         write_parquet(tile, tmp_path / "train" / f"{name}.parquet")
-    files = spark.createDataFrame([("train", f"{n}.parquet") for n in names], ["split", "file_name"])
+    listed = [("train", f"{name}.parquet") for name in names]
+    files = spark.createDataFrame(listed, ["split", "file_name"])
     for points in (read_tiles(spark, tmp_path), TileFiles("", str(tmp_path)).points(spark, files)):
         assert_same_rows(points.select("red", "scananglerank"), [(7, 1.5), (65_000, 0.1)])
 

@@ -77,7 +77,8 @@ def test_a_keyed_table_folds_changed_areas_and_expires_only_its_own_folders(spar
     upsert(table, 1, version=3)
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 6)])
     assert list(table.versions()) == [0, 5, 6]
-    assert [path.name[-1] for path in sorted(tmp_path.glob("snapshots/*/in_area=*"))] == list("0122")
+    areas = sorted(tmp_path.glob("snapshots/*/in_area=*"))
+    assert [int(path.name[-1]) for path in areas] == [0, 1, 2, 2]
 
 
 def test_a_delivery_opens_only_the_files_of_its_own_area(spark, tmp_path):

@@ -134,7 +134,7 @@ def test_a_share_of_one_is_refused():
         TrainingRun(share=1.0)
 
 
-def test_a_sampled_run_scans_the_points_once_for_its_own_files(spark, small_tables, tmp_path, scans):
+def test_a_sampled_run_scans_once_and_for_its_own_files(spark, small_tables, tmp_path, scans):
     run = TrainingRun(0.05, CLUSTER, SMALL_FOREST)
     outcome = run_training(spark, LandedTiles(small_tables), str(tmp_path), run)
     assert len(scans) == 1 and "In(file_name" in scans[0] and "In(split" in scans[0]
@@ -167,6 +167,7 @@ def test_the_benchmark_repeats_one_job_in_ever_larger_applications(spark, small_
     rows.sort(key=lambda row: row.num_cores)
     assert len(list((tmp_path / "event-logs").iterdir())) >= len(rows)
     assert [row.num_executors * row.num_cores for row in rows] == [1, 2, 4]
-    assert len({(row.train_points, row.test_accuracy) for row in rows}) == 1 and rows[0].speedup == 1
+    assert len({(row.train_points, row.test_accuracy) for row in rows}) == 1
+    assert rows[0].speedup == 1
     assert all(row.concluded and row.test_accuracy > 0.9 and row.num_tasks for row in rows)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
