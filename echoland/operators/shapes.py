@@ -13,7 +13,7 @@ from echoland.functions.grid import centimetres, floor_div
 from echoland.kernels import shapes
 from echoland.kernels.shapes import AXES, DISTANCE_SHIFT, FARTHEST_OFFSET, MEASURES
 from echoland.operators.features import located
-from echoland.operators.skew import look_up, run_of
+from echoland.operators.skew import look_up, look_up_few, run_of
 from echoland.schemas import POSITION
 from echoland.storage.scratch import materialize
 
@@ -54,7 +54,7 @@ def describe_surroundings(
     sites = sites.withColumns({f"block_{a}": F.shiftright(a, _BLOCK_BITS) for a in _GROUND})
     sides = materialize(_square_sides(sites, sites_per_square), "sides")
     squares = {f"square_{axis}": _square_of(F.col(axis)) for axis in _GROUND}
-    sites = look_up(sites, sides, _BLOCK, F.struct(*AXES)).withColumns(squares)
+    sites = look_up_few(sites, sides, _BLOCK, F.struct(*AXES)).withColumns(squares)
     at_home = materialize(_search(sites, F.lit(reach_cm), sites, neighbours), "neighbours")
 
     is_full = F.size("nearest") == neighbours
@@ -105,7 +105,7 @@ def _visits(leaving: DataFrame, sides: DataFrame) -> DataFrame:
     for axis in _GROUND:
         ends = (floor_div(F.col(axis) + shift, side) for shift in (-reach, reach))
         leaving = leaving.withColumn(f"block_{axis}", F.explode(F.sequence(*ends)))
-    visits = look_up(leaving, sides, _BLOCK, F.struct(*AXES))
+    visits = look_up_few(leaving, sides, _BLOCK, F.struct(*AXES))
     for axis in _GROUND:
         at, first = F.col(axis), F.col(f"block_{axis}") * side
         ends = F.greatest(at - reach, first), F.least(at + reach, first + side - 1)

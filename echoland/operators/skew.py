@@ -137,6 +137,20 @@ def look_up(
     return laned.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
+def look_up_few(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: str | Sequence[str],
+    salt: Column | str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """``look_up`` for flat values that are usually few: they are broadcast if measured to be so."""
+    values = materialize(values, "values")
+    if size_in_memory(values) <= broadcast_limit:
+        return rows.join(F.broadcast(values), keys if isinstance(keys, str) else list(keys), "left")
+    return look_up(rows, values, keys, salt)
+
+
 def filter_by_list(
     rows: DataFrame,
     listed: DataFrame,

@@ -31,6 +31,7 @@ Trial = tuple[TrainingRun, RunOutcome | None]
 
 _TIMES = ("time_features", "time_fit", "time_final")
 _TOTALS = ("num_stages", "num_tasks", "elapsed_time")
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def attempt(
@@ -151,6 +152,7 @@ def benchmark_beside(
         "--save": [trials],
         "--scratch": [shared_folder(spark)],
         "--master": ["local" if is_local(spark) else spark.sparkContext.master],
+        "--conf": [f"{_PARTITIONS}={spark.conf.get(_PARTITIONS)}"],
         "--shares": shares,
         "--sizes": [f"{size.executors}x{size.cores}" for size in sizes],
         "--executor-memory": [own.executor_memory],

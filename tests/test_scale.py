@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from echoland.literals import literal_table
 from echoland.operators.features import with_cell_features
-from echoland.operators.skew import filter_by_list, median_of_counts, sieve, with_running_total
+from echoland.operators.skew import (
+    filter_by_list,
+    look_up_few,
+    median_of_counts,
+    sieve,
+    with_running_total,
+)
 from echoland.plans import all_queries
 from tests.support.compare import assert_same_rows, tuples
 
@@ -103,6 +109,14 @@ def test_a_list_too_large_to_broadcast_splits_its_hot_key(cluster, how, first_li
     assert largest_partition_share(kept) < 0.2
 
 
+def test_values_too_many_to_broadcast_reach_a_hot_key_in_every_task(cluster):
+    rows = cluster.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    values = cluster.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = look_up_few(rows, values, "key", "id", broadcast_limit=0)
+    assert_same_rows(joined, look_up_few(rows, values, "key", "id"))
+    assert largest_partition_share(joined.where("value IS NULL OR value <= 0")) < 1.5 / PARTITIONS
+
+
 def test_a_long_list_sieves_the_rows_before_any_shuffle(cluster, capsys):
     rows, listed = cluster.range(400_000), cluster.range(0, 400_000, 10)
     passed = sieve(rows, listed)
