@@ -121,7 +121,7 @@ def _token_stream(documents: DataFrame, rank_file: bytes) -> DataFrame:
             tokens = np.bincount(chunk_of, batch["n_tokens"].to_numpy()).astype(np.int64)
             yield pa.record_batch({"chunk": chunks, "n_tokens": tokens})
 
-    # A chunk is a range of hashes, so the order of the stream is the same for any number of them.
+    # A chunk is a range of hashes. Their number follows the corpus, not the cluster.
     size = documents.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
     chunk = F.shiftright("order", 63 - (size // _CHUNK_BYTES).bit_length())
     order = F.xxhash64("doc_id", or_empty("text")).alias("order")
@@ -139,9 +139,12 @@ def _token_stream(documents: DataFrame, rank_file: bytes) -> DataFrame:
         .agg(F.sum("n_tokens").alias("size"))
     )
     offsets = with_running_total(sizes, [], ["chunk"], F.col("size"))
-    in_order = Window.partitionBy("chunk").orderBy("order", "doc_id")
+    # The copies of a row are laid apart, so that they seldom share a sequence.
+    by_hash = Window.partitionBy("chunk").orderBy("order", "doc_id")
+    in_order = Window.partitionBy("chunk").orderBy("copy", "order", "doc_id")
     so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return dealt.join(offsets, "chunk", "left").select(
+    placed = dealt.join(offsets, "chunk", "left")
+    return placed.withColumn("copy", F.row_number().over(by_hash) - F.rank().over(by_hash)).select(
         "doc_id",
         "tokens",
         (F.col("running_total") - F.col("size") + so_far).alias("end"),

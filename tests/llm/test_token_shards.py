@@ -81,6 +81,12 @@ def test_the_files_depend_on_the_key_and_not_on_the_partitioning(spark, written,
     assert first != second and sorted(first) == sorted(second)
 
 
+def test_the_copies_of_a_document_lie_in_different_sequences(spark, tmp_path):
+    rows = documents(spark, [(n, prose(30, n)) for n in range(40)] * 3)
+    index = write_token_shards(rows, str(tmp_path), **SHAPE).collect()
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in index)
+
+
 def test_the_corpus_is_encoded_once(spark, tokenizer):
     assert plan_of(_token_stream(documents(spark, ROWS), tokenizer.rank_file)).count("encode(") == 1
 
