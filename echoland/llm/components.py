@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echoland.operators.components import connected_roots
-from echoland.operators.skew import look_up
+from echoland.operators.skew import look_up, look_up_few
 from echoland.storage.scratch import materialize
 
 
@@ -25,8 +25,8 @@ def merge_groups(memberships: DataFrame) -> DataFrame:
         "bridges",
     )
     merged = connected_roots(bridges, bridges.count()).withColumnRenamed("node", "first")
-    rooted = look_up(roots.select("node", "first"), materialize(merged, "merged"), "first", "node")
-    return materialize(rooted.select("node", F.coalesce("root", "first").alias("root")), "groups")
+    rooted = look_up_few(roots.select("node", "first"), merged, "first", "node")
+    return rooted.select("node", F.coalesce("root", "first").alias("root"))
 
 
 def with_group_id(rows: DataFrame, identity: str, name: str) -> DataFrame:

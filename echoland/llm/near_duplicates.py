@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from echoland.llm.components import merge_groups, with_group_id
 from echoland.llm.kernels.bags import link_similar, sign_texts
 from echoland.llm.rows import numbered, numbers_below, repeat_rows, row_key, text_digest
-from echoland.operators.skew import filter_by_list, look_up
+from echoland.operators.skew import filter_by_list, look_up, look_up_few
 from echoland.storage.scratch import materialize
 
 
@@ -52,10 +52,11 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     texts = documents.select("doc_id", text_digest().alias("digest"), "text")
     signed = texts.withColumn("signed", _sign(likeness)).select("doc_id", "digest", "signed.*")
     rows = materialize(numbered(signed), "signatures")
-    distinct = materialize(rows.groupBy("digest").agg(F.min("node").alias("node")), "texts")
+    first = F.min_by(F.struct("node", "doc_id", "shingles", "bands"), "node").alias("first")
+    distinct = materialize(rows.groupBy("digest").agg(first).select("digest", "first.*"), "texts")
 
-    stars = _stars(rows.join(distinct, "node", "semi"), likeness)
-    wanted = rows.join(stars, "node", "semi").select("node", _source_row())
+    stars = _stars(distinct, likeness)
+    wanted = distinct.join(stars, "node", "semi").select("node", _source_row())
     bodies = _fetch(texts, materialize(wanted, "candidates"))
 
     leads, blocks = F.col("node") == F.col("leader"), F.col("blocks")
@@ -120,8 +121,8 @@ def _stars(texts: DataFrame, likeness: Likeness) -> DataFrame:
     members = entries.join(leaders, "bucket").select("leader", "node", "shingles").distinct()
     members = materialize(members, "members")
     blocks = _blocks_for(F.count("*"), F.sum("shingles"), likeness)
-    sizes = members.groupBy("leader").agg(blocks.alias("blocks"))
-    return materialize(look_up(members, sizes, "leader", "node"), "stars")
+    large = members.groupBy("leader").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
+    return look_up_few(members, large, "leader", "node").fillna({"blocks": 1})
 
 
 def _blocks_for(texts: Column, shingles: Column, likeness: Likeness) -> Column:
@@ -142,7 +143,7 @@ def _unsettled(stars: DataFrame, groups: DataFrame, likeness: Likeness) -> DataF
     if stars.isEmpty():
         return stars
     members = stars.drop("blocks").join(groups, "node", "left")
-    members = members.withColumn("root", F.coalesce("root", "node"))
+    members = materialize(members.withColumn("root", F.coalesce("root", "node")), "large-stars")
     largest = F.max(F.struct("texts", "shingles", "root"))
     outside = (F.sum(name) - largest[name] for name in ("texts", "shingles"))
     layouts = (
@@ -157,8 +158,8 @@ def _unsettled(stars: DataFrame, groups: DataFrame, likeness: Likeness) -> DataF
     )
     inner, outer = F.col("inner"), F.col("outer")
     block = F.when(F.col("root") == F.col("main"), outer + _one_of(inner)).otherwise(_one_of(outer))
-    laid_out = look_up(members, layouts, "leader", "node").where(outer > 0)
-    return materialize(laid_out.withColumn("block", block), "unsettled")
+    laid_out = look_up_few(members, layouts, "leader", "node")
+    return laid_out.where(outer > 0).withColumn("block", block)
 
 
 def _pairs_of_blocks() -> Column:
