@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.llm.rows import numbered, or_empty, repeat_rows, row_key, text_digest
-from echoland.operators.skew import look_up, with_running_total
+from echoland.operators.skew import look_up_few, with_running_total
 from echoland.storage.scratch import materialize
 
 _MOST_NEWTON_STEPS = 100
@@ -83,7 +83,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
             (F.sum(_words() * F.ceil(rate)) - F.col("target")).alias("spare"),
         )
     )
-    rated = materialize(look_up(sized, floors, "stratum", "key").withColumn("rate", rate), "rates")
+    rated = look_up_few(sized, floors, "stratum", "node").withColumn("rate", rate)
     copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
     return rated.join(_extra_copies(rated, mix), "node", "left").select(
         "doc_id", "key", "size", "source_size", "target", "rate", copies.alias("copies")
@@ -153,7 +153,10 @@ def _targets(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _balance(histogram: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
-    """Find each source's tilt by Newton's method, within a bracket that holds the solution."""
+    """Find the tilts at which the dual's gradient, the words taken less the target, is zero.
+
+    A Newton step that leaves the bracket known to hold the solution halves the bracket instead.
+    """
     fixed = ["stratum", "source_size", "documents", "target"]
     log_ratio = F.log(F.try_divide("target", "source_size"))
     ends = log_ratio / F.col("least_lever"), log_ratio / F.col("most_lever")
@@ -171,18 +174,13 @@ def _balance(histogram: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     newton = tilt - F.try_divide(gradient, "hessian")
     stepped = F.when((low < newton) & (newton < high), newton)
     stepped = stepped.otherwise(F.signum(tilt) * F.sqrt(low * high))
+    derivatives = (
+        (F.sum(_words() * rate) - F.col("target")).alias("gradient"),
+        F.sum(F.when(rate < mix.most_copies, _words() * _lever(mix) * rate)).alias("hessian"),
+    )
     for _ in range(_MOST_NEWTON_STEPS):
-        measured = materialize(
-            histogram.join(state, "stratum")
-            .groupBy(*state.columns)
-            .agg(
-                (F.sum(_words() * rate) - F.col("target")).alias("gradient"),
-                F.sum(F.when(rate < mix.most_copies, _words() * _lever(mix) * rate)).alias(
-                    "hessian"
-                ),
-            ),
-            "tilts",
-        )
+        by_source = histogram.join(state, "stratum").groupBy(*state.columns)
+        measured = materialize(by_source.agg(*derivatives), "tilts")
         if measured.where(is_open).isEmpty():
             return measured.select(*fixed, "tilt")
         moved = F.when(is_open, stepped).otherwise(tilt)
@@ -209,7 +207,7 @@ def _extra_copies(rated: DataFrame, mix: Mix) -> DataFrame:
         F.floor("rate").alias("copies"),
     )
     # A source's chunks, and the rows in each, are both about the root of its number of documents.
-    chunk = F.floor(F.col("priority") * F.sqrt("documents"))
+    chunk = F.floor(F.col("priority") * F.sqrt("documents") / 8)
     extra, is_far_off = F.col("extra"), missing > _FAR_OFF * F.col("target")
 
     taken, is_last = [], False
@@ -230,7 +228,7 @@ def _extra_copies(rated: DataFrame, mix: Mix) -> DataFrame:
             "priority": F.col("priority") + _WHOLE_QUEUE * extra,
         }
         waiting = (
-            look_up(queue, used, "stratum", "node")
+            look_up_few(queue, used, "stratum", "node")
             .withColumns(moved_on)
             .where((size < 2 * missing) & (F.col("copies") < mix.most_copies))
             .where((extra == 0) | is_far_off)
