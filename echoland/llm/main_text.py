@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from echoland.llm.kernels.boilerplate import HostStream, pack_pages
 from echoland.llm.rows import numbers_below, or_empty
 from echoland.llm.strings import host_of
-from echoland.operators.skew import BROADCAST_LIMIT_BYTES, look_up, size_in_memory
-from echoland.storage.scratch import materialize
+from echoland.operators.skew import look_up_few
 
 _HOST = "host string, parts bigint, host_pages bigint"
 
@@ -36,7 +35,7 @@ class Repetition:
 
     tokens: int = 8
     share: float = 0.1
-    part_bytes: int = 2 << 20
+    part_bytes: int = 512 << 10
     part_pages: int = 50
 
 
@@ -106,16 +105,12 @@ def _packed_parts(pages: DataFrame, repetition: Repetition) -> DataFrame:
     )
     by_size = F.ceil(F.sum(F.octet_length("html") + 1) / repetition.part_bytes)
     by_count = F.floor(F.count("*") / repetition.part_pages)
-    large = materialize(
+    large = (
         hosted.groupBy("host")
         .agg(F.least(by_size, by_count).alias("parts"), F.count("*").alias("host_pages"))
-        .where(F.col("parts") > 1),
-        "large-hosts",
+        .where(F.col("parts") > 1)
     )
-    if size_in_memory(large) <= BROADCAST_LIMIT_BYTES:
-        sized = hosted.join(F.broadcast(large), "host", "left")
-    else:
-        sized = look_up(hosted, large, "host", "page")
+    sized = look_up_few(hosted, large, "host", "page")
     parts = F.coalesce("parts", F.lit(1))
     return sized.select(
         "host",
