@@ -1,12 +1,12 @@
 """Run a stream into versioned tables, with every batch stored exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from echoland.literals import literal_table
+from echoland.session import default_settings
 from echoland.storage.filesystem import join_path
 from echoland.storage.versions import KeyedTable
 
@@ -34,7 +34,7 @@ def run_batches(
     looking for more until the query is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _defaults(stream.sparkSession, _LARGE_STATE):
+    with _starting, default_settings(stream.sparkSession, _LARGE_STATE):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", join_path(output, "_checkpoint"))
@@ -64,16 +64,3 @@ def keep_current(
 
     run_batches(aggregate, output, upsert, every)
     return table.read() if table.versions() else literal_table(spark, [], aggregate.schema)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the context only."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
