@@ -86,7 +86,7 @@ def _fit(vectors: DataFrame, dimensions: int, count: int, search: VectorSearch)
     lists = max(min(math.isqrt(count), affordable // _SAMPLE_PER_CENTRE), 1)
     size = min(_SAMPLE_PER_CENTRE * max(lists, CODEWORDS), affordable)
     sample = bounded_sample(vectors.select("vec_id", "embedding"), size, search.seed).toArrow()
-    points = unit(as_matrix(sample["embedding"], dimensions))
+    points = unit(as_matrix(sample["embedding"].combine_chunks(), dimensions))
     return Quantiser.fit(points, lists, search.threshold, search.recall, search.seed)
 
 

@@ -21,10 +21,9 @@ _CELLS_AT_ONCE = 1 << 21
 _SLACK = 1e-3
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Vectors in double precision, each scaled by a power of two so that its square is finite."""
-    flat = pa.chunked_array([vectors]).combine_chunks().flatten()
-    matrix = flat.to_numpy().astype(float).reshape(-1, dimensions)
+    matrix = vectors.flatten().to_numpy().astype(float).reshape(-1, dimensions)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -108,7 +107,10 @@ class Quantiser:
 
     def _links(self, visitors: pa.Table, members: pa.Table) -> list[np.ndarray]:
         dimensions, centroid = self.centroids.shape[1], self.centroids[members["list"][0].as_py()]
-        asking, stored = (as_matrix(side["embedding"], dimensions) for side in (visitors, members))
+        asking, stored = (
+            as_matrix(side["embedding"].combine_chunks(), dimensions)
+            for side in (visitors, members)
+        )
         codes = utf8(members["code"].combine_chunks())[0].reshape(len(members), -1)
 
         estimates = np.zeros((len(members), len(visitors)), np.float32)
