@@ -17,19 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from echoland.functions.grid import floor_div
 from echoland.kernels.files import open_folder
 from echoland.llm.kernels.shards import ShardLayout, compress
 from echoland.llm.kernels.tokens import Tokenizer
 from echoland.llm.kernels.words import slices
 from echoland.llm.rows import or_empty
 from echoland.operators.skew import with_running_total
+from echoland.session import default_settings
 from echoland.storage.filesystem import NewTextFile, escape_glob, glob, join_path, qualified
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# A Python worker keeps several times the memory of its largest batch, long after the task.
+_BYTES_AT_ONCE = 4 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ONCE * 3 // 4)}
+
 _LAYOUT_FILE = "layout.json"
 _CHUNK_BYTES = 1 << 20
-_BYTES_AT_ONCE = 16 << 20
 _PIECE = "slot bigint, sequence bigint, place bigint, doc_ids array<bigint>, tokens binary"
 _INDEX = (
     "slot bigint, sequence bigint, file_name string, byte_offset bigint, n_tokens bigint, "
@@ -65,15 +70,17 @@ def write_token_shards(
     ids = tokenizer.dtype, tokenizer.end_of_text
     layout = ShardLayout(sequence_tokens, shard_sequences, *ids, key)
 
-    index = join_path(folder, "index")
-    (
+    written = (
         _token_stream(documents, tokenizer.rank_file)
         .mapInArrow(lambda batches: layout.cut(batches), _PIECE)
-        .withColumn("shard", F.expr(f"slot div {shard_sequences}"))
+        .withColumn("shard", floor_div(F.col("slot"), shard_sequences).cast("int"))
+        .repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
         .groupBy("shard")
         .applyInArrow(lambda pieces: layout.write(pieces, folder), _INDEX)
-        .write.parquet(index)
     )
+    index = join_path(folder, "index")
+    with default_settings(spark, _SMALL_BATCHES):
+        written.write.parquet(index)
     sequences = spark.read.schema(_INDEX).parquet(escape_glob(index))
     # Written last, so that readers never take up a folder that is unfinished.
     with NewTextFile(spark, join_path(folder, _LAYOUT_FILE)) as description:
