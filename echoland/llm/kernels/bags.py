@@ -9,7 +9,7 @@ from echoland.llm.kernels.words import Tally, folded_words, hash_runs, slices, t
 
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 _MOST_POINTS_PER_STEP = 256
-_CELLS_AT_ONCE = 1 << 22
+_CELLS_AT_ONCE = 1 << 20
 
 
 def shingle_bags(texts: pa.Array, length: int) -> Tally:
@@ -97,13 +97,18 @@ def weighted_jaccard(texts: pa.Array, length: int) -> np.ndarray:
         holds[owners[start:end], columns[start:end] - first] = 1
         overlaps += holds @ holds.T
     np.fill_diagonal(overlaps, sizes)
-    return overlaps / (sizes[:, None] + sizes - overlaps)
+    for size, row in zip(sizes, overlaps):
+        row /= size + sizes - row
+    return overlaps
 
 
 def link_similar(block: pa.Table, length: int, threshold: float) -> pa.Table:
     """The (node, root) of each text of a block that is similar enough to another one."""
     block = block.sort_by("node")
     similar = weighted_jaccard(block["text"].combine_chunks(), length) >= threshold
-    roots = lowest_connected(len(block), *np.nonzero(np.tril(similar, -1)))
+    # Each text joins the first that it is like. In a crowd, few of the links remain after that.
+    first = similar.argmax(axis=1)
+    one, other = np.nonzero(similar & (first[:, None] < first))
+    roots = lowest_connected(len(block), first[one], first[other])[first]
     nodes, linked = block["node"].to_numpy(), similar.sum(axis=1) > 1
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
