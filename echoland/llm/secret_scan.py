@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from echoland.literals import literal_table
 from echoland.llm.rows import or_empty
-from echoland.operators.skew import BROADCAST_LIMIT_BYTES, look_up, size_in_memory
+from echoland.operators.skew import filter_by_list, look_up
 from echoland.storage.scratch import materialize
 from echoland.storage.versions import AppendTable
 
@@ -93,12 +93,12 @@ class SecretLedger:
         )
         paths = materialize(blobs.drop("text"), "paths")
         pending = materialize(self._pending(paths), "pending")
-        if size := size_in_memory(pending.select("blob")):
-            texts = blobs.drop("path")
-            if size <= BROADCAST_LIMIT_BYTES:
-                # Few blobs are new, so the others' texts need not enter the shuffle.
-                texts = texts.join(F.broadcast(pending.select("blob")), "blob", "semi")
-            self._table.append(self._scan(texts.dropDuplicates(["blob"]).join(pending, "blob")))
+        if due := pending.count():
+            if 2 * due < paths.count():
+                # Most rows hold a known blob, so their texts are kept out of the shuffle.
+                blobs = filter_by_list(blobs, pending.select("blob"), "path")
+            texts = blobs.drop("path").dropDuplicates(["blob"])
+            self._table.append(self._scan(texts.join(pending, "blob")))
 
         spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
         return look_up(paths, self._spans(), "blob", "path").select("path.*", "blob", spans)
