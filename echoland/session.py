@@ -34,7 +34,7 @@ class ClusterSettings:
         """The size of a running session. A local one is one executor, whatever it asked for."""
         conf, slots = spark.sparkContext.getConf(), spark.sparkContext.defaultParallelism
         cores = slots if is_local(spark) else int(conf.get("spark.executor.cores") or slots)
-        # The driver is listed along with the executors that have registered.
+        # This process is listed along with the executors that have registered.
         executors = len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1
         memory = conf.get("spark.executor.memory"), conf.get("spark.driver.memory")
         return cls(max(executors, 1), cores, *memory)
