@@ -7,25 +7,25 @@ import pyarrow as pa
 
 from echoland.llm.kernels.arrays import GOLDEN, as_lists, bounds_of, logistic, mix, owners_of
 from echoland.llm.kernels.neighbours import BlockMaxIndex, Neighbours, Vectors
-from echoland.llm.kernels.words import folded_words, tally
+from echoland.llm.kernels.stems import HeadedWords
 
 # Added to every cosine distance, so that an equal example has a finite weight.
 _LEAST_DISTANCE = 0.05
 
 
-def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> Vectors:
-    """How often each word of a sorted vocabulary occurs in each text of a slice.
+def count_terms(words: HeadedWords, vocabulary: np.ndarray) -> Vectors:
+    """How often each term of a vocabulary occurs in each text of a slice.
 
     One more term, the last, counts all other words and the end of the text.
     """
-    words = tally(*folded_words(texts))
-    terms = np.searchsorted(vocabulary, words.items)
-    known = np.append(vocabulary, -1)[terms] == words.items
-    others = np.bincount(words.owners, words.counts * ~known, len(texts)) + 1
-    lengths = np.bincount(words.owners[known], minlength=len(texts))
+    terms, last = words.terms_in(vocabulary), len(vocabulary)
+    owners, terms = owners_of(words.per_text)[terms >= 0], terms[terms >= 0]
+    others = words.per_text - np.bincount(owners, minlength=len(words.per_text)) + 1
+    cells, counts = np.unique(owners * (last + 1) + terms, return_counts=True)
+    owners, terms = np.divmod(cells, last + 1)
+    lengths = np.bincount(owners, minlength=len(others))
     ends = np.cumsum(lengths)
-    counts = np.insert(words.counts[known], ends, others)
-    return Vectors(lengths + 1, np.insert(terms[known], ends, len(vocabulary)), counts)
+    return Vectors(lengths + 1, np.insert(terms, ends, last), np.insert(counts, ends, others))
 
 
 def tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:

@@ -60,13 +60,19 @@ def folded_words(texts: pa.Array) -> Words:
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of ``word_bytes`` in each text."""
+    *spans, per_text = find_words(texts, word_bytes)
+    return Words(hash_spans(*spans), per_text)
+
+
+def find_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The texts' bytes, the start and length of each word in them, and the words per text."""
     data, bounds = utf8(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes.take(data)
     cut = inside[1:] != inside[:-1]
     cut[bounds] = True
     starts, ends = np.flatnonzero(cut & inside[1:]), np.flatnonzero(cut & inside[:-1])
-    return Words(_hash_spans(data, starts, ends - starts), np.diff(np.searchsorted(starts, bounds)))
+    return data, starts, ends - starts, np.diff(np.searchsorted(starts, bounds))
 
 
 def tally(hashes: np.ndarray, per_text: np.ndarray) -> Tally:
@@ -89,15 +95,20 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(runs)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash eight bytes at a time. Most words need only their first eight."""
+def first_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span as one number, in which missing bytes are zero."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     octets = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    hashes = octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    return octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash eight bytes at a time. Most words need only their first eight."""
+    hashes = first_bytes(data, starts, lengths)
     if len(long := np.flatnonzero(lengths > 8)):
         further = (lengths[long] - 1) // 8
         span, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        rest = octets[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+        rest = first_bytes(data, starts[span] + skipped, lengths[span] - skipped)
         rest = mix(rest + skipped.view(np.uint64) * GOLDEN)
         hashes[long] += np.add.reduceat(rest, bounds_of(further)[:-1])
     return mix(hashes)

@@ -1,12 +1,14 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
 Over all words, the nearest texts are those on the same subject, since insults are a small part of
-even a toxic text. So the vectors' terms are the words that the labels tie to toxicity (Yang and
-Pedersen, 1997), and one term for all the rest. Document frequencies come from the whole corpus.
+even a toxic text. So the vectors' terms are the words and stems that the labels tie to toxicity
+(Yang and Pedersen, 1997), and one term for all the rest. A stem also catches the inflections that
+no example shows. Document frequencies come from the whole corpus.
+
 The index of the examples is bounded and travels with the tasks; the corpus is never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoland.llm.examples import labelled_texts
-from echoland.llm.kernels.arrays import as_lists
+from echoland.llm.kernels.arrays import as_lists, mix, owners_of
 from echoland.llm.kernels.neighbours import Vectors
+from echoland.llm.kernels.stems import STEM_MASKS, HeadedWords, disjoint_terms
 from echoland.llm.kernels.votes import Jury, calibrated, calibration, count_terms, tf_idf
-from echoland.llm.kernels.words import folded_words, slices, tally
+from echoland.llm.kernels.words import slices
 from echoland.storage.scratch import materialize
 
 LEAST_TOXICITY = 0.3
@@ -55,9 +58,9 @@ class ToxicityClassifier:
         """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
         At most ``most_examples`` examples are used. Null and contradictory labels are left out,
-        and copies of a text count once. A fifth of the examples has no say in the vocabulary;
-        the votes of the others on them calibrate the scores. If that fifth lacks a label, the
-        score is the plain share of votes, which is 0 without any example.
+        and copies of a text count once. The scores are calibrated in a rehearsal, in which four
+        fifths of the examples choose the terms and vote on the others. If those others lack a
+        label, the score is the plain share of votes, which is 0 without any example.
         """
         examples = materialize(
             labelled_texts(documents, labels, "toxic", most_examples)
@@ -65,29 +68,34 @@ class ToxicityClassifier:
             .agg(F.min("doc_id").cast("bigint").alias("doc_id")),
             "examples",
         ).withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0)
-        vocabulary = _telling_words(examples.where(~F.col("calibrates")), most_terms)
-        idf = _inverse_frequencies(documents, vocabulary)
-
-        counted = examples.withColumn("counted", _term_counts(vocabulary)).drop("text")
+        words = materialize(_word_counts(examples), "words")
+        vocabularies = {
+            "rehearsal": _telling_terms(words.where(~F.col("calibrates")), most_terms),
+            "final": _telling_terms(words, most_terms),
+        }
+        idfs = dict(zip(vocabularies, _inverse_frequencies(documents, [*vocabularies.values()])))
+
+        counts = {name: _term_counts(vocabulary) for name, vocabulary in vocabularies.items()}
+        counted = examples.withColumns(counts).drop("text")
         # Ids that repeat with different texts could make more examples than there are ids.
-        table = counted.orderBy(F.xxhash64("doc_id", "counted")).limit(most_examples).toArrow()
+        table = counted.orderBy(F.xxhash64("doc_id", "final")).limit(most_examples).toArrow()
         table = table.sort_by("doc_id")
-        terms, counts = table["counted"].combine_chunks().flatten()
-        lists = terms.value_lengths(), terms.flatten(), counts.flatten()
-        vectors = tf_idf(Vectors(*(values.to_numpy() for values in lists)), idf)
         doc_ids, toxic, calibrates = (
             table[name].to_numpy() for name in ("doc_id", "label", "calibrates")
         )
+        vectors = {name: tf_idf(_as_vectors(table[name]), idf) for name, idf in idfs.items()}
 
-        def jury_of(chosen: np.ndarray) -> Jury:
-            members = vectors.take(chosen), doc_ids[chosen], toxic[chosen]
-            return Jury.of(*members, len(idf), neighbours)
+        def jury_of(name: str, chosen: np.ndarray) -> Jury:
+            members = vectors[name].take(chosen), doc_ids[chosen], toxic[chosen]
+            return Jury.of(*members, len(idfs[name]), neighbours)
 
-        rehearsal, tried = jury_of(np.flatnonzero(~calibrates)), np.flatnonzero(calibrates)
+        rehearsal = jury_of("rehearsal", np.flatnonzero(~calibrates))
+        tried = np.flatnonzero(calibrates)
         groups = np.array_split(tried, len(tried) // _QUERIES_AT_ONCE + 1)
-        shares = np.concatenate([rehearsal.vote(vectors.take(group))[0] for group in groups])
-        curve = calibration(shares, toxic[tried])
-        return cls(vocabulary, idf, jury_of(np.arange(len(toxic))), curve)
+        shares = [rehearsal.vote(vectors["rehearsal"].take(group))[0] for group in groups]
+        curve = calibration(np.concatenate(shares), toxic[tried])
+        jury = jury_of("final", np.arange(len(toxic)))
+        return cls(vocabularies["final"], idfs["final"], jury, curve)
 
     def judge(self, text: Column | str = "text") -> Column:
         """A struct of score, the probability that a text is toxic, and evidence.
@@ -98,7 +106,7 @@ class ToxicityClassifier:
         vocabulary, idf, jury, curve = self.vocabulary, self.idf, self.jury, self.curve
 
         def verdicts(texts: pa.Array) -> pa.Array:
-            shares, voters = jury.vote(tf_idf(count_terms(texts, vocabulary), idf))
+            shares, voters = jury.vote(tf_idf(count_terms(HeadedWords.of(texts), vocabulary), idf))
             fields = calibrated(shares, curve), jury.evidence(voters, len(texts))
             return pa.StructArray.from_arrays(fields, ["score", "evidence"])
 
@@ -109,47 +117,85 @@ class ToxicityClassifier:
         return toxicity(text)
 
 
-def _telling_words(examples: DataFrame, most_terms: int) -> np.ndarray:
-    """The sorted hashes of the words that most significantly occur mainly in toxic examples."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """How many toxic and clean examples have each word, and the first and last toxic one."""
 
     def distinct(texts: pa.Array) -> pa.Array:
-        words = tally(*folded_words(texts))
-        return as_lists(words.items, np.bincount(words.owners, minlength=len(texts)))
-
-    @F.arrow_udf("array<bigint>")
+        hashes, heads, per_text = HeadedWords.of(texts)
+        owners = owners_of(per_text)
+        keys = hashes.view(np.uint64) + mix(owners.astype(np.uint64))
+        first = np.sort(np.unique(keys, return_index=True)[1])
+        words = pa.StructArray.from_arrays([hashes[first], heads[first]], ["word", "head"])
+        return as_lists(words, np.bincount(owners[first], minlength=len(texts)))
+
+    @F.arrow_udf("array<struct<word: bigint, head: bigint>>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(map(distinct, slices(texts)))
 
-    words = materialize(
-        examples.select("label", F.explode_outer(distinct_words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
-        "words",
-    ).dropna()
+    toxic_id = F.when(F.col("label") == 1, F.col("doc_id"))
+    return (
+        examples.select("doc_id", "label", "calibrates", F.inline(distinct_words("text")))
+        .groupBy("word", "head", "calibrates")
+        .agg(
+            F.sum("label").alias("toxic"),
+            F.sum(1 - F.col("label")).alias("clean"),
+            F.min(toxic_id).alias("first"),
+            F.max(toxic_id).alias("last"),
+        )
+    )
+
+
+def _telling_terms(words: DataFrame, most_terms: int) -> np.ndarray:
+    """The disjoint words and stems that most significantly occur mainly in toxic examples.
+
+    A stem counts once for each of its words that an example has. No example makes a term alone.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = words.agg(F.sum(toxic), F.sum(clean)).first()
     if not all(totals):
         return np.zeros(0, np.int64)
+    forms = [*(F.col("head").bitwiseAND(mask) for mask in STEM_MASKS.tolist()), F.col("word")]
+    terms = (
+        words.select("*", F.posexplode(F.array(*forms)).alias("depth", "term"))
+        .groupBy("depth", "term")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("toxic", "clean")),
+            *(F.min(name).alias(name) for name in ("word", "head")),
+            (F.min("first") < F.max("last")).alias("recurs"),
+        )
+    )
     g_statistic = 2 * sum(
         F.coalesce(seen * F.log(seen / (toxic + clean) * (sum(totals) / total)), F.lit(0))
         for seen, total in zip((toxic, clean), totals)
     )
     leans_toxic = (toxic > clean) & (toxic / totals[0] > clean / totals[1])
-    telling = words.where(leans_toxic & (g_statistic >= _SIGNIFICANT))
-    strongest = telling.orderBy(g_statistic.desc(), "word").limit(most_terms)
-    return np.sort(strongest.toArrow()["word"].to_numpy())
+    strongest = (
+        terms.where(F.col("recurs") & leans_toxic & (g_statistic >= _SIGNIFICANT))
+        .orderBy(g_statistic.desc(), F.desc("depth"), "term")
+        .limit(most_terms * len(forms))
+        .select(F.slice(F.array(*forms), 1, F.col("depth") + 1))
+    )
+    return disjoint_terms(lineage for (lineage,) in strongest.collect())[:most_terms]
 
 
-def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The smoothed IDF of each term in the whole corpus."""
-    terms = len(vocabulary) + 1
+def _inverse_frequencies(
+    documents: DataFrame, vocabularies: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """The smoothed IDF of each vocabulary's terms, from one scan of the whole corpus."""
+    ends = np.cumsum([len(vocabulary) + 1 for vocabulary in vocabularies])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(terms, np.int64)
+        total = np.zeros(ends[-1], np.int64)
         for batch in batches:
-            for texts in slices(batch["text"]):
-                total += np.bincount(count_terms(texts, vocabulary).terms, minlength=terms)
-        yield pa.record_batch({"term": np.arange(terms), "documents": total})
+            for words in map(HeadedWords.of, slices(batch["text"])):
+                for vocabulary, own in zip(vocabularies, np.split(total, ends)):
+                    own += np.bincount(count_terms(words, vocabulary).terms, minlength=len(own))
+        yield pa.record_batch({"term": np.arange(len(total)), "documents": total})
+
+    def weights(frequencies: np.ndarray) -> np.ndarray:
+        # Every document has the last term.
+        idf = 1 + np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1))
+        return np.append(idf, _OTHER_WORDS_WEIGHT)
 
     sums = (
         documents.select("text")
@@ -157,17 +203,21 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.nda
         .groupBy("term")
         .agg(F.sum("documents"))
     )
-    frequencies = np.zeros(terms)
+    frequencies = np.zeros(ends[-1])
     for term, frequency in sums.collect():
         frequencies[term] = frequency
-    # Every document has the last term.
-    idf = 1 + np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1))
-    return np.append(idf, _OTHER_WORDS_WEIGHT)
+    return list(map(weights, np.split(frequencies, ends[:-1])))
+
+
+def _as_vectors(counted: pa.ChunkedArray) -> Vectors:
+    terms, counts = counted.combine_chunks().flatten()
+    lists = terms.value_lengths(), terms.flatten(), counts.flatten()
+    return Vectors(*(values.to_numpy() for values in lists))
 
 
 def _term_counts(vocabulary: np.ndarray) -> Column:
     def counted(texts: pa.Array) -> pa.Array:
-        lengths, *values = count_terms(texts, vocabulary)
+        lengths, *values = count_terms(HeadedWords.of(texts), vocabulary)
         lists = [as_lists(flat, lengths) for flat in values]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 

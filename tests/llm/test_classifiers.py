@@ -90,6 +90,20 @@ def test_toxic_texts_are_caught_and_odd_rows_are_clean(spark, forum):
     assert [score >= 0.3 for (score,) in scores] == expected
 
 
+def test_an_inflection_that_no_example_shows_is_caught_by_its_stem(spark):
+    # A made-up insult with many endings, and a harmless word that begins almost like it.
+    def post(n: int, word: str) -> tuple[int, str]:
+        return n, f"{prose(70, n, 300)} {word}"
+
+    rows = [post(n, f"zürk{prose(1, n)}" if n % 5 == 0 else "zürl") for n in range(200)]
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    classifier = ToxicityClassifier.train(documents(spark, rows), marks)
+    expected = {"Zürkissimo!": True, "zürk": True, "zürlissimo": False, "zür": False}
+    asked = documents(spark, [post(300 + n, word) for n, word in enumerate(expected)])
+    scores = tuples(asked.select(classifier.judge()["score"]))
+    assert [score >= 0.3 for (score,) in scores] == list(expected.values())
+
+
 def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, forum):
     texts, classifier = forum
     frequency = Counter(word for text in texts.values() for word in set(text.split()))
