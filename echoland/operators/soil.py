@@ -4,6 +4,8 @@ The ground is cut into 80 m blocks, and each block also gets the soil within rea
 A crowded block is cut again, into 20 m parts. Soil is reduced to its lowest point per square
 centimetre, which bounds a part's soil by its area. The other points of a part are dealt over as
 many lanes as they need, each with a copy of that soil.
+
+The points are scanned twice: once for the soil and the counts, and once for those that search.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,17 +51,17 @@ def height_above_soil(
         "z",
         F.col("classification").eqNullSafe(SOIL).alias("is_soil"),
     )
+    spots = materialize(_spots(placed), "spots")
     soil = (
-        placed.where("is_soil")
-        .groupBy("east", "north")
-        .agg(F.min("z").alias("z"))
+        spots.where("is_soil")
+        .select("east", "north", "z")
         .withColumn("block_x", blocks_in_reach(F.col("east"), _BLOCK_CM, reach_cm))
         .withColumn("block_y", blocks_in_reach(F.col("north"), _BLOCK_CM, reach_cm))
     )
     home = {block: floor_div(F.col(axis), _BLOCK_CM) for block, axis in _BLOCK_AXES.items()}
     others = placed.where(~F.col("is_soil")).drop("is_soil").withColumns(home)
     rows = others.unionByName(soil, allowMissingColumns=True)
-    crowded = materialize(_crowded_blocks(placed, points_per_lane), "crowded-blocks")
+    crowded = materialize(_crowded_blocks(spots, points_per_lane), "crowded-blocks")
     if crowded.count() * _BYTES_PER_BLOCK <= broadcast_limit:
         rows = rows.join(F.broadcast(crowded), list(_BLOCK_AXES), "left")
     else:
@@ -81,24 +83,32 @@ def height_above_soil(
     )
 
 
-def _crowded_blocks(points: DataFrame, points_per_lane: int) -> DataFrame:
+def _spots(points: DataFrame) -> DataFrame:
+    """The number and lowest z of the soil per square centimetre, and of other points per part."""
+
+    def spot(axis: str) -> Column:
+        corner = floor_div(F.col(axis), _PART_CM) * _PART_CM
+        return F.when(F.col("is_soil"), F.col(axis)).otherwise(corner).alias(axis)
+
+    by_spot = points.groupBy("is_soil", spot("east"), spot("north"))
+    return by_spot.agg(F.count("*").alias("points"), F.min("z").alias("z"))
+
+
+def _crowded_blocks(spots: DataFrame, points_per_lane: int) -> DataFrame:
     """The blocks with more points than a lane takes, and the lanes that each of their parts needs.
 
     A lane gets at least as many points as its part has soil, so that the copies of the soil never
     outweigh the points by much.
     """
-    soil_spot = F.when(F.col("is_soil"), F.xxhash64("east", "north"))
-    lane_size = F.greatest(F.approx_count_distinct(soil_spot, 0.3), F.lit(points_per_lane))
+    others = F.sum(F.when(F.col("is_soil"), 0).otherwise(F.col("points")))
+    lane_size = F.greatest(F.count_if("is_soil"), F.lit(points_per_lane))
     lanes_by_part = F.map_from_entries(F.collect_list(F.struct(_place_of_part(), "lanes")))
     return (
-        points.groupBy(
+        spots.groupBy(
             floor_div(F.col("east"), _PART_CM).alias("part_x"),
             floor_div(F.col("north"), _PART_CM).alias("part_y"),
         )
-        .agg(
-            F.count("*").alias("points"),
-            F.ceil(F.count_if(~F.col("is_soil")) / lane_size).alias("lanes"),
-        )
+        .agg(F.sum("points").alias("points"), F.ceil(others / lane_size).alias("lanes"))
         .groupBy(
             floor_div(F.col("part_x"), _PARTS_PER_SIDE).alias("block_x"),
             floor_div(F.col("part_y"), _PARTS_PER_SIDE).alias("block_y"),
