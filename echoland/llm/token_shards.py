@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoland.functions.grid import floor_div
@@ -22,10 +22,11 @@ from echoland.kernels.files import open_folder
 from echoland.llm.kernels.shards import ShardLayout, compress
 from echoland.llm.kernels.tokens import Tokenizer
 from echoland.llm.kernels.words import slices
-from echoland.llm.rows import or_empty
-from echoland.operators.skew import with_running_total
+from echoland.llm.rows import numbered, numbers_below, or_empty, row_key, text_digest
+from echoland.operators.skew import filter_by_list, lane_of, with_running_total
 from echoland.session import default_settings
 from echoland.storage.filesystem import NewTextFile, escape_glob, glob, join_path, qualified
+from echoland.storage.scratch import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -35,6 +36,8 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ON
 
 _LAYOUT_FILE = "layout.json"
 _CHUNK_BYTES = 1 << 20
+_GAUGES = 1024
+_COPIES_AT_ONCE = 1024
 _PIECE = "slot bigint, sequence bigint, place bigint, doc_ids array<bigint>, tokens binary"
 _INDEX = (
     "slot bigint, sequence bigint, file_name string, byte_offset bigint, n_tokens bigint, "
@@ -128,12 +131,13 @@ def _token_stream(documents: DataFrame, rank_file: bytes) -> DataFrame:
             tokens = np.bincount(chunk_of, batch["n_tokens"].to_numpy()).astype(np.int64)
             yield pa.record_batch({"chunk": chunks, "n_tokens": tokens})
 
-    # A chunk is a range of hashes. Their number follows the corpus, not the cluster.
-    size = documents.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
-    chunk = F.shiftright("order", 63 - (size // _CHUNK_BYTES).bit_length())
     order = F.xxhash64("doc_id", or_empty("text")).alias("order")
+    rows = documents.select(F.col("doc_id").cast("bigint"), order, "text")
+    loads = dict(rows.groupBy(lane_of("order", _GAUGES)).agg(_text_bytes()).collect())
+    # A chunk is a range of hashes. Their number follows the corpus, not the cluster.
+    chunk = F.shiftright("order", 63 - (sum(loads.values()) // _CHUNK_BYTES).bit_length())
     dealt = (
-        documents.select(F.col("doc_id").cast("bigint"), order, "text")
+        _scatter_crowds(rows, loads)
         .mapInArrow(encode, "doc_id bigint, order bigint not null, n_tokens bigint, tokens binary")
         .withColumn("chunk", chunk)
         .repartition("chunk")
@@ -157,3 +161,41 @@ def _token_stream(documents: DataFrame, rank_file: bytes) -> DataFrame:
         (F.col("running_total") - F.col("size") + so_far).alias("end"),
         F.col("group_total").alias("stream_tokens"),
     )
+
+
+def _text_bytes() -> Column:
+    return F.sum(F.octet_length(or_empty("text")) + 1).alias("bytes")
+
+
+def _scatter_crowds(rows: DataFrame, loads: dict[int, int]) -> DataFrame:
+    """Give each copy of a row that repeats in masses its own ``order``, and so its own chunk.
+
+    ``loads`` has the bytes in each of a fixed number of gauges, over which the hash deals the rows.
+    Only the rows of overfull gauges are counted one by one. A crowd that overfills none holds
+    about a thousandth of the corpus at most, and stays together.
+    """
+    usual = 2 * sum(loads.values()) / _GAUGES + _CHUNK_BYTES
+    overfull = [gauge for gauge, load in loads.items() if load > usual]
+    if not overfull:
+        return rows
+    is_suspect = lane_of("order", _GAUGES).isin(overfull)
+    suspects = rows.where(is_suspect).withColumn("key", row_key("doc_id", "order", text_digest()))
+    suspects = materialize(numbered(suspects), "suspects")
+    sizes = suspects.groupBy("key").agg(F.count("*").alias("copies"), _text_bytes())
+    copies, first = F.col("copies"), F.col("first")
+    crowds = materialize(sizes.where((copies > 1) & (F.col("bytes") > _CHUNK_BYTES)), "crowds")
+    scattered = (
+        suspects.dropDuplicates(["key"])
+        .join(crowds, "key")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "key", "first")
+        .withColumn("last", F.least(first + _COPIES_AT_ONCE, copies))
+        .withColumn("copy", F.explode(numbers_below("last", first)))
+        .withColumn("order", F.xxhash64("order", "copy"))
+    )
+    cleared = filter_by_list(suspects, crowds.select("key"), "node", "anti")
+    return (
+        rows.where(~is_suspect)
+        .unionByName(cleared.select(rows.columns))
+        .unionByName(scattered.select(rows.columns))
+    )

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from echoland.llm.kernels.tokens import Tokenizer
 from echoland.llm.token_shards import (
@@ -87,6 +88,17 @@ def test_the_copies_of_a_document_lie_in_different_sequences(spark, tmp_path):
     assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in index)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_stream(spark, tokenizer):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    rows = spark.range(9000).select(doc_id, F.lit(prose(80, 0)).alias("text"))
+    stream = _token_stream(rows, tokenizer.rank_file).select("end", "doc_id").collect()
+    ends, doc_ids = zip(*sorted(stream, key=lambda row: row.end))
+    assert ends == tuple(range(ends[0], 9001 * ends[0], ends[0]))
+    assert sorted(filter(None, doc_ids)) == [n for n in range(9000) if n % 3]
+    shares = np.equal(doc_ids, None).reshape(4, -1).mean(axis=1)
+    assert shares == pytest.approx(1 / 3, abs=0.05)
+
+
 def test_the_corpus_is_encoded_once(spark, tokenizer):
     assert plan_of(_token_stream(documents(spark, ROWS), tokenizer.rank_file)).count("encode(") == 1
 
