@@ -6,7 +6,6 @@ between hosts: trust flows from trusted hosts along links (Gyongyi, Garcia-Molin
 Raj, 2006). The two ranks of its host decide every other URL.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -38,7 +37,8 @@ class Propagation:
     """How ranks spread, and when they block a host.
 
     A seed starts with rank 1 and passes ``damping`` of what it gets on to its neighbours, in equal
-    shares, until only ``tolerance`` of the seeds' rank is still moving. A host is blocked if its
+    shares. That goes on until all the rank yet to arrive, at all hosts together, is at most
+    ``tolerance`` of ``least_distrust``, however many seeds there are. A host is blocked if its
     distrust is at least ``least_distrust`` and more than its trust.
     """
 
@@ -46,6 +46,14 @@ class Propagation:
     tolerance: float = 0.01
     least_distrust: float = 0.05
 
+    def __post_init__(self):
+        if not (0 < self.damping < 1 and self.tolerance > 0 and self.least_distrust > 0):
+            raise ValueError(f"ranks settle only with positive values and damping below 1: {self}")
+
+    def is_settled(self, moving: float) -> bool:
+        """Whether all that this much moving rank can still pass on is within the tolerance."""
+        return moving * self.damping / (1 - self.damping) <= self.tolerance * self.least_distrust
+
 
 def judge_urls(
     pages: DataFrame,
@@ -105,8 +113,8 @@ def rank_hosts(
 
     start = seeds.select(_node(F.col("trusted"), "host").alias("node"), F.lit(1.0).alias("rank"))
     waves = [materialize(start, "rank")]
-    settled = propagation.tolerance * waves[0].count()
-    for _ in range(math.ceil(math.log(propagation.tolerance, propagation.damping))):
+    # Each wave is at most ``damping`` of the one before, so the passes need no limit of their own.
+    while not propagation.is_settled(waves[-1].agg(F.sum("rank")).first()[0] or 0):
         # Both sides are plain tables, so Spark can split the edges of a hub between tasks.
         passed_on = (
             edges.join(waves[-1], "node")
@@ -114,8 +122,6 @@ def rank_hosts(
             .agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
         )
         waves.append(materialize(passed_on, "rank"))
-        if (waves[-1].agg(F.sum("rank")).first()[0] or 0) <= settled:
-            break
 
     def total(trusted: bool) -> Column:
         return F.sum(F.when(F.col("node.trusted") == trusted, F.col("rank")).otherwise(0.0))

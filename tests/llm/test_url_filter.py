@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from echoland.literals import literal_table
 from echoland.llm.queries import URL_RULES
@@ -57,6 +58,35 @@ def test_links_decide_where_no_rule_fits(spark):
     }
 
 
+def test_seeds_without_links_change_no_verdict_and_no_rank(spark):
+    chain = [
+        (1, "http://farm.test/", "<a href='http://bad.example.net'>"),
+        (2, "http://feeder.test/", "<a href='http://farm.test'>"),
+    ]
+    unlinked = [(3, f"http://host{n}.example.net/", "") for n in range(300)]
+    alone = judge_urls(pages(spark, chain), URL_RULES)
+    among_many = judge_urls(pages(spark, chain + unlinked), URL_RULES).where("page_id < 3")
+    assert_same_rows(among_many.select("page_id", "verdict"), [(1, "block"), (2, "block")])
+    assert_same_rows(among_many, tuples(alone))
+
+
+def test_a_cycle_settles_within_the_tolerance_among_many_seeds(spark):
+    seeds = [(str(host), False) for host in range(300)]
+    ranks = rank_hosts(
+        literal_table(spark, [("0", "a"), ("a", "0")], "host string, target string"),
+        literal_table(spark, seeds, "host string, trusted boolean"),
+        Propagation(damping=0.5),
+    )
+    found = dict(tuples(ranks.select("host", "distrust")))
+    assert abs(found["0"] - 4 / 3) + abs(found["a"] - 2 / 3) <= 0.01 * 0.05
+
+
+@pytest.mark.parametrize("setting", [{"damping": 1}, {"tolerance": 0}, {"least_distrust": 0}])
+def test_a_propagation_that_cannot_settle_is_refused(setting):
+    with pytest.raises(ValueError, match="settle"):
+        Propagation(**setting)
+
+
 def test_ranks_solve_the_page_rank_equations(spark):
     linked = np.random.default_rng(0).random((40, 40)) < 0.06
     linked[::3, 0] = True
