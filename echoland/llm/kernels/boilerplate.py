@@ -18,6 +18,9 @@ _COVERED = 2 / 3
 # Inside a marked article, a block is template only on this share and number of the host's pages.
 _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.8, 5
 
+# Fingerprints, and on how many pages each is.
+Counted = tuple[np.ndarray, np.ndarray]
+
 
 def pack_pages(pages: pa.Array) -> pa.Array:
     """The blocks of each page's html, compressed for the shuffle."""
@@ -74,11 +77,19 @@ class HostStream:
         places = places[np.argsort(which)]
         return count_pages(self._prefixes[places], self._page_of[places])
 
+    def count_passages(self, identities: np.ndarray) -> Counted:
+        """The fingerprints of all passages, and on how many pages of distinct identity each is."""
+        passages, blocks = self._passages()
+        pages = np.unique(identities, return_inverse=True)[1][owners_of(self._blocks)]
+        order = np.argsort(passages)
+        return count_pages(passages[order], pages[blocks[order]])
+
     def main_texts(
-        self, substrings: np.ndarray, pages: np.ndarray, host_pages: int
+        self, substrings: Counted, passages: Counted, host_pages: int
     ) -> tuple[pa.Array, np.ndarray]:
         """Each page's main text and number of repeated blocks, given what repeats on the host."""
-        spread, page_of = self._spread(substrings, pages), owners_of(self._blocks)
+        spread = np.maximum(self._spread(*substrings), self._passage_spread(*passages))
+        page_of = owners_of(self._blocks)
         blocks = _Blocks(self._facts, self._per_line[1::2], spread, self._blocks)
         kept = blocks.main(self._length, max(_TEMPLATE_SHARE * host_pages, _TEMPLATE_PAGES))
         texts = self._lines.take(2 * np.flatnonzero(kept) + 1).cast(pa.string())
@@ -104,6 +115,30 @@ class HostStream:
         spread = np.bincount(block_of, cover, len(words))
         return np.divide(spread, covered, out=np.ones(len(words)), where=is_repeated)
 
+    def _passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprint of each passage, and its block.
+
+        A long block's passage is all its words. A short block has one for each substring of the
+        given length that holds it, so a common heading repeats only along with its surroundings.
+        """
+        words, ends = self._per_line[1::2], bounds_of(self._per_line)[2::2]
+        sizes = np.maximum(words, self._length)
+        choices = np.where(words, sizes - words + 1, 0)
+        blocks, starts = owners_of(choices), ranges(ends - sizes, choices)
+        on_one_page = (starts >= 0) & self._is_long[np.maximum(starts, 0)]
+        blocks, starts = blocks[on_one_page], starts[on_one_page]
+        sums = bounds_of(mix(self._prefixes.view(np.uint64)).view(np.int64))
+        return sums[starts + sizes[blocks] - self._length + 1] - sums[starts], blocks
+
+    def _passage_spread(self, passages: np.ndarray, pages: np.ndarray) -> np.ndarray:
+        """On how many pages each block is, by the most common of these passages; else 1."""
+        spread = np.ones(self._blocks.sum())
+        if len(passages):
+            own, blocks = self._passages()
+            which = pc.index_in(own, pa.array(passages)).fill_null(-1).to_numpy()
+            np.maximum.at(spread, blocks[which >= 0], pages[which[which >= 0]].astype(float))
+        return spread
+
 
 class _Blocks:
     """The blocks of many pages, each with its words and the number of pages that it is on."""

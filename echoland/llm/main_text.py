@@ -8,16 +8,21 @@ although it is unique, and a passage in a marked article stays unless nearly all
 A large host is cut into parts, and yet its counts are exact. A substring that is on a tenth of the
 host's pages is on a tenth of some part's (Savasere, Omiecinski and Navathe, 1995). So the parts'
 suffix arrays propose substrings, and all parts then count them. Pages are parsed and shuffled once.
+
+The notice of one section can be on thousands of pages and still on under a tenth of a large host.
+So the parts also count the fingerprints of their blocks, and a block repeats from a fixed number of
+pages on, whatever the size of its host.
 """
 
 import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoland.llm.kernels.boilerplate import HostStream, pack_pages
+from echoland.llm.kernels.boilerplate import Counted, HostStream, pack_pages
 from echoland.llm.rows import numbers_below, or_empty
 from echoland.llm.strings import host_of
 from echoland.operators.skew import look_up_few
@@ -29,14 +34,18 @@ _HOST = "host string, parts bigint, host_pages bigint"
 class Repetition:
     """A substring repeats if it has ``tokens`` tokens and is on ``share`` of a host's pages.
 
-    It must be on two pages at least. A part of a host has about ``part_bytes`` of html, or
-    ``part_pages`` pages if those are more; both bound memory and do not change the result.
+    It must be on two pages at least. A whole block also repeats if ``block_pages`` distinct pages
+    of the host have it; one of fewer than ``tokens`` words needs the same tokens around it.
+
+    A part of a host has about ``part_bytes`` of html, or ``part_pages`` pages if those are more;
+    both bound memory and do not change the result.
     """
 
     tokens: int = 8
     share: float = 0.1
     part_bytes: int = 512 << 10
     part_pages: int = 50
+    block_pages: int = 20
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -66,26 +75,43 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         substrings, counts = stream.count(proposed["substring"].to_numpy())
         return with_host(part, substring=substrings, pages=counts)
 
+    def count_passages(part: pa.Table) -> pa.Table:
+        # On a small host, whatever is on so many pages repeats by its share already.
+        if share * (part["host_pages"][0].as_py() or len(part)) <= repetition.block_pages:
+            return pa.table({})
+        stream = HostStream(part["packed"], length)
+        passages, counts = stream.count_passages(part["identity"].to_numpy())
+        place = {name: pa.repeat(part[name][0], len(passages)) for name in ("host", "part")}
+        return pa.table(place | {"passage": passages, "pages": counts})
+
     def extract(part: pa.Table, repeats: pa.Table) -> pa.Table:
         if not len(part):
             return pa.table({})
-        known = repeats["substring"].to_numpy(), repeats["pages"].to_numpy()
+        counted = _counted(repeats, "substring"), _counted(repeats, "passage")
         host_pages = part["host_pages"][0].as_py() or len(part)
-        texts, repeated = HostStream(part["packed"], length).main_texts(*known, host_pages)
+        texts, repeated = HostStream(part["packed"], length).main_texts(*counted, host_pages)
         return pa.table({"page": part["page"], "text": texts, "repeated_blocks": repeated})
 
     packed = _packed_parts(pages, repetition)
     parts, page = packed.groupBy("host", "part"), dict(packed.dtypes)["page"]
     proposed = parts.applyInArrow(propose, f"{_HOST}, substring bigint").distinct()
     repeats = (
-        parts.cogroup(_for_each_part(proposed))
+        parts.cogroup(_for_each_part(proposed).groupBy("host", "part"))
         .applyInArrow(count, f"{_HOST}, substring bigint, pages bigint")
         .groupBy("host", "parts", "host_pages", "substring")
         .agg(F.sum("pages").alias("pages"))
         .where(F.col("pages") >= F.greatest(share * F.col("host_pages") - 1e-9, F.lit(2)))
     )
+    passages = (
+        parts.applyInArrow(count_passages, "host string, part bigint, passage bigint, pages bigint")
+        .groupBy("host", "passage")
+        .agg(F.sum("pages").alias("pages"), F.collect_list("part").alias("found_in"))
+        .where(F.col("pages") >= repetition.block_pages)
+        .select("host", F.explode("found_in").alias("part"), "passage", "pages")
+    )
+    known = _for_each_part(repeats).unionByName(passages, allowMissingColumns=True)
     return (
-        parts.cogroup(_for_each_part(repeats))
+        parts.cogroup(known.groupBy("host", "part"))
         .applyInArrow(extract, f"page {page}, text string, repeated_blocks bigint")
         .select("page.*", "text", "repeated_blocks")
     )
@@ -111,16 +137,22 @@ def _packed_parts(pages: DataFrame, repetition: Repetition) -> DataFrame:
         .where(F.col("parts") > 1)
     )
     sized = look_up_few(hosted, large, "host", "page")
-    parts = F.coalesce("parts", F.lit(1))
+    parts, identity = F.coalesce("parts", F.lit(1)), F.xxhash64("page", "html")
     return sized.select(
         "host",
-        F.pmod(F.xxhash64("page", "html"), parts).alias("part"),
+        F.pmod(identity, parts).alias("part"),
         parts.alias("parts"),
         "host_pages",
         "page",
+        identity.alias("identity"),
         parse("html").alias("packed"),
     ).repartition("host", "part")
 
 
-def _for_each_part(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("part", F.explode(numbers_below("parts"))).groupBy("host", "part")
+def _for_each_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(numbers_below("parts")))
+
+
+def _counted(repeats: pa.Table, kind: str) -> Counted:
+    own = repeats.filter(pc.is_valid(repeats[kind]))
+    return own[kind].to_numpy(), own["pages"].to_numpy()

@@ -70,6 +70,26 @@ def test_unmarked_boilerplate_goes_by_its_count_on_the_whole_host(spark, repetit
     assert dict(tuples(found.select("page_id", "text"))) == dict(expected)
 
 
+@pytest.mark.parametrize(
+    "repetition", [Repetition(), Repetition(part_bytes=1, part_pages=15)], ids=["whole", "in parts"]
+)
+def test_the_notice_of_one_section_of_a_large_host_goes(spark, repetition):
+    notice, quotation = [prose(20, 3), "Share this"], prose(20, 4)
+    own = [[prose(30, 1000 + n), prose(9, 2000 + n)] for n in range(400)]
+    # All these are on under a tenth of the pages. Only the notice is on 20 and stands unmarked.
+    for blocks in own[20:39]:
+        blocks.insert(1, quotation)
+    for blocks in own[40:70]:
+        blocks.insert(1, "Summary")
+    own[70].insert(1, notice[0])
+    htmls = [unmarked(first, *notice * (n < 20), *rest) for n, (first, *rest) in enumerate(own)]
+    htmls[70] = "<p>".join(["<article>", *own[70]])
+    numbers = [*range(400), 20, 20]
+    rows = [(n, "http://a.test", htmls[n]) for n in numbers]
+    found = extract_main_text(pages(spark, rows), repetition).select("page_id", "text")
+    assert_same_rows(found, [(n, "\n\n".join(own[n])) for n in numbers])
+
+
 def test_an_article_loses_only_what_nearly_all_pages_have(spark):
     def article(n: int) -> list[str]:
         return [prose(50, 10 + n), *[prose(20, 0)] * (n % 2)]
