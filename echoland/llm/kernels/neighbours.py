@@ -34,10 +34,17 @@ class Neighbours(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Posting lists cut into blocks of entries, with each term's highest weight in each block."""
+    """Posting lists cut into blocks of entries, with each term's highest weight in each block.
+
+    A cell is one term in one block. Only cells with postings are stored, in the order of their
+    terms, so the index grows with the postings and not with terms times blocks.
+    """
 
     block_size: int
+    blocks: int
     copies: np.ndarray
+    cells: np.ndarray
+    term_bounds: np.ndarray
     maxima: np.ndarray
     bounds: np.ndarray
     posted_entries: np.ndarray
@@ -50,12 +57,12 @@ class BlockMaxIndex:
         """Index the entries. One that stands for several ``copies`` takes as many places."""
         entries, blocks = owners_of(vectors.lengths), -(-len(copies) // block_size)
         cells = vectors.terms * blocks + entries // block_size
-        maxima = np.zeros(dimensions * blocks)
-        np.maximum.at(maxima, cells, vectors.weights)
         order = np.argsort(cells, kind="stable")
-        bounds = bounds_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
-        maxima = maxima.reshape(dimensions, blocks)
-        return cls(block_size, copies, maxima, bounds, entries[order], vectors.weights[order])
+        cells, postings = np.unique(cells, return_counts=True)
+        entries, weights, bounds = entries[order], vectors.weights[order], bounds_of(postings)
+        maxima = np.maximum.reduceat(weights, bounds[:-1])
+        term_bounds = np.searchsorted(cells, np.arange(dimensions + 1) * blocks)
+        return cls(block_size, blocks, copies, cells, term_bounds, maxima, bounds, entries, weights)
 
     def nearest(self, queries: Vectors, k: int) -> Neighbours:
         """The entries with the k highest positive dot products. Of ties, the first entry wins.
@@ -63,8 +70,7 @@ class BlockMaxIndex:
         Each query opens blocks in falling order of their bound, twice as many at each step, until
         no bound reaches its k-th best.
         """
-        best_cases = self.maxima[queries.terms] * queries.weights[:, None]
-        ceilings = np.add.reduceat(best_cases, bounds_of(queries.lengths)[:-1]) + 10.0**-_PLACES
+        ceilings = self._ceilings(queries) + 10.0**-_PLACES
         order = np.argsort(-ceilings, axis=1)
         ceilings = np.take_along_axis(ceilings, order, axis=1)
 
@@ -84,12 +90,26 @@ class BlockMaxIndex:
             opened = 2 * opened + 1
         return best
 
+    def _ceilings(self, queries: Vectors) -> np.ndarray:
+        """For each query and block, a dot product that no entry of the block exceeds."""
+        starts, count = self.term_bounds[queries.terms], len(queries.lengths)
+        lengths = self.term_bounds[queries.terms + 1] - starts
+        stored = ranges(starts, lengths)
+        from_term_to_query = (owners_of(queries.lengths) - queries.terms) * self.blocks
+        sums = np.bincount(
+            self.cells[stored] + np.repeat(from_term_to_query, lengths),
+            self.maxima[stored] * np.repeat(queries.weights, lengths),
+            count * self.blocks,
+        )
+        return sums.reshape(count, self.blocks)
+
     def _score(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
         """The dot product of each query with every entry of its block."""
         rows = owners_of(queries.lengths)
-        cells = queries.terms * self.maxima.shape[1] + blocks[rows]
-        lengths = self.bounds[cells + 1] - self.bounds[cells]
-        postings = ranges(self.bounds[cells], lengths)
+        cells = queries.terms * self.blocks + blocks[rows]
+        stored = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
+        lengths = (self.bounds[stored + 1] - self.bounds[stored]) * (self.cells[stored] == cells)
+        postings = ranges(self.bounds[stored], lengths)
         places = self.posted_entries[postings] % self.block_size
         sums = np.bincount(
             np.repeat(rows * self.block_size, lengths) + places,

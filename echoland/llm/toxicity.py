@@ -5,7 +5,8 @@ even a toxic text. So the vectors' terms are the words and stems that the labels
 (Yang and Pedersen, 1997), and one term for all the rest. A stem also catches the inflections that
 no example shows. Document frequencies come from the whole corpus.
 
-The index of the examples is bounded and travels with the tasks; the corpus is never shuffled.
+Every significant term is kept. The index is sparse, so the examples alone bound its size. It
+travels with the tasks; the corpus is never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,7 +54,6 @@ class ToxicityClassifier:
         labels: DataFrame,
         neighbours: int = 15,
         most_examples: int = 50_000,
-        most_terms: int = 4096,
     ) -> "ToxicityClassifier":
         """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
@@ -70,8 +70,8 @@ class ToxicityClassifier:
         ).withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0)
         words = materialize(_word_counts(examples), "words")
         vocabularies = {
-            "rehearsal": _telling_terms(words.where(~F.col("calibrates")), most_terms),
-            "final": _telling_terms(words, most_terms),
+            "rehearsal": _telling_terms(words.where(~F.col("calibrates"))),
+            "final": _telling_terms(words),
         }
         idfs = dict(zip(vocabularies, _inverse_frequencies(documents, [*vocabularies.values()])))
 
@@ -145,8 +145,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(words: DataFrame, most_terms: int) -> np.ndarray:
-    """The disjoint words and stems that most significantly occur mainly in toxic examples.
+def _telling_terms(words: DataFrame) -> np.ndarray:
+    """All disjoint words and stems that significantly lean to toxic examples, strongest first.
 
     A stem counts once for each of its words that an example has. No example makes a term alone.
     """
@@ -169,13 +169,12 @@ def _telling_terms(words: DataFrame, most_terms: int) -> np.ndarray:
         for seen, total in zip((toxic, clean), totals)
     )
     leans_toxic = (toxic > clean) & (toxic / totals[0] > clean / totals[1])
-    strongest = (
+    strongest_first = (
         terms.where(F.col("recurs") & leans_toxic & (g_statistic >= _SIGNIFICANT))
         .orderBy(g_statistic.desc(), F.desc("depth"), "term")
-        .limit(most_terms * len(forms))
         .select(F.slice(F.array(*forms), 1, F.col("depth") + 1))
     )
-    return disjoint_terms(lineage for (lineage,) in strongest.collect())[:most_terms]
+    return disjoint_terms(lineage for (lineage,) in strongest_first.collect())
 
 
 def _inverse_frequencies(

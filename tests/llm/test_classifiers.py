@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -104,6 +105,20 @@ def test_an_inflection_that_no_example_shows_is_caught_by_its_stem(spark):
     assert [score >= 0.3 for (score,) in scores] == list(expected.values())
 
 
+def test_the_weakest_insults_of_a_rich_vocabulary_are_terms_too(spark):
+    # Made-up insults, no two with the same stem. The last hundred have the fewest examples.
+    insults = np.array(list(map("".join, product("cjqrstvwx", repeat=4)))[:4500]).reshape(45, 100)
+    groups = [*insults[:-1]] * 12 + [insults[-1]] * 10
+    toxic = [" ".join([*group, prose(3, n, 300)]) for n, group in enumerate(groups)]
+    rows = list(enumerate(toxic + [prose(150, n, 300) for n in range(len(toxic))]))
+    marks = labels(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    classifier = ToxicityClassifier.train(documents(spark, rows), marks)
+    asked = documents(spark, [(1, toxic[-1]), (2, prose(100, 9999, 300))])
+    scores = tuples(asked.select(classifier.judge()["score"]))
+    assert [score >= 0.3 for (score,) in scores] == [True, False]
+    assert len(classifier.vocabulary) == insults.size
+
+
 def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, forum):
     texts, classifier = forum
     frequency = Counter(word for text in texts.values() for word in set(text.split()))
