@@ -1,6 +1,7 @@
 """Listing folders and reading tile files inside tasks, from paths that arrive as rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,43 +36,80 @@ def expand_folders(
                 yield pa.record_batch(list(zip(*found)), batch.schema)
 
 
-def read_whole_files(
+def list_row_groups(
     paths: Iterator[pa.RecordBatch], root: str, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of each file_path, or one row with the error if it cannot be read to its end.
+    """A row for each row group of each file_path, or one with the error of an unreadable footer.
 
-    ``schema`` has file_path, row_index, error and the wanted fields. An absent file has no row.
+    ``schema`` has file_path, row_group, first_row, is_whole_file and error. An absent file has no
+    row.
     """
     files, base = open_folder(root)
+    for path in (path for batch in paths for path in batch["file_path"].to_pylist()):
+        try:
+            footer = pq.read_metadata(f"{base}/{path}", filesystem=files)
+        except FileNotFoundError:
+            continue
+        except (OSError, pa.ArrowException) as error:
+            groups = [(path, 0, 0, True, str(error))]
+        else:
+            sizes = [footer.row_group(group).num_rows for group in range(footer.num_row_groups)]
+            starts = enumerate(np.cumsum([0, *sizes])[:-1].tolist())
+            groups = [(path, group, start, len(sizes) == 1, None) for group, start in starts]
+        if groups:
+            yield pa.record_batch(list(zip(*groups)), schema)
 
-    def conformed(columns: dict[str, pa.Array], rows: int) -> pa.RecordBatch:
-        absent = pa.nulls(rows)
-        return pa.record_batch([columns.get(f.name, absent).cast(f.type) for f in schema], schema)
 
-    def rows_of(tile: pq.ParquetFile, path: str) -> Iterator[pa.RecordBatch]:
-        wanted = [name for name in tile.schema_arrow.names if name.lower() in schema.names]
-        start = 0
-        for batch in tile.iter_batches(columns=wanted, use_threads=False):
-            columns = {name.lower(): batch[name] for name in wanted}
-            columns["file_path"] = pa.repeat(path, len(batch))
-            columns["row_index"] = pa.array(np.arange(start, start := start + len(batch)))
-            yield conformed(columns, len(batch))
+def check_row_groups(
+    groups: Iterator[pa.RecordBatch], root: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The same row groups, each with its error if it cannot be read as ``schema``.
 
-    for path in (path for batch in paths for path in batch["file_path"].to_pylist()):
+    A group that is a whole file spoils no other, so it is checked only when it is read.
+    """
+    rows_of = _group_reader(root, schema)
+
+    def checked(group: dict) -> dict:
         try:
-            tile = pq.ParquetFile(f"{base}/{path}", filesystem=files)
-            rows, size = [], 0
-            for batch in rows_of(tile, path):
+            for _ in () if group["is_whole_file"] else rows_of(group):
+                pass
+        except (OSError, pa.ArrowException) as error:
+            return group | {"error": str(error)}
+        return group
+
+    for batch in groups:
+        yield pa.RecordBatch.from_pylist(list(map(checked, batch.to_pylist())), batch.schema)
+
+
+def read_row_groups(
+    groups: Iterator[pa.RecordBatch], root: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows of each checked row group, or one row with its error.
+
+    ``schema`` has file_path, row_index, error and the wanted fields.
+    """
+    rows_of = _group_reader(root, schema)
+
+    def failure(group: dict, error: str) -> pa.RecordBatch:
+        columns = {"file_path": pa.array([group["file_path"]]), "error": pa.array([error])}
+        return _conformed(columns, schema)
+
+    def all_or_nothing(group: dict) -> Iterable[pa.RecordBatch]:
+        rows, size = [], 0
+        try:
+            for batch in rows_of(group):
                 if (size := size + batch.nbytes) <= _MOST_BYTES_HELD:
                     rows.append(batch)
-        except FileNotFoundError:
-            continue
         except (OSError, pa.ArrowException) as error:
-            yield conformed({"file_path": pa.array([path]), "error": pa.array([str(error)])}, 1)
-            continue
-        with tile:
-            # A file too large to hold has now been checked, and is read a second time.
-            yield from rows if size <= _MOST_BYTES_HELD else rows_of(tile, path)
+            return [failure(group, str(error))]
+        # A group too large to hold has now been checked, and is read a second time.
+        return rows if size <= _MOST_BYTES_HELD else rows_of(group)
+
+    for group in (group for batch in groups for group in batch.to_pylist()):
+        if group["error"] is not None:
+            yield failure(group, group["error"])
+        else:
+            yield from all_or_nothing(group) if group["is_whole_file"] else rows_of(group)
 
 
 def read_schemas(paths: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
@@ -85,3 +123,28 @@ def read_schemas(paths: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Reco
         plain = pa.schema((field.name.lower(), field.type) for field in stored)
         schemas.add(plain.serialize().to_pybytes())
     yield pa.record_batch({"schema": pa.array(schemas, pa.binary())})
+
+
+def _group_reader(root: str, schema: pa.Schema) -> Callable[[dict], Iterator[pa.RecordBatch]]:
+    """Gives the rows of a row group. Groups of one file that follow each other open it once."""
+    files, base = open_folder(root)
+
+    @lru_cache(maxsize=1)
+    def opened(path: str) -> pq.ParquetFile:
+        return pq.ParquetFile(f"{base}/{path}", filesystem=files)
+
+    def rows_of(group: dict) -> Iterator[pa.RecordBatch]:
+        tile, start, chosen = opened(group["file_path"]), group["first_row"], [group["row_group"]]
+        wanted = [name for name in tile.schema_arrow.names if name.lower() in schema.names]
+        for batch in tile.iter_batches(row_groups=chosen, columns=wanted, use_threads=False):
+            columns = {name.lower(): batch[name] for name in wanted}
+            columns["file_path"] = pa.repeat(group["file_path"], len(batch))
+            columns["row_index"] = pa.array(np.arange(start, start := start + len(batch)))
+            yield _conformed(columns, schema)
+
+    return rows_of
+
+
+def _conformed(columns: dict[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    absent = pa.nulls(len(columns["file_path"]))
+    return pa.record_batch([columns.get(f.name, absent).cast(f.type) for f in schema], schema)

@@ -38,6 +38,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "", ending: str = "
     return files.where(F.col("file_path").endswith(ending))
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """Spread paths over all cores. Spark would put so few bytes into a single task."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+def dealt_out(files: DataFrame, *piece: str) -> DataFrame:
+    """Spread files, or pieces of them, over all cores. Spark would give so few bytes one task."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_path", *piece)

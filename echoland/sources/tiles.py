@@ -5,18 +5,19 @@ from functools import partial
 from os import PathLike
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from echoland.functions.names import base_name, decoded_path, folder_of
-from echoland.kernels.files import read_schemas, read_whole_files
+from echoland.kernels.files import check_row_groups, list_row_groups, read_row_groups, read_schemas
 from echoland.schemas import TEXT_FIELDS, TEXT_TILE_SCHEMA, WIDE_TILE_SCHEMA
 from echoland.sources.listing import dealt_out, relative_path
 from echoland.storage.filesystem import escape_glob, qualified
 
 _ORIGIN = "point_id bigint, split string, file_name string"
+_GROUP = "file_path string, row_group int, first_row bigint, is_whole_file boolean, error string"
 
 
 def scan_tiles(
@@ -48,11 +49,28 @@ def read_listed(files: DataFrame, root: str, fields: str) -> DataFrame:
     Tasks open exactly these files, however many they are, each with its own schema. A file that
     cannot be read in full, or whose values do not fit the fields, gives no data but one row with
     the error. An absent file gives nothing.
+
+    Row groups are dealt out one by one, so that a large file spreads over the tasks. All groups of
+    a file are checked before any is read.
     """
     schema = StructType.fromDDL(f"file_path string, row_index bigint, error string, {fields}")
     folder = qualified(files.sparkSession, root)
-    read = partial(read_whole_files, root=folder, schema=to_arrow_schema(schema))
-    return dealt_out(files.select("file_path")).mapInArrow(read, schema)
+    listed = StructType.fromDDL(_GROUP)
+    split = partial(list_row_groups, root=folder, schema=to_arrow_schema(listed))
+    check = partial(check_row_groups, root=folder, schema=to_arrow_schema(schema))
+    read = partial(read_row_groups, root=folder, schema=to_arrow_schema(schema))
+
+    def spread(groups: DataFrame) -> DataFrame:
+        return dealt_out(groups, "row_group").sortWithinPartitions("file_path", "row_group")
+
+    groups = dealt_out(files.select("file_path")).mapInArrow(split, listed)
+    checked = (
+        spread(groups)
+        .mapInArrow(check, listed)
+        .withColumn("error", F.min("error").over(Window.partitionBy("file_path")))
+        .where(F.isnull("error") | (F.col("row_group") == 0))
+    )
+    return spread(checked).mapInArrow(read, schema)
 
 
 def read_listed_tiles(files: DataFrame, root: str, fields: str = WIDE_TILE_SCHEMA) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from echoland.jobs.tiles import audit_store, check_typed_nulls, ingest_tiles, inspect_tiles
@@ -12,7 +13,7 @@ from echoland.sources import event_log
 from echoland.sources.listing import list_files
 from echoland.sources.stores import TileFiles
 from echoland.sources.texts import read_metric_files, read_run_logs
-from echoland.sources.tiles import read_tiles
+from echoland.sources.tiles import read_listed, read_tiles
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import (
     arrow_table,
@@ -113,6 +114,17 @@ def test_a_damaged_tile_fails_the_read_or_is_skipped_whole(spark, tiles):
         strict.points(spark, files).count()
 
 
+def test_a_file_of_many_row_groups_spreads_over_tasks_and_keeps_its_row_numbers(spark, tmp_path):
+    pq.write_table(pa.table({"red": range(1000)}), tmp_path / "large", row_group_size=30)
+    pq.write_table(pa.table({"red": [*range(99), 2**40]}), tmp_path / "unfit", row_group_size=10)
+    files = spark.createDataFrame([("large",), ("unfit",), ("absent",)], ["file_path"])
+    rows = read_listed(files, str(tmp_path), "red int")
+    expected = [("large", n, n, True) for n in range(1000)] + [("unfit", None, None, False)]
+    assert_same_rows(rows.selectExpr("file_path", "row_index", "red", "isnull(error)"), expected)
+    tasks = rows.where("file_path = 'large'").selectExpr("spark_partition_id()")
+    assert len(set(tuples(tasks))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_listing_has_empty_files_and_plain_names(spark, tmp_path):
     sizes = {"a+b 100%.txt": 3, "deep/er/empty.parquet": 0, "_k=v/.[1].json": 1}
     for name, size in sizes.items():
