@@ -8,12 +8,12 @@ number and skipped. An output has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoland.functions.conditions import same_key
-from echoland.literals import literal_table
 from echoland.storage.filesystem import (
     NewTextFile,
     escape_glob,
@@ -96,8 +96,8 @@ class KeyedTable(VersionedFolder):
 
     An upsert writes only the rows that changed. Every so many versions are folded into a
     snapshot, from which later reads start. If ``area`` names an integer column that is the same
-    for all rows of a key, each version has a folder per area. A read of some areas then opens no
-    other, and a snapshot holds only the areas that changed since the one before.
+    for all rows of a key, each version is a table partitioned by area. A read of some areas then
+    opens no other, and a snapshot holds only the areas that changed since the one before.
 
     Folders that two snapshots have superseded are removed, if this object wrote them itself.
     """
@@ -152,13 +152,13 @@ class KeyedTable(VersionedFolder):
         """
         versions = self._existing_versions()
         bases = self._snapshots.versions() or dict([min(versions.items())])
-        base = narrow(self._read_parquet(dict(self._parts(bases.values(), areas)).values()))
+        base = narrow(self._read_snapshots(list(bases.values()), areas))
         later_folders = [folder for version, folder in versions.items() if version > max(bases)]
         if not later_folders:
             return base
 
         # The base is the bulk of the table. It is only filtered, never sorted by version.
-        later = narrow(self._read_parquet(path for _, path in self._parts(later_folders, areas)))
+        later = narrow(self._read_parquet(later_folders, areas))
         untouched = _without_keys_of(base, later, self._keys)
         if len(later_folders) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(VERSION_COLUMN))
@@ -173,18 +173,20 @@ class KeyedTable(VersionedFolder):
         fresh = [folder for version, folder in versions.items() if version > folded]
         if not fresh:
             return
-        standing = self.read_with_version(dict(self._parts(fresh)))
+        standing = self.read_with_version(set().union(*self._standing_areas(fresh).values()))
         self._snapshots.publish(lambda folder: self._write(standing, folder), max(versions))
 
         # Reads that began before this snapshot need only what stood at the one before.
         for version, folder in versions.items():
             if version <= folded and folder in self._own_folders:
                 remove_tree(self.spark, folder)
-        stood = set(dict(self._parts(earlier.values())).values())
+        stood = self._standing_areas(list(earlier.values()))
         for folder in self._own_folders.intersection(earlier.values()):
-            parts = {path for _, path in self._parts([folder])}
-            for path in parts - stood if parts & stood else [folder]:
-                remove_tree(self.spark, path)
+            if folder not in stood:
+                remove_tree(self.spark, folder)
+                continue
+            for area in self._standing_areas([folder])[folder] - stood[folder]:
+                remove_tree(self.spark, join_path(folder, f"{_AREA_FOLDER}={area}"))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self._area:
@@ -194,22 +196,52 @@ class KeyedTable(VersionedFolder):
             rows.write.parquet(folder)
         self._own_folders.add(qualified(self.spark, folder))
 
-    def _parts(
-        self, folders: Iterable[str], areas: Collection[int] | None = None
-    ) -> list[tuple[int, str]]:
-        """Each of these areas in each folder, with its path. A table without areas has one."""
-        if not self._area:
-            return [(0, folder) for folder in folders]
-        names = "*" if areas is None else f"{{{','.join(map(str, areas))}}}"
-        patterns = (join_path(escape_glob(folder), f"{_AREA_FOLDER}={names}") for folder in folders)
-        paths = (path for pattern in patterns for path in glob(self.spark, pattern))
-        return [(int(path.rpartition("=")[2]), path) for path in paths]
-
-    def _read_parquet(self, folders: Iterable[str]) -> DataFrame:
-        schema, paths = read_text(self.spark, self._schema_path), list(map(escape_glob, folders))
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def _standing_areas(
+        self, folders: Sequence[str], areas: Collection[int] | None = None
+    ) -> dict[str, set[int]]:
+        """These areas, or all, by the last folder that has them. A table without areas has one."""
+        if not (self._area and folders):
+            return {folder: {0} for folder in folders[-1:]}
+        held = (
+            self._scan(folder, areas).select(_AREA_FOLDER, F.lit(place).alias("place"))
+            for place, folder in enumerate(folders)
+        )
+        last = _union(held).groupBy(_AREA_FOLDER).agg(F.max("place"))
+        standing: dict[str, set[int]] = {}
+        for area, place in last.collect():
+            standing.setdefault(folders[place], set()).add(int(area))
+        return standing
+
+    def _read_snapshots(self, folders: Sequence[str], areas: Collection[int] | None) -> DataFrame:
+        """These areas, or all, each from the last folder that has it."""
+        standing = self._standing_areas(folders, areas) if len(folders) > 1 else {}
+        if not standing:
+            return self._read_parquet(folders[-1:], areas)
+        return _union(self._read_parquet([folder], own) for folder, own in standing.items())
+
+    def _read_parquet(
+        self, folders: Sequence[str], areas: Collection[int] | None = None
+    ) -> DataFrame:
+        if self._area:
+            return _union(self._scan(folder, areas) for folder in folders).drop(_AREA_FOLDER)
+        return self.spark.read.schema(self._schema).parquet(*map(escape_glob, folders))
+
+    def _scan(self, folder: str, areas: Collection[int] | None) -> DataFrame:
+        """One version as a partitioned table, which Spark lists and prunes to the areas."""
+        reader = self.spark.read.schema(f"{self._schema}, {_AREA_FOLDER} bigint")
+        rows = reader.parquet(escape_glob(folder))
+        if areas is None:
+            return rows
+        # As text, the list takes one call to the JVM instead of one for each area.
+        return rows.where(f"{_AREA_FOLDER} IN ({','.join(map(str, areas))})" if areas else "false")
+
+    @cached_property
+    def _schema(self) -> str:
+        return read_text(self.spark, self._schema_path).strip()
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from echoland.jobs.tiles import ingest_tiles
 from echoland.literals import literal_table
 from echoland.plans.features.queries import feature_table_refresh
 from echoland.sources.tables import read_points
-from echoland.storage import scratch
+from echoland.storage import scratch, versions
 from echoland.storage.exports import export_csv, export_word_counts, read_csv_export
 from echoland.storage.versions import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows, run_sql, tuples
@@ -81,6 +81,25 @@ def test_a_keyed_table_folds_changed_areas_and_expires_only_its_own_folders(spar
     assert [int(path.name[-1]) for path in areas] == [0, 1, 2, 2]
 
 
+def test_spark_lists_and_prunes_the_areas_of_a_keyed_table(spark, tmp_path, monkeypatch):
+    patterns, glob = [], versions.glob
+    monkeypatch.setattr(versions, "glob", lambda *args: patterns.append(args[1]) or glob(*args))
+    table = KeyedTable(spark, tmp_path / "day=1" / "odd [name]", ["key"], "key", 2)
+
+    def upsert(version: int, *keys: int) -> None:
+        table.upsert(literal_table(spark, [(key, version) for key in keys], "key int, value int"))
+
+    for version, keys in enumerate([(0, 1, 2), (), (1,), (2,), (3,), (3,)]):
+        upsert(version, *keys)
+    assert_same_rows(table.read_with_version([1, 3, 9]), [(1, 2, 2), (3, 5, 5)])
+    assert table.read_with_version([]).isEmpty() and table.read_with_version([9]).isEmpty()
+    begun = table.read()
+    upsert(6, 0)
+    assert_same_rows(begun, [(0, 0), (1, 2), (2, 3), (3, 5)])
+    assert_same_rows(table.read(), [(0, 6), (1, 2), (2, 3), (3, 5)])
+    assert not any("in_area" in pattern for pattern in patterns)
+
+
 def test_a_delivery_opens_only_the_files_of_its_own_area(spark, tmp_path):
     points = cloud(spark, [point(1, 1), point(5001, 1), point(5001, 2), point(1, 1, 4.0)])
     table = FeatureTable(spark, tmp_path)
