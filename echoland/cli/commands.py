@@ -16,7 +16,7 @@ from echoland.operators.features import derive_features
 from echoland.plans import TOPICS, all_queries
 from echoland.reports import format_rows
 from echoland.schemas import POSITION
-from echoland.session import ClusterSettings
+from echoland.session import ClusterSettings, await_executors
 from echoland.sources.event_log import read_events, task_records
 from echoland.sources.stores import LandedTiles, TileFiles, TileStore
 from echoland.sources.tiles import read_text_tiles, read_tiles
@@ -93,6 +93,7 @@ def benchmark(session_of_size: sweeps.SessionOfSize, options: Namespace) -> None
         session_of_size, _store(options), options.records, options.shares, sizes
     )
     with session_of_size(replace(base, executors=1, cores=1)) as spark:
+        await_executors(spark)
         _present(sweeps.trial_table(spark, trials), options)
 
 

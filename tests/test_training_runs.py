@@ -3,6 +3,7 @@
 import re
 from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -162,6 +163,29 @@ def test_a_failed_run_stops_no_later_one(spark, empty_tables, tmp_path):
     assert tuples(found) == [(0.1, False, None), (0.2, True, 1.0)]
 
 
+def cluster_session(executors: int, cores: int) -> Mock:
+    """A session whose executors take all cores of their workers, with no setting that says so."""
+    context = Mock(master="spark://master.test:7077", defaultParallelism=executors * cores)
+    context.getConf.return_value = {}
+    context._jsc.sc().statusTracker().getExecutorInfos.return_value = [None] * (executors + 1)
+    return Mock(sparkContext=context)
+
+
+def test_the_benchmark_asks_only_for_executors_that_fit_the_workers():
+    sizes = sweeps.sizes_within(cluster_session(3, 4))
+    assert [(size.executors, size.cores) for size in sizes] == [(1, 3), (2, 3), (3, 4)]
+    assert [size.as_conf()["spark.cores.max"] for size in sizes] == ["3", "6", "12"]
+
+
+def test_a_size_that_gets_no_executor_fails_without_starting_a_job(monkeypatch, tmp_path):
+    monkeypatch.setattr("echoland.session._EXECUTOR_WAIT_SECONDS", 0)
+    monkeypatch.setattr(sweeps, "attempt", attempt := Mock())
+    trials = sweeps.benchmark_sizes(
+        lambda size: nullcontext(cluster_session(0, 4)), Mock(), tmp_path, [0.1], [CLUSTER]
+    )
+    assert trials == [(TrainingRun(0.1, CLUSTER), None)] and not attempt.called
+
+
 def test_the_benchmark_repeats_one_job_in_ever_larger_applications(spark, small_tables, tmp_path):
     rows = queries.cluster_scaling_benchmark(spark, small_tables, str(tmp_path), [0.1]).collect()
     rows.sort(key=lambda row: row.num_cores)
