@@ -9,11 +9,12 @@ margin, which next to a dense one could hold any number of points.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoland.functions.conditions import all_present
 from echoland.functions.grid import centimetres, floor_div
 from echoland.kernels import shapes
 from echoland.kernels.shapes import AXES, DISTANCE_SHIFT, FARTHEST_OFFSET, MEASURES
 from echoland.operators.features import located
-from echoland.operators.skew import look_up, look_up_few, run_of
+from echoland.operators.skew import look_up, look_up_few, run_of, sieve, tasks_for
 from echoland.schemas import POSITION
 from echoland.storage.scratch import materialize
 
@@ -50,36 +51,54 @@ def describe_surroundings(
         F.coalesce(F.concat(F.lit("="), "split"), F.lit("")).alias("layer"),
         *(centimetres(axis).alias(name) for axis, name in zip(POSITION, AXES)),
     )
-    sites = materialize(placed.select(*_SITE).dropna().distinct(), "sites")
+    # A site with a single point takes its point_id along. Only shared sites are joined back.
+    only_point = F.when(F.count("*") == 1, F.min("point_id")).alias("point_id")
+    sites = materialize(placed.where(all_present(AXES)).groupBy(*_SITE).agg(only_point), "sites")
     sites = sites.withColumns({f"block_{a}": F.shiftright(a, _BLOCK_BITS) for a in _GROUND})
     sides = materialize(_square_sides(sites, sites_per_square), "sides")
     squares = {f"square_{axis}": _square_of(F.col(axis)) for axis in _GROUND}
     sites = look_up_few(sites, sides, _BLOCK, F.struct(*AXES)).withColumns(squares)
-    at_home = materialize(_search(sites, F.lit(reach_cm), sites, neighbours), "neighbours")
 
     is_full = F.size("nearest") == neighbours
     reach = F.when(is_full, F.ceil(_radius_cm())).otherwise(reach_cm)
     stays = F.lit(True)
     for axis in map(F.col, _GROUND):
         stays &= _square_of(axis - reach) == _square_of(axis + reach)
-    leaving = at_home.where(~stays)
+    # A list of neighbours is several times the size of its shape, so only open lists are stored.
+    at_home = _with_shape(_search_at_home(sites, reach_cm, neighbours))
+    at_home = materialize(at_home.withColumn("nearest", F.when(~stays, F.col("nearest"))), "shapes")
+
+    leaving = at_home.where(F.isnotnull("nearest")).select(*_SITE, "point_id", "nearest")
     visits = _visits(leaving.select(*_SITE, reach.alias("reach")), sides)
+    beyond = _search(visits, F.col("reach"), at_home, neighbours).where(F.size("nearest") > 0)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, neighbours)
     merged = (
-        leaving.unionByName(_search(visits, F.col("reach"), at_home, neighbours))
+        leaving.unionByName(beyond, allowMissingColumns=True)
         .groupBy(*_SITE)
-        .agg(nearest.alias("nearest"))
-        .unionByName(at_home.where(stays).select(*_SITE, "nearest"))
+        .agg(F.max("point_id").alias("point_id"), nearest.alias("nearest"))
+    )
+    described = materialize(_with_shape(merged).drop("nearest"), "edge-shapes")
+    described = described.unionByName(at_home.where(F.isnull("nearest")).select(described.columns))
+
+    shared = described.where(F.isnull("point_id")).drop("point_id")
+    repeats = look_up(sieve(placed, shared.select(*_SITE)), shared, _SITE, run_of("point_id"))
+    return (
+        described.where(F.isnotnull("point_id"))
+        .unionByName(repeats.where(F.isnotnull("neighbours")))
+        .unionByName(placed.where(~all_present(AXES)), allowMissingColumns=True)
+        .drop(*_SITE)
     )
 
+
+def _with_shape(sites: DataFrame) -> DataFrame:
+    """Add the number, radius and measures of the neighbours in ``nearest``."""
     describe = F.arrow_udf(shapes.describe_shapes, ", ".join(f"{m} double" for m in MEASURES))
-    described = merged.withColumn("shape", describe("nearest")).select(
-        *_SITE,
+    return sites.withColumn("shape", describe("nearest")).select(
+        *sites.columns,
         F.size("nearest").alias("neighbours"),
         (_radius_cm() / 100).alias("radius_m"),
         "shape.*",
     )
-    return look_up(placed, described, _SITE, run_of("point_id")).drop(*_SITE)
 
 
 def _square_of(coordinate: Column) -> Column:
@@ -114,6 +133,20 @@ def _visits(leaving: DataFrame, sides: DataFrame) -> DataFrame:
     return visits.where(~is_own)
 
 
+def _search_at_home(sites: DataFrame, reach_cm: int, neighbours: int) -> DataFrame:
+    """Each site's nearest sites in its own square."""
+    stored = sites.select(*_SQUARE, *AXES, "point_id")
+    return (
+        stored.repartition(tasks_for(stored), *_SQUARE)
+        .withColumn("reach", F.lit(reach_cm))
+        .groupBy(*_SQUARE)
+        .applyInArrow(
+            lambda square: shapes.find_neighbours(square, square, neighbours),
+            ", ".join([*map(" ".join, stored.dtypes), "nearest array<bigint>"]),
+        )
+    )
+
+
 def _search(points: DataFrame, reach: Column, sites: DataFrame, neighbours: int) -> DataFrame:
     """Each point's nearest sites in the square that its row names."""
     asking = points.select(*_SQUARE, *AXES, reach.alias("reach"))
