@@ -7,10 +7,12 @@ from echoland.functions.aggregates import commonest, sum_or_zero
 from echoland.functions.capture import capture_second, is_timed
 from echoland.functions.grid import LOCAL_CELL, cell, floor_div
 from echoland.operators.features import located
+from echoland.operators.skew import count_copies
 
 PULSE_KINDS = ("contradictory", "repeated", "incomplete", "complete")
 
 _DAY_SECONDS = 24 * 3600
+_PULSE = ("pointsourceid", "scanchannel", "time")
 
 
 def audit_pulses(points: DataFrame) -> DataFrame:
@@ -20,18 +22,22 @@ def audit_pulses(points: DataFrame) -> DataFrame:
     return numbers cannot all be true. Else it is repeated if a number occurs twice, incomplete if
     one is missing, or complete.
     """
-    number, announced, echoes = F.col("returnnumber"), F.col("numberofreturns"), F.count("*")
+    number, announced, echoes = F.col("returnnumber"), F.col("numberofreturns"), F.sum("copies")
+    distinct_echoes = F.count("*")
     kind = (
         F.when(F.isnull("time"), None)
-        .when(F.count_if(number.between(1, announced)) < echoes, "contradictory")
+        .when(F.count_if(number.between(1, announced)) < distinct_echoes, "contradictory")
         .when(F.min(announced) < F.max(announced), "contradictory")
-        .when(F.count_distinct(number) < echoes, "repeated")
+        .when(distinct_echoes < echoes, "repeated")
         .when(echoes < F.max(announced), "incomplete")
         .otherwise("complete")
     )
     line = F.col("pointsourceid").cast("int").alias("pointsourceid")
+    time = F.when(is_timed(), F.col("gpstime")).alias("time")
+    returns = points.select("point_id", line, "scanchannel", time, number, announced)
     return (
-        points.groupBy(line, "scanchannel", F.when(is_timed(), F.col("gpstime")).alias("time"))
+        count_copies(returns, "point_id", together=_PULSE)
+        .groupBy(*_PULSE)
         .agg(echoes.alias("echoes"), kind.alias("kind"))
         .groupBy("pointsourceid")
         .agg(

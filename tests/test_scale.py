@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from echoland.literals import literal_table
 from echoland.operators.features import with_cell_features
 from echoland.operators.skew import (
+    count_copies,
     filter_by_list,
     look_up_few,
     median_of_counts,
@@ -126,6 +127,24 @@ def test_a_long_list_sieves_the_rows_before_any_shuffle(cluster, capsys):
     assert "BroadcastHashJoin" in plan and "Exchange" not in plan[: plan.index("step=1,")]
 
 
+def test_a_row_that_repeats_in_masses_is_counted_with_the_others(cluster):
+    rows = cluster.range(30_000).selectExpr("id", "if(id % 3 = 0, null, id) AS value")
+    counted = count_copies(rows, "id").groupBy("copies").count()
+    assert dict(tuples(counted)) == {10_000: 1, 1: 20_000}
+
+
+def tasks_by_key(plan: str) -> dict[str, int]:
+    """The number of tasks after each shuffle, by its last key."""
+    shuffles = re.findall(r"hashpartitioning\(.*?(\w+)#\w+, (\d+)\)", plan)
+    return {key: int(tasks) for key, tasks in shuffles}
+
+
+def test_pulses_are_assembled_in_more_tasks_the_more_points_there_are(plan_of, monkeypatch):
+    monkeypatch.setattr("echoland.operators.skew.ROWS_PER_TASK", 1000)
+    tasks = tasks_by_key(plan_of("pulse_audit"))
+    assert tasks.pop("pointsourceid") == PARTITIONS and min(tasks.values()) > 30
+
+
 def test_running_totals_and_medians_carry_across_chunks(cluster):
     draw = random.Random(5)
     values = sorted(draw.sample(range(-50_000, 50_000), 200))
