@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echoland.functions.aggregates import sum_or_zero
 from echoland.functions.grid import GROUND_CELL, LOCAL_CELL, cell, cell_index
 from echoland.operators.features import located
-from echoland.operators.skew import lane_of, with_group_values
+from echoland.operators.skew import count_copies, lane_of, with_group_values
 from echoland.schemas import POSITION, SOIL, TYPED_FIELDS
 from echoland.storage.scratch import materialize
 
@@ -19,8 +19,7 @@ _VOXEL = ["cx", "cy", "cz"]
 def count_repeats(points: DataFrame) -> DataFrame:
     """Each file's points, and how many of them repeat another in every field of the tile."""
     return (
-        points.groupBy(*_FILE, *TYPED_FIELDS)
-        .agg(F.count("*").alias("copies"))
+        count_copies(points.select("point_id", *_FILE, *TYPED_FIELDS), "point_id")
         .groupBy(*_FILE)
         .agg(F.sum("copies").alias("points"), F.sum(F.col("copies") - 1).alias("repeated_points"))
     )

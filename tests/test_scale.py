@@ -145,6 +145,12 @@ def test_pulses_are_assembled_in_more_tasks_the_more_points_there_are(plan_of, m
     assert tasks.pop("pointsourceid") == PARTITIONS and min(tasks.values()) > 30
 
 
+def test_repeats_are_counted_in_more_tasks_the_more_points_there_are(plan_of, monkeypatch):
+    monkeypatch.setattr("echoland.operators.skew.ROWS_PER_TASK", 1000)
+    tasks = tasks_by_key(plan_of("repeated_points"))
+    assert tasks.pop("file_name") == PARTITIONS and min(tasks.values()) > 30
+
+
 def test_running_totals_and_medians_carry_across_chunks(cluster):
     draw = random.Random(5)
     values = sorted(draw.sample(range(-50_000, 50_000), 200))
