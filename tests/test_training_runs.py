@@ -86,6 +86,16 @@ def test_the_deep_run_predicts_each_usable_test_point(spark, sample_tables, tmp_
     assert "Val Accuracy" not in log.read_text()
 
 
+def test_reading_the_predictions_of_a_run_classifies_nothing(spark, small_tables, tmp_path, capsys):
+    run = TrainingRun(forest=SMALL_FOREST, splits=("train", "test"))
+    outcome = run_training(spark, LandedTiles(small_tables), str(tmp_path), run)
+    predictions, score = outcome.predictions["test"], outcome.scores["test"]
+    right = [label == guess for _, label, guess in tuples(predictions)]
+    assert (len(right), np.mean(right)) == (400, score.accuracy)
+    predictions.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
 def test_the_records_of_a_run_on_files_read_back_as_a_result(spark, tmp_path):
     tiles = write_tiles(tmp_path / "tiles", landscape({"train": 8, "val": 2, "test": 4}))
     records = tmp_path / "records"
